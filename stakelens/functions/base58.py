@@ -147,3 +147,29 @@ def to_base58(col: Column | str) -> Column:
 def from_base58(col: Column | str) -> Column:
     """32-byte key of a base58 text column; null when not a valid key."""
     return _b58_decode_udf(F.col(col) if isinstance(col, str) else col)
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _b58_encode_array_udf(arrays: pd.Series) -> pd.Series:
+    flat, sizes = [], []
+    for a in arrays.tolist():
+        if a is None:
+            sizes.append(-1)
+        else:
+            items = list(a)
+            sizes.append(len(items))
+            flat.extend(items)
+    encoded = encode_keys(flat)
+    out, i = [], 0
+    for n in sizes:
+        if n < 0:
+            out.append(None)
+        else:
+            out.append(encoded[i : i + n])
+            i += n
+    return pd.Series(out, dtype=object)
+
+
+def array_to_base58(col: Column | str) -> Column:
+    """Base58 texts of an array of binary keys (null array stays null)."""
+    return _b58_encode_array_udf(F.col(col) if isinstance(col, str) else col)

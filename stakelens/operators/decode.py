@@ -123,25 +123,13 @@ _CREATORS_TYPE = T.ArrayType(
 )
 
 
-def _hex_pos(offset: Column) -> Column:
-    # 1-based position of a byte in the hex text, clamped to the INT range.
-    return F.least(offset * 2 + 1, F.lit(2**31 - 1)).cast("int")
+def _clamp_int(x: Column) -> Column:
+    return F.least(x, F.lit(2**31 - 1)).cast("int")
 
 
-def _u32_at(h: Column, offset: Column) -> Column:
-    pairs = [F.substring(h, _hex_pos(offset + i), 2) for i in (3, 2, 1, 0)]
-    return F.conv(F.concat(*pairs), 16, 10).cast("bigint")
-
-
-def _u8_at(h: Column, offset: Column) -> Column:
-    return F.conv(F.substring(h, _hex_pos(offset), 2), 16, 10).cast("int")
-
-
-def _text_at(data: Column, n: Column, start: Column, length: Column) -> Column:
-    # Clamped so that a corrupt length never overflows the INT arguments.
-    pos = F.least(start + 1, n + 1).cast("int")
-    size = F.greatest(F.least(length, n), F.lit(0)).cast("int")
-    return F.substring(data, pos, size).cast("string")
+def _le_hex(raw: Column, size: int) -> Column:
+    """Reorders the hex text of ``size`` little-endian bytes to big-endian."""
+    return F.concat(*[F.substring(raw, 2 * i + 1, 2) for i in range(size - 1, -1, -1)])
 
 
 def metadata_columns(df, data: str = "data"):
@@ -153,77 +141,93 @@ def metadata_columns(df, data: str = "data"):
     flags.  Later bytes are ignored.  A length or count that runs past the
     payload, or text that is not UTF-8, makes every field null and sets
     ``error`` to 'malformed'.
+
+    Each variable offset is its own column and every read slices the payload
+    once, so the generated code stays small.
     """
     d = F.col(data)
-    n = F.length(d).cast("bigint")
-    h = F.hex(d)
-    df = df.withColumns({"_n": n, "_h": h})
-    n, h = F.col("_n"), F.col("_h")
-    big = F.lit(1 << 40)
+    df = df.withColumn("_n", F.length(d).cast("bigint"))
+    n = F.col("_n")
+    bad = F.lit(1 << 40)
+
+    def read_len(name: str, off: str) -> None:
+        nonlocal df
+        raw = F.hex(F.substring(d, _clamp_int(F.col(off) + 1), 4))
+        df = df.withColumn(
+            name, F.when(F.col(off) + 4 <= n, F.conv(_le_hex(raw, 4), 16, 10).cast("bigint")).otherwise(bad)
+        )
 
-    def length_at(off: Column) -> Column:
-        # Lengths whose four bytes are not all present mark the row bad.
-        return F.when(off + 4 <= n, _u32_at(h, off)).otherwise(big)
+    def read_text(name: str, off: str, length: str) -> None:
+        nonlocal df
+        pos = _clamp_int(F.least(F.col(off) + 5, n + 1))
+        size = F.greatest(F.least(F.col(length), n), F.lit(0)).cast("int")
+        df = df.withColumn(name, F.substring(d, pos, size).cast("string"))
 
     df = df.withColumn("_o_name", F.lit(65).cast("bigint"))
-    df = df.withColumn("_l_name", length_at(F.col("_o_name")))
+    read_len("_l_name", "_o_name")
     df = df.withColumn("_o_symbol", F.col("_o_name") + 4 + F.col("_l_name"))
-    df = df.withColumn("_l_symbol", length_at(F.col("_o_symbol")))
+    read_len("_l_symbol", "_o_symbol")
     df = df.withColumn("_o_uri", F.col("_o_symbol") + 4 + F.col("_l_symbol"))
-    df = df.withColumn("_l_uri", length_at(F.col("_o_uri")))
+    read_len("_l_uri", "_o_uri")
     df = df.withColumn("_o_fee", F.col("_o_uri") + 4 + F.col("_l_uri"))
-    df = df.withColumn("_o_tag", F.col("_o_fee") + 2)
-    df = df.withColumn("_tag", F.when(F.col("_o_tag") < n, _u8_at(h, F.col("_o_tag"))))
+    df = df.withColumn("_tail", F.hex(F.substring(d, _clamp_int(F.col("_o_fee") + 1), 3)))
     df = df.withColumn(
-        "_count",
-        F.when(F.col("_tag") > 0, length_at(F.col("_o_tag") + 1)).otherwise(F.lit(0).cast("bigint")),
+        "_tag", F.when(F.col("_o_fee") + 3 <= n, F.conv(F.substring("_tail", 5, 2), 16, 10).cast("int"))
     )
+    df = df.withColumn("_o_count", F.col("_o_fee") + 3)
+    read_len("_count_raw", "_o_count")
+    df = df.withColumn("_count", F.when(F.col("_tag") > 0, F.col("_count_raw")).otherwise(F.lit(0).cast("bigint")))
     df = df.withColumn(
         "_o_flags",
-        F.when(F.col("_tag") > 0, F.col("_o_tag") + 5 + 34 * F.col("_count")).otherwise(F.col("_o_tag") + 1),
+        F.when(F.col("_tag") > 0, F.col("_o_fee") + 7 + 34 * F.col("_count")).otherwise(F.col("_o_fee") + 3),
     )
-    name = _text_at(d, n, F.col("_o_name") + 4, F.col("_l_name"))
-    symbol = _text_at(d, n, F.col("_o_symbol") + 4, F.col("_l_symbol"))
-    uri = _text_at(d, n, F.col("_o_uri") + 4, F.col("_l_uri"))
-    fits = (n >= 65 + 4) & (F.col("_o_flags") + 2 <= n) & F.col("_tag").isNotNull()
+    df = df.withColumn("_flags", F.hex(F.substring(d, _clamp_int(F.col("_o_flags") + 1), 2)))
+    read_text("_name", "_o_name", "_l_name")
+    read_text("_symbol", "_o_symbol", "_l_symbol")
+    read_text("_uri", "_o_uri", "_l_uri")
+    fits = (n >= 69) & (F.col("_o_flags") + 2 <= n) & F.col("_tag").isNotNull()
     df = df.withColumn("_fits", F.coalesce(fits, F.lit(False)))
-    ok = F.col("_fits") & F.is_valid_utf8(name) & F.is_valid_utf8(symbol) & F.is_valid_utf8(uri)
+    ok = (
+        F.col("_fits")
+        & F.is_valid_utf8(F.col("_name"))
+        & F.is_valid_utf8(F.col("_symbol"))
+        & F.is_valid_utf8(F.col("_uri"))
+    )
+    # The always-true partition-id term makes this projection nondeterministic
+    # for the optimizer, so a later filter on ``error`` is not pushed down and
+    # re-expanded through every chained offset above.
+    barrier = F.spark_partition_id() >= 0
+    df = df.withColumn("_ok", F.coalesce(ok, F.lit(False)) & barrier)
     # Creator count is only trusted once the whole list is known to fit.
-    count = F.when(F.col("_fits"), F.col("_count")).otherwise(F.lit(0).cast("bigint"))
+    count = F.when(F.col("_ok"), F.col("_count")).otherwise(F.lit(0).cast("bigint"))
+    df = df.withColumn("_n_creators", count)
 
     def creator(i: Column) -> Column:
-        start = F.col("_o_tag") + 5 + 34 * i
+        start = F.col("_o_fee") + 7 + 34 * i
+        raw = F.substring(d, _clamp_int(start + 1), 34)
         return F.struct(
-            F.substring(d, F.least(start + 1, F.lit(2**31 - 1)).cast("int"), 32).alias("address"),
-            _u8_at(h, start + 32).alias("verified"),
-            _u8_at(h, start + 33).alias("share"),
+            F.substring(raw, 1, 32).alias("address"),
+            F.conv(F.hex(F.substring(raw, 33, 1)), 16, 10).cast("int").alias("verified"),
+            F.conv(F.hex(F.substring(raw, 34, 1)), 16, 10).cast("int").alias("share"),
         )
 
     creators = F.when(F.col("_tag") == 0, F.lit(None).cast(_CREATORS_TYPE)).otherwise(
-        F.when(count == 0, F.array().cast(_CREATORS_TYPE)).otherwise(
-            F.transform(F.sequence(F.lit(0).cast("bigint"), count - 1), creator)
+        F.when(F.col("_n_creators") == 0, F.array().cast(_CREATORS_TYPE)).otherwise(
+            F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("_n_creators") - 1), creator)
         )
     )
     fields = {
         "key": F.lit(4),
         "update_authority": key_at(d, 1),
         "mint": key_at(d, 33),
-        "name": name,
-        "symbol": symbol,
-        "uri": uri,
-        "seller_fee_basis_points": F.conv(
-            F.concat(
-                F.substring(h, _hex_pos(F.col("_o_fee") + 1), 2),
-                F.substring(h, _hex_pos(F.col("_o_fee")), 2),
-            ),
-            16,
-            10,
-        ).cast("int"),
+        "name": F.col("_name"),
+        "symbol": F.col("_symbol"),
+        "uri": F.col("_uri"),
+        "seller_fee_basis_points": F.conv(_le_hex(F.substring("_tail", 1, 4), 2), 16, 10).cast("int"),
         "creators": creators,
-        "primary_sale_happened": _u8_at(h, F.col("_o_flags")),
-        "is_mutable": _u8_at(h, F.col("_o_flags") + 1),
+        "primary_sale_happened": F.conv(F.substring("_flags", 1, 2), 16, 10).cast("int"),
+        "is_mutable": F.conv(F.substring("_flags", 3, 2), 16, 10).cast("int"),
     }
-    df = df.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     out = {k: F.when(F.col("_ok"), v) for k, v in fields.items()}
     out["error"] = F.when(~F.col("_ok"), F.lit(MALFORMED))
     df = df.withColumns(out)

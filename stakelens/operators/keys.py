@@ -25,3 +25,23 @@ def convert_key_columns(df: DataFrame, cols: list[str], to: str) -> DataFrame:
     if to == "bytes":
         return keys_to_bytes(df, *cols)
     raise ValueError("to must be 'text' or 'bytes'")
+
+
+def creators_to_text(df: DataFrame, col: str = "creators") -> DataFrame:
+    """Turns the binary addresses of an array of creator structs into base58.
+
+    The keys are encoded in one batch column first, because a Python UDF
+    cannot run inside a higher-order function.
+    """
+    from stakelens.functions.base58 import array_to_base58
+
+    df = df.withColumn("_creator_keys", array_to_base58(F.transform(col, lambda c: c["address"])))
+    text = F.transform(
+        col,
+        lambda c, i: F.struct(
+            F.element_at(F.col("_creator_keys"), i + 1).alias("address"),
+            c["verified"].alias("verified"),
+            c["share"].alias("share"),
+        ),
+    )
+    return df.withColumn(col, text).drop("_creator_keys")

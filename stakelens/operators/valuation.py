@@ -82,15 +82,18 @@ def with_vault_keys(pools: DataFrame, programs: Programs, lp_mint: bool = False)
     return out
 
 
-def account_lookup(log: DataFrame, keys: DataFrame, key_col: str, upto_slot=None) -> DataFrame:
+def account_lookup(log: DataFrame, keys: DataFrame, key_col: str, upto_slot=None, values=None) -> DataFrame:
     """Live state of just the addresses in ``keys[key_col]``.
 
     The log is semi-joined to the (deduplicated) keys first, so the state
-    shuffle only sees versions of those addresses.
+    shuffle only sees versions of those addresses.  ``values`` are computed
+    per version as in :func:`latest_state` (default: the payload length).
     """
     wanted = keys.select(F.col(key_col).alias("address")).where(F.col("address").isNotNull()).distinct()
     subset = log.join(wanted, "address", "left_semi")
-    return latest_state(subset, {"data_len": F.length("data").cast("int")}, upto_slot=upto_slot)
+    if values is None:
+        values = {"data_len": F.length("data").cast("int")}
+    return latest_state(subset, values, upto_slot=upto_slot)
 
 
 def pool_assets(pools: DataFrame, vault_state: DataFrame, delegated: DataFrame) -> DataFrame:
