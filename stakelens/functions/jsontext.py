@@ -149,33 +149,42 @@ def parse_token_entry(text: Column) -> Column:
     return _entries_udf(text)
 
 
-def _history_batch(texts: pd.Series) -> pd.DataFrame:
+class _Number(str):
+    """JSON number kept as its exact source text."""
+
+
+def _history_items(text: str | None):
+    """[(day, number text or None)] of a date-keyed object, else None."""
     import datetime as dt
 
-    oks, entries = [], []
-    for t in texts.tolist():
-        kind, value = parse_document(t)
-        good = kind == "object"
-        items = []
-        if good:
-            for k, v in value.items():
-                try:
-                    if len(k) != 10:
-                        raise ValueError(k)
-                    dt.date.fromisoformat(k)
-                except ValueError:
-                    good = False
-                    break
-                if v is None:
-                    items.append((k, None))
-                elif isinstance(v, (int, float)) and not isinstance(v, bool):
-                    items.append((k, repr(v) if isinstance(v, float) else str(v)))
-                else:
-                    good = False
-                    break
-        oks.append(good)
-        entries.append(items if good else None)
-    return pd.DataFrame({"ok": oks, "entries": entries})
+    if text is None:
+        return None
+    body = text.strip(_JSON_SPACE)
+    if body.startswith("\ufeff"):
+        body = body[1:].strip(_JSON_SPACE)
+    try:
+        value = json.loads(body, parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(value, dict):
+        return None
+    items = []
+    for k, v in value.items():
+        try:
+            if len(k) != 10:
+                return None
+            dt.date.fromisoformat(k)
+        except ValueError:
+            return None
+        if v is not None and not isinstance(v, _Number):
+            return None
+        items.append((k, None if v is None else str(v)))
+    return items
+
+
+def _history_batch(texts: pd.Series) -> pd.DataFrame:
+    parsed = [_history_items(t) for t in texts.tolist()]
+    return pd.DataFrame({"ok": [p is not None for p in parsed], "entries": parsed})
 
 
 _HISTORY_TYPE = T.StructType(
