@@ -151,7 +151,7 @@ def daily_states(log: DataFrame, values: dict, first_slot: int, slots_per_day: i
     address.
     """
     day = F.greatest(F.floor((F.col("slot") - F.lit(first_slot)) / F.lit(slots_per_day)), F.lit(0)).cast("int")
-    fields = [F.col("slot"), F.col("lamports")] + [e.alias(k) for k, e in values.items()]
+    fields = [F.col("slot"), F.col("written_at"), F.col("lamports")] + [e.alias(k) for k, e in values.items()]
     per_day = (
         log.where(F.col("slot") < F.lit(first_slot + days * slots_per_day))
         .select("address", day.alias("day"), F.struct(*fields).alias("v"))

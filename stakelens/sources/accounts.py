@@ -68,7 +68,8 @@ def latest_state(
         values = {"data": F.col("data"), "parsed": F.col("parsed")}
     if upto_slot is not None:
         log = log.where(F.col("slot") <= upto_slot)
-    fields = [F.col("slot")]
+    # Ties on slot (repeated deliveries) go to the latest delivery.
+    fields = [F.col("slot"), F.col("written_at")]
     if owners is None:
         fields.append(F.col("owner"))
         keep = None
@@ -88,6 +89,7 @@ def latest_state(
         .groupBy("address")
         .agg(F.max("v").alias("v"))
         .select("address", "v.*")
+        .drop("written_at")
     )
     if owners is not None:
         owner = F.lit(None).cast("binary")

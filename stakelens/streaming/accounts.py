@@ -19,7 +19,7 @@ from stakelens.operators.keys import keys_to_text
 from stakelens.session import work_dir
 from stakelens.streaming.state import upsert_latest
 
-STATE_VALUES = ["owner", "lamports", "data", "parsed"]
+STATE_VALUES = ["written_at", "owner", "lamports", "data", "parsed"]
 
 
 def upsert_account_versions(spark: SparkSession, state_path: str, versions: DataFrame, batch_id: int, buckets: int):

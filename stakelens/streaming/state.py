@@ -92,7 +92,11 @@ def upsert_latest(
     )
     n = new.select(key, F.struct(*cols).alias("_new"))
     joined = s.join(n, key, "full_outer")
-    wins = F.col("_new").isNotNull() & (F.col("_old").isNull() | (F.col("_new.slot") > F.col("_old.slot")))
+    # Ordered by slot, then (for repeated deliveries of one slot) by
+    # written_at when the values carry it.
+    order = ["slot"] + (["written_at"] if "written_at" in value_cols else [])
+    newer = F.struct(*[F.col("_new")[c] for c in order]) > F.struct(*[F.col("_old")[c] for c in order])
+    wins = F.col("_new").isNotNull() & (F.col("_old").isNull() | newer)
     merged = joined.select(
         key,
         bucket_of(F.col(key), buckets).alias("bucket"),

@@ -32,7 +32,7 @@ from stakelens.session import work_dir
 from stakelens.sources.programs import Programs
 from stakelens.streaming.state import bucket_of, read_table, upsert_latest
 
-NARROW = ["lamports", "lp", "stake_pool", "stake", "delegated"]
+NARROW = ["written_at", "lamports", "lp", "stake_pool", "stake", "delegated"]
 
 
 def narrow_versions(versions: DataFrame, programs: Programs) -> DataFrame:
@@ -45,6 +45,7 @@ def narrow_versions(versions: DataFrame, programs: Programs) -> DataFrame:
     return versions.select(
         "address",
         "slot",
+        "written_at",
         "lamports",
         F.when(is_pool, pool_fields(data)["total_lp_tokens"]).alias("lp"),
         F.when(is_stake, stake["pool"]).alias("stake_pool"),
