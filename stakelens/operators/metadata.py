@@ -85,11 +85,11 @@ def read_legacy_tokens(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def first_legacy_entries(tokens: DataFrame) -> DataFrame:
     """Per exact address, the entry with the smallest position."""
-    first = F.min_by(F.struct("pos", "doc", "fields"), "pos")
+    first = F.min_by(F.struct("pos", "entry", "fields"), "pos")
     return tokens.groupBy("address").agg(first.alias("_f")).select(
         "address",
         F.col("_f.pos").alias("legacy_pos"),
-        F.col("_f.doc").alias("legacy_entry"),
+        F.col("_f.entry").alias("legacy_entry"),
         F.col("_f.fields").alias("legacy_fields"),
     )
 

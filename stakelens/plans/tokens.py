@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakelens.functions import sqltext as Q
 from stakelens.functions.base58 import from_base58, to_base58
 from stakelens.functions.jsontext import object_text, without_key
 from stakelens.operators import metadata as M
@@ -323,3 +324,100 @@ def stake_pool_registry(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+
+# Reference queries (DuckDB) stating what the jobs above return.
+
+_DST = f"""
+SELECT address, h, octet_length(data) >= 204 AS ok
+FROM ({Q.latest_state(f"owner_b58 = {Q.program('dst')}")})
+"""
+
+DECODE_DST_ACCOUNTS_SQL = f"""
+SELECT {Q.b58('address')} AS address,
+  CASE WHEN ok THEN {Q.key_at('h', 8)} END AS token_mint,
+  CASE WHEN ok THEN {Q.key_at('h', 40)} END AS operator,
+  CASE WHEN ok THEN {Q.key_at('h', 72)} END AS partner,
+  CASE WHEN ok THEN {Q.key_at('h', 104)} END AS vsol_reserves,
+  CASE WHEN ok THEN {Q.uint_le('h', 136, 8)} END AS lifetime_operator_fees,
+  CASE WHEN ok THEN {Q.uint_le('h', 144, 8)} END AS unclaimed_operator_fees,
+  CASE WHEN ok THEN {Q.uint_le('h', 152, 8)} END AS lifetime_partner_fees,
+  CASE WHEN ok THEN {Q.uint_le('h', 160, 8)} END AS unclaimed_partner_fees,
+  CASE WHEN ok THEN {Q.int_le('h', 168, 1)}::INTEGER END AS bump,
+  CASE WHEN ok THEN {Q.int_le('h', 169, 1)}::INTEGER END AS base_fee,
+  CASE WHEN ok THEN ('0x' || substr(h, 341, 4))::INTEGER END AS operator_fee,
+  CASE WHEN ok THEN {Q.key_at('h', 172)} END AS pending_operator,
+  CASE WHEN ok THEN NULL ELSE 'short payload' END AS error
+FROM ({_DST})
+"""
+
+DECODE_DIRECTOR_ACCOUNTS_SQL = f"""
+SELECT {Q.b58('address')} AS address,
+  CASE WHEN octet_length(data) >= 48 THEN {Q.key_at('h', 8)} END AS stake_target,
+  CASE WHEN octet_length(data) >= 48 THEN {Q.i64_le('h', 40)} END AS last_updated_at,
+  CASE WHEN octet_length(data) >= 48 THEN NULL ELSE 'short payload' END AS error
+FROM ({Q.latest_state(f"owner_b58 = {Q.program('director')}")})
+"""
+
+_STAKE_POOLS = f"""
+SELECT p.role AS program, {Q.b58('s.address')} AS stake_pool,
+  coalesce(CASE WHEN json_valid(s.parsed) AND json_type(s.parsed) = 'OBJECT'
+    THEN TRY_CAST(json_extract_string(s.parsed, '$.accountType') AS INTEGER) END, 0) AS account_type,
+  CASE WHEN json_valid(s.parsed) AND json_type(s.parsed) = 'OBJECT'
+    THEN json_extract_string(s.parsed, '$.poolMint') END AS pool_mint,
+  CASE WHEN json_valid(s.parsed) AND json_type(s.parsed) = 'OBJECT' THEN s.parsed END AS fields
+FROM ({Q.latest_state()}) s JOIN programs p ON s.owner_b58 = p.program_id
+WHERE p.role IN ('stake_pool_standard', 'stake_pool_second')
+"""
+
+FLATTEN_STAKE_POOLS_SQL = f"SELECT program, stake_pool, account_type, pool_mint, fields FROM ({_STAKE_POOLS})"
+
+FILTER_STAKE_POOLS_SQL = f"SELECT program, stake_pool, pool_mint FROM ({_STAKE_POOLS}) WHERE account_type = 1"
+
+_MINTS = f"""
+SELECT {Q.key_at('h', 8)} AS mint FROM ({_DST}) WHERE ok
+UNION
+SELECT pool_mint AS mint FROM ({_STAKE_POOLS}) WHERE account_type = 1 AND pool_mint IS NOT NULL
+"""
+
+JOIN_MINT_DECIMALS_SQL = f"""
+WITH m AS ({_MINTS}),
+s AS (SELECT {Q.b58('address')} AS mint, parsed FROM ({Q.latest_state()}))
+SELECT m.mint, s.mint IS NOT NULL AS found,
+  CASE WHEN json_valid(s.parsed) THEN TRY_CAST(json_extract_string(s.parsed, '$.info.decimals') AS INTEGER) END AS decimals
+FROM m LEFT JOIN s ON m.mint = s.mint
+"""
+
+_LEGACY = """
+SELECT pos, entry, json_extract_string(entry, '$.address') AS address FROM legacy_entries
+WHERE json_valid(entry) AND json_type(entry) = 'OBJECT' AND json_type(entry, '$.address') = 'VARCHAR'
+"""
+
+
+def _json_int(path: str) -> str:
+    return (
+        f"CASE WHEN json_type(entry, '{path}') IN ('UBIGINT', 'BIGINT') "
+        f"THEN TRY_CAST(json_extract(entry, '{path}') AS INTEGER) END"
+    )
+
+
+def _json_text(path: str) -> str:
+    return f"CASE WHEN json_type(entry, '{path}') = 'VARCHAR' THEN json_extract_string(entry, '{path}') END"
+
+
+READ_LEGACY_TOKENS_SQL = f"""
+SELECT pos, address, {_json_int('$.chainId')} AS chain_id, {_json_text('$.symbol')} AS symbol,
+  {_json_text('$.name')} AS name, {_json_int('$.decimals')} AS decimals, {_json_text('$.logoURI')} AS logo_uri,
+  CASE WHEN json_type(entry, '$.tags') = 'ARRAY'
+    AND coalesce(list_bool_and(list_transform(json_extract(entry, '$.tags[*]'), lambda x: json_type(x) = 'VARCHAR')), TRUE)
+    THEN json_extract_string(entry, '$.tags[*]') END AS tags,
+  entry
+FROM ({_LEGACY})
+"""
+
+JOIN_LEGACY_TOKENS_SQL = f"""
+WITH m AS ({_MINTS}),
+f AS (SELECT address, min(pos) AS pos FROM ({_LEGACY}) GROUP BY address),
+e AS (SELECT f.address, f.pos, l.entry FROM f JOIN ({_LEGACY}) l ON l.address = f.address AND l.pos = f.pos)
+SELECT m.mint, e.pos AS legacy_pos, e.entry AS legacy_entry FROM m LEFT JOIN e ON e.address = m.mint
+"""
