@@ -38,3 +38,41 @@ def upsert_daily_price(spark: SparkSession, root: str) -> DataFrame:
 def write_price_history(spark: SparkSession, root: str) -> DataFrame:
     """One date-keyed JSON price document per pool, from the merged history."""
     return H.price_history_json(merged_history(Ledger(spark, root)))
+
+
+# Reference queries (DuckDB) stating what the jobs above return.
+
+READ_PRICE_HISTORY_SQL = """
+WITH k AS (SELECT DISTINCT pool, body, unnest(json_keys(body)) AS day_text FROM history_docs),
+v AS (SELECT pool, day_text, json_extract(body, '$."' || day_text || '"') AS value FROM k)
+SELECT pool, CAST(day_text AS DATE) AS day,
+  CASE WHEN json_type(value) = 'NULL' THEN NULL ELSE CAST(value::VARCHAR AS DECIMAL(38,8)) END AS price,
+  NULL::TIMESTAMP AS observed_at
+FROM v
+"""
+
+READ_PRICE_TICKS_SQL = """
+SELECT DISTINCT pool, TRY_CAST(price AS DECIMAL(38,8)) AS price,
+  timezone('UTC', observed_at) AS observed_at, timezone('UTC', received_at) AS received_at
+FROM price_ticks
+WHERE price IS NULL OR (regexp_full_match(price, '[+-]?[0-9]+(\\.[0-9]+)?') AND TRY_CAST(price AS DECIMAL(38,8)) IS NOT NULL)
+"""
+
+UPSERT_DAILY_PRICE_SQL = f"""
+WITH obs AS (
+  SELECT pool, CAST(observed_at AS DATE) AS day, price, observed_at FROM ({READ_PRICE_TICKS_SQL})
+),
+rows AS (SELECT * FROM ({READ_PRICE_HISTORY_SQL}) UNION ALL SELECT * FROM obs),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY pool, day
+    ORDER BY observed_at DESC NULLS LAST, price IS NOT NULL DESC, price DESC) AS rn
+  FROM rows
+)
+SELECT pool, day, price, observed_at FROM ranked WHERE rn = 1
+"""
+
+WRITE_PRICE_HISTORY_SQL = f"""
+SELECT pool, '{{' || string_agg('"' || strftime(day, '%Y-%m-%d') || '":' ||
+  coalesce(regexp_replace(regexp_replace(price::VARCHAR, '0+$', ''), '\\.$', ''), 'null'), ',' ORDER BY day) || '}}' AS json
+FROM ({UPSERT_DAILY_PRICE_SQL}) GROUP BY pool
+"""

@@ -421,3 +421,59 @@ f AS (SELECT address, min(pos) AS pos FROM ({_LEGACY}) GROUP BY address),
 e AS (SELECT f.address, f.pos, l.entry FROM f JOIN ({_LEGACY}) l ON l.address = f.address AND l.pos = f.pos)
 SELECT m.mint, e.pos AS legacy_pos, e.entry AS legacy_entry FROM m LEFT JOIN e ON e.address = m.mint
 """
+
+
+def _u32_at(off: str) -> str:
+    pairs = " || ".join(f"substr(h, (2 * ({off}) + {2 * i + 1})::BIGINT, 2)" for i in range(3, -1, -1))
+    return f"(CASE WHEN ({off}) + 4 <= n THEN ('0x' || {pairs})::UBIGINT::BIGINT ELSE 1099511627776 END)"
+
+
+def _text_at(off: str, length: str) -> str:
+    return f"TRY(decode(unhex(substr(h, (2 * ({off}) + 9)::BIGINT, (2 * ({length}))::BIGINT))))"
+
+
+_METADATA = f"""
+WITH s AS (SELECT address, h, octet_length(data)::BIGINT AS n FROM ({Q.latest_state(f"owner_b58 = {Q.program('metadata')}")})),
+a AS (SELECT *, {_u32_at('65')} AS l_name FROM s),
+b AS (SELECT *, 69 + l_name AS o_sym FROM a),
+c AS (SELECT *, {_u32_at('o_sym')} AS l_sym FROM b),
+d AS (SELECT *, o_sym + 4 + l_sym AS o_uri FROM c),
+e AS (SELECT *, {_u32_at('o_uri')} AS l_uri FROM d),
+f AS (SELECT *, o_uri + 4 + l_uri AS o_fee FROM e),
+g AS (SELECT *, CASE WHEN o_fee + 3 <= n THEN {Q.byte_at('h', 'o_fee + 2')} END AS tag FROM f),
+i AS (SELECT *, CASE WHEN tag > 0 THEN {_u32_at('o_fee + 3')} ELSE 0 END AS cnt FROM g),
+j AS (SELECT *, CASE WHEN tag > 0 THEN o_fee + 7 + 34 * cnt ELSE o_fee + 3 END AS o_flags FROM i),
+k AS (
+  SELECT *, {_text_at('65', 'l_name')} AS name, {_text_at('o_sym', 'l_sym')} AS symbol, {_text_at('o_uri', 'l_uri')} AS uri
+  FROM j
+),
+m AS (
+  SELECT *, coalesce(n >= 69 AND o_flags + 2 <= n AND tag IS NOT NULL
+    AND name IS NOT NULL AND symbol IS NOT NULL AND uri IS NOT NULL, FALSE) AS ok
+  FROM k
+)
+SELECT {Q.b58('address')} AS address,
+  CASE WHEN ok THEN 4 END AS key,
+  CASE WHEN ok THEN {Q.key_at('h', 1)} END AS update_authority,
+  CASE WHEN ok THEN {Q.key_at('h', 33)} END AS mint,
+  CASE WHEN ok THEN name END AS name,
+  CASE WHEN ok THEN symbol END AS symbol,
+  CASE WHEN ok THEN uri END AS uri,
+  CASE WHEN ok THEN ('0x' || substr(h, (2 * o_fee + 3)::BIGINT, 2) || substr(h, (2 * o_fee + 1)::BIGINT, 2))::INTEGER END
+    AS seller_fee_basis_points,
+  CASE WHEN ok AND tag > 0 THEN list_transform(range(cnt), lambda x: {{
+    'address': {Q.b58_of_hex("substr(h, (2 * (o_fee + 7 + 34 * x) + 1)::BIGINT, 64)")},
+    'verified': {Q.byte_at('h', 'o_fee + 7 + 34 * x + 32')},
+    'share': {Q.byte_at('h', 'o_fee + 7 + 34 * x + 33')}}}) END AS creators,
+  CASE WHEN ok THEN {Q.byte_at('h', 'o_flags')} END AS primary_sale_happened,
+  CASE WHEN ok THEN {Q.byte_at('h', 'o_flags + 1')} END AS is_mutable,
+  CASE WHEN ok THEN NULL ELSE 'malformed' END AS error
+FROM m
+"""
+
+DECODE_METADATA_ACCOUNTS_SQL = _METADATA
+
+STRIP_NUL_PADDING_SQL = f"""
+SELECT address, replace(name, chr(0), '') AS name, replace(symbol, chr(0), '') AS symbol, replace(uri, chr(0), '') AS uri
+FROM ({_METADATA}) WHERE error IS NULL
+"""
