@@ -32,7 +32,6 @@ from stakelens.functions.jsontext import (
 from stakelens.operators.decode import metadata_columns, strip_nul
 from stakelens.operators.keys import creators_to_text
 from stakelens.operators.tokens import metadata_address
-from stakelens.operators.valuation import account_lookup
 from stakelens.sources.programs import Programs
 
 
@@ -98,13 +97,13 @@ def join_legacy_tokens(mints: DataFrame, first: DataFrame) -> DataFrame:
     return mints.join(first.withColumnRenamed("address", "mint"), "mint", "left")
 
 
-def metadata_records(log: DataFrame, mints: DataFrame, programs: Programs) -> DataFrame:
-    """Each mint's derived metadata address and the decoded account there."""
+def metadata_records(state: DataFrame, mints: DataFrame, programs: Programs) -> DataFrame:
+    """Each mint's derived metadata address and the decoded metadata account there."""
     keyed = mints.where(F.col("mint_key").isNotNull()).withColumn(
         "metadata_key", metadata_address(programs, F.col("mint_key"))["address"]
     )
-    state = account_lookup(log, keyed, "metadata_key", values={"data": F.col("data")})
-    decoded = metadata_columns(state.select(F.col("address").alias("metadata_key"), "data")).drop("data")
+    accounts = state.where(F.col("owner") == F.lit(bytearray(programs.id("metadata"))))
+    decoded = metadata_columns(accounts.select(F.col("address").alias("metadata_key"), "data")).drop("data")
     decoded = decoded.withColumnRenamed("mint", "mint_field")
     return keyed.join(decoded, "metadata_key", "left")
 
@@ -146,15 +145,16 @@ def merge_fields(chain_fields, doc_fields, decimals):
 
 
 def resolve_token_metadata(
-    log: DataFrame, mints: DataFrame, docs: DataFrame, first_legacy: DataFrame, decimals: DataFrame, programs
+    state: DataFrame, mints: DataFrame, docs: DataFrame, first_legacy: DataFrame, decimals: DataFrame, programs
 ) -> DataFrame:
     """mint, source, metadata (JSON text), metadata_fields (map) per mint.
 
-    ``mints`` holds mint text and mint_key; ``docs`` is :func:`parse_documents`;
+    ``state`` is :func:`stakelens.operators.tokens.token_state`; ``mints``
+    holds mint text and mint_key; ``docs`` is :func:`parse_documents`;
     ``first_legacy`` is :func:`first_legacy_entries`; ``decimals`` is
     :func:`stakelens.operators.tokens.mint_decimals`.
     """
-    records = metadata_records(log, mints, programs)
+    records = metadata_records(state, mints, programs)
     records = records.where(F.col("error").isNull() & F.col("key").isNotNull())
     records = onchain_fields(records.withColumn("clean_uri", strip_nul("uri")))
     docs = docs.select(F.col("uri").alias("clean_uri"), "status", "doc_fields")

@@ -1,8 +1,9 @@
 """Token-side accounts: directed-stake tokens, directors, metadata, stake pools.
 
-All keys stay binary here.  Every decoder runs per version before the
-latest-state shuffle (see :func:`stakelens.sources.accounts.latest_state`).
-Address derivation runs on the decoded, deduplicated rows only.
+All keys stay binary here.  Every job of this side starts from one shared
+live state (:func:`token_state`), so a plan shuffles the log once however
+many kinds of account it reads.  Address derivation runs on the decoded,
+deduplicated rows only.
 """
 
 from __future__ import annotations
@@ -13,29 +14,44 @@ from pyspark.sql import functions as F
 from stakelens.functions.addresses import derive_address
 from stakelens.functions.base58 import from_base58, to_base58
 from stakelens.operators.decode import director_fields, dst_fields, metadata_columns
-from stakelens.operators.valuation import account_lookup
 from stakelens.sources.accounts import latest_state
 from stakelens.sources.programs import STAKE_POOL_ROLES, Programs
 
 
 
-def dst_accounts(log: DataFrame, programs: Programs, operator_fee_little_endian: bool = False) -> DataFrame:
+def token_state(log: DataFrame, programs: Programs) -> DataFrame:
+    """The live state every token-side job starts from, in one aggregation.
+
+    Per live address: slot, owner and lamports, plus the payload and parsed
+    JSON of accounts owned by the DST, director, metadata, token and
+    stake-pool programs (other owners keep just the narrow columns).  Jobs
+    share this one DataFrame, so the log is shuffled once per plan and the
+    exchange is reused by every branch.
+    """
+    roles = ["dst", "director", "metadata", "token", *[r for r in STAKE_POOL_ROLES if r in programs.ids]]
+    owners = list(dict.fromkeys(programs.id(r) for r in roles))
+    return latest_state(log, {"data": F.col("data"), "parsed": F.col("parsed")}, owners=owners, keep_others=True)
+
+
+def _owned(state: DataFrame, programs: Programs, role: str) -> DataFrame:
+    return state.where(F.col("owner") == F.lit(bytearray(programs.id(role))))
+
+
+def dst_accounts(state: DataFrame, programs: Programs, operator_fee_little_endian: bool = False) -> DataFrame:
     """Live accounts of the DST program with their twelve decoded fields."""
     values = dst_fields(F.col("data"), operator_fee_little_endian)
-    state = latest_state(log, values, owners=[programs.id("dst")])
-    return state.select("address", *values.keys())
+    return _owned(state, programs, "dst").select("address", *[e.alias(k) for k, e in values.items()])
 
 
-def director_accounts(log: DataFrame, programs: Programs) -> DataFrame:
+def director_accounts(state: DataFrame, programs: Programs) -> DataFrame:
     """Live accounts of the director program: stake target and update time."""
     values = director_fields(F.col("data"))
-    return latest_state(log, values, owners=[programs.id("director")]).select("address", *values.keys())
+    return _owned(state, programs, "director").select("address", *[e.alias(k) for k, e in values.items()])
 
 
-def metadata_accounts(log: DataFrame, programs: Programs) -> DataFrame:
+def metadata_accounts(state: DataFrame, programs: Programs) -> DataFrame:
     """Live accounts of the metadata program, decoded."""
-    state = latest_state(log, {"data": F.col("data")}, owners=[programs.id("metadata")])
-    return metadata_columns(state.select("address", "data")).drop("data")
+    return metadata_columns(_owned(state, programs, "metadata").select("address", "data")).drop("data")
 
 
 def with_dst_keys(dsts: DataFrame, programs: Programs) -> DataFrame:
@@ -71,7 +87,7 @@ def metadata_address(programs: Programs, mint) -> object:
     return derive_address(meta, programs.seed("metadata", "metadata"), meta, mint)
 
 
-def stake_pool_accounts(log: DataFrame, programs: Programs) -> DataFrame:
+def stake_pool_accounts(state: DataFrame, programs: Programs) -> DataFrame:
     """Live accounts of both stake-pool programs, flattened.
 
     program is the role; account_type is the parsed accountType (0 when
@@ -88,13 +104,14 @@ def stake_pool_accounts(log: DataFrame, programs: Programs) -> DataFrame:
         "pool_mint": F.when(is_object, F.get_json_object(parsed, "$.poolMint")),
         "fields": F.when(is_object, parsed),
     }
-    state = latest_state(log, values, owners=[programs.id(r) for r in roles])
     # Two roles may share one program id; each role gets its row.
     by_role = None
     for r in roles:
-        part = state.where(F.col("owner") == F.lit(bytearray(programs.id(r)))).withColumn("program", F.lit(r))
+        part = _owned(state, programs, r).select(
+            F.lit(r).alias("program"), F.col("address").alias("stake_pool"), *[e.alias(k) for k, e in values.items()]
+        )
         by_role = part if by_role is None else by_role.unionByName(part)
-    return by_role.select("program", F.col("address").alias("stake_pool"), *values.keys())
+    return by_role
 
 
 def active_stake_pools(flat: DataFrame) -> DataFrame:
@@ -114,11 +131,9 @@ def referenced_mints(dsts: DataFrame, active_pools: DataFrame) -> DataFrame:
     return mints.withColumn("mint_key", from_base58("mint"))
 
 
-def mint_decimals(log: DataFrame, mints: DataFrame) -> DataFrame:
+def mint_decimals(state: DataFrame, mints: DataFrame) -> DataFrame:
     """found and decimals (parsed info.decimals) of each mint's live account."""
     decimals = F.get_json_object(F.col("parsed"), "$.info.decimals").try_cast("int")
-    state = account_lookup(log, mints, "mint_key", values={"decimals": decimals}).select(
-        F.col("address").alias("mint_key"), F.lit(True).alias("found"), "decimals"
-    )
-    out = mints.join(state, "mint_key", "left")
+    found = state.select(F.col("address").alias("mint_key"), F.lit(True).alias("found"), decimals.alias("decimals"))
+    out = mints.join(found, "mint_key", "left")
     return out.withColumn("found", F.coalesce("found", F.lit(False)))

@@ -119,12 +119,45 @@ def with_share_price(assets: DataFrame) -> DataFrame:
     return assets.withColumn("price", share_price(F.col("assets"), F.col("total_lp_tokens")))
 
 
+def valuation_state(log: DataFrame, programs: Programs, upto_slot=None) -> DataFrame:
+    """Every live address with what valuation needs of it, in one aggregation.
+
+    lp: LP supply of a pool record (pool program, tag, size); stake_pool
+    and stake: controlling key and exact stake of a stake account (stake
+    program, at least 76 bytes).  Other accounts keep address and lamports,
+    which is all a vault lookup needs.
+    """
+    pool_prog, stake_prog = programs.id("pool"), programs.id("stake")
+    data = F.col("data")
+    is_pool = (F.col("owner") == F.lit(bytearray(pool_prog))) & is_pool_record(data)
+    stake = stake_fields(data, F.col("parsed"))
+    is_stake = (F.col("owner") == F.lit(bytearray(stake_prog))) & stake["has_pool_key"]
+    values = {
+        "lp": F.when(is_pool, pool_fields(data)["total_lp_tokens"]),
+        "stake_pool": F.when(is_stake, stake["pool"]),
+        "stake": F.when(is_stake, stake["stake"]),
+    }
+    return latest_state(log, values, owners=[pool_prog, stake_prog], upto_slot=upto_slot, keep_others=True)
+
+
 def pool_valuation(log: DataFrame, programs: Programs, upto_slot=None) -> DataFrame:
-    """Assets and share price of every live pool record (binary pool key)."""
-    pools = with_vault_keys(pool_records(log, programs, upto_slot).select("address", "total_lp_tokens"), programs)
-    vaults = account_lookup(log, pools, "vault", upto_slot)
-    delegated = sum_delegated_stake(stake_accounts(log, programs, upto_slot))
-    return with_share_price(pool_assets(pools, vaults, delegated))
+    """Assets and share price of every live pool record (binary pool key).
+
+    One shuffle of the log builds the live state; pool records, stake sums
+    and vault balances all come from that one DataFrame, so its exchange
+    is reused by each branch.
+    """
+    state = valuation_state(log, programs, upto_slot)
+    pools = with_vault_keys(
+        state.where(F.col("lp").isNotNull()).select("address", F.col("lp").alias("total_lp_tokens")), programs
+    )
+    vaults = state.join(pools.select(F.col("vault").alias("address")), "address", "left_semi").select(
+        "address", "lamports"
+    )
+    stakes = state.where(F.col("stake_pool").isNotNull()).select(
+        "address", F.col("stake_pool").alias("pool"), "stake"
+    )
+    return with_share_price(pool_assets(pools, vaults, sum_delegated_stake(stakes)))
 
 
 VALUATION_TYPES = {

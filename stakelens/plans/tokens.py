@@ -44,9 +44,13 @@ class TokenJobs:
     def programs(self):
         return self.led.programs
 
+    @cached_property
+    def state(self) -> DataFrame:
+        return TK.token_state(self.log, self.programs)
+
     @cached_property
     def dsts(self) -> DataFrame:
-        return TK.dst_accounts(self.log, self.programs)
+        return TK.dst_accounts(self.state, self.programs)
 
     @cached_property
     def good_dsts(self) -> DataFrame:
@@ -54,7 +58,7 @@ class TokenJobs:
 
     @cached_property
     def stake_pools(self) -> DataFrame:
-        return TK.stake_pool_accounts(self.log, self.programs)
+        return TK.stake_pool_accounts(self.state, self.programs)
 
     @cached_property
     def active_pools(self) -> DataFrame:
@@ -78,12 +82,12 @@ class TokenJobs:
 
     @cached_property
     def decimals(self) -> DataFrame:
-        return TK.mint_decimals(self.log, self.mints)
+        return TK.mint_decimals(self.state, self.mints)
 
     @cached_property
     def resolved(self) -> DataFrame:
         return M.resolve_token_metadata(
-            self.log, self.mints, self.documents, self.first_legacy, self.decimals, self.programs
+            self.state, self.mints, self.documents, self.first_legacy, self.decimals, self.programs
         )
 
     def dst_mint_text(self) -> DataFrame:
@@ -99,7 +103,7 @@ def decode_dst_accounts(spark: SparkSession, root: str) -> DataFrame:
 def decode_director_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Every live director account: stake target and last update time."""
     t = TokenJobs(spark, root)
-    return keys_to_text(TK.director_accounts(t.log, t.programs), "address", "stake_target").select(
+    return keys_to_text(TK.director_accounts(t.state, t.programs), "address", "stake_target").select(
         "address", "stake_target", "last_updated_at", "error"
     )
 
@@ -107,7 +111,7 @@ def decode_director_accounts(spark: SparkSession, root: str) -> DataFrame:
 def decode_metadata_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Every live metadata account decoded into its nested record."""
     t = TokenJobs(spark, root)
-    md = TK.metadata_accounts(t.log, t.programs)
+    md = TK.metadata_accounts(t.state, t.programs)
     md = creators_to_text(keys_to_text(md, "address", "update_authority", "mint"))
     return md.select(
         "address", "key", "update_authority", "mint", "name", "symbol", "uri",
@@ -118,7 +122,7 @@ def decode_metadata_accounts(spark: SparkSession, root: str) -> DataFrame:
 def strip_nul_padding(spark: SparkSession, root: str) -> DataFrame:
     """Decoded metadata name, symbol and uri with every NUL removed."""
     t = TokenJobs(spark, root)
-    md = TK.metadata_accounts(t.log, t.programs).where(F.col("error").isNull())
+    md = TK.metadata_accounts(t.state, t.programs).where(F.col("error").isNull())
     return keys_to_text(md, "address").select(
         "address", strip_nul("name").alias("name"), strip_nul("symbol").alias("symbol"), strip_nul("uri").alias("uri")
     )
@@ -150,7 +154,7 @@ def join_directors(spark: SparkSession, root: str) -> DataFrame:
     """Each decoded DST with the director at its derived director address."""
     t = TokenJobs(spark, root)
     keyed = TK.with_dst_keys(t.good_dsts.select("address", "token_mint"), t.programs)
-    out = TK.join_directors(keyed, TK.director_accounts(t.log, t.programs))
+    out = TK.join_directors(keyed, TK.director_accounts(t.state, t.programs))
     out = keys_to_text(out, "address", "director_address", "stake_target")
     return out.select("address", "director_address", "has_director", "stake_target", "last_updated_at")
 
@@ -184,7 +188,7 @@ def parse_offchain_documents(spark: SparkSession, root: str) -> DataFrame:
 def join_offchain_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each decoded metadata account with the document for its cleaned URI."""
     t = TokenJobs(spark, root)
-    md = TK.metadata_accounts(t.log, t.programs).where(F.col("error").isNull())
+    md = TK.metadata_accounts(t.state, t.programs).where(F.col("error").isNull())
     md = md.select("address", "mint", strip_nul("uri").alias("uri"))
     docs = t.documents.select("uri", "status", "doc")
     out = md.join(docs, "uri", "left")
@@ -263,7 +267,7 @@ def attach_metadata(spark: SparkSession, root: str) -> DataFrame:
 def dst_registry_rows(t: TokenJobs) -> DataFrame:
     """The DST registry: one nested row per decodable DST account."""
     keyed = TK.with_dst_keys(t.dst_mint_text(), t.programs)
-    out = TK.join_directors(keyed, TK.director_accounts(t.log, t.programs))
+    out = TK.join_directors(keyed, TK.director_accounts(t.state, t.programs))
     out = keys_to_text(out, "address", "operator", "partner", "vsol_reserves", "pending_operator", "director_address", "stake_target")
     data = F.to_json(
         F.struct(

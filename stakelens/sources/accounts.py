@@ -54,6 +54,7 @@ def latest_state(
     owners: list[bytes] | None = None,
     upto_slot: int | Column | None = None,
     live: bool = True,
+    keep_others: bool = False,
 ) -> DataFrame:
     """Per address, the fields of its version with the largest slot.
 
@@ -61,8 +62,10 @@ def latest_state(
     stored columns).  With ``owners`` given, only versions owned by one of
     them carry their values and only such states are returned.
     ``upto_slot`` ignores versions above it (the state as of that slot).
-    ``live`` drops closed states.  Output: address, slot, owner, lamports
-    and the value columns.
+    ``live`` drops closed states.  ``keep_others`` keeps the states of
+    other owners too, with a null owner and null values, for jobs that
+    need to know whether any live account sits at an address.  Output:
+    address, slot, owner, lamports and the value columns.
     """
     if values is None:
         values = {"data": F.col("data"), "parsed": F.col("parsed")}
@@ -95,9 +98,9 @@ def latest_state(
         owner = F.lit(None).cast("binary")
         for i, o in enumerate(owners):
             owner = F.when(F.col("owner_index") == i, F.lit(bytearray(o))).otherwise(owner)
-        latest = latest.where(F.col("owner_index") >= 0).select(
-            "address", "slot", owner.alias("owner"), "lamports", *values.keys()
-        )
+        if not keep_others:
+            latest = latest.where(F.col("owner_index") >= 0)
+        latest = latest.select("address", "slot", owner.alias("owner"), "lamports", *values.keys())
     if live:
         latest = latest.where(F.col("lamports") != 0)
     return latest
