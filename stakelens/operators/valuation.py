@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from stakelens.functions.addresses import derive_address
 from stakelens.functions.decimals import ASSETS, U64, share_price
 from stakelens.operators.decode import is_pool_record, pool_fields, stake_fields
+from stakelens.session import materialize
 from stakelens.sources.accounts import latest_state
 from stakelens.sources.programs import Programs
 
@@ -143,11 +144,11 @@ def valuation_state(log: DataFrame, programs: Programs, upto_slot=None) -> DataF
 def pool_valuation(log: DataFrame, programs: Programs, upto_slot=None) -> DataFrame:
     """Assets and share price of every live pool record (binary pool key).
 
-    One shuffle of the log builds the live state; pool records, stake sums
-    and vault balances all come from that one DataFrame, so its exchange
-    is reused by each branch.
+    One shuffle of the log builds the live state, which is stored once
+    (:func:`stakelens.session.materialize`); pool records, stake sums and
+    vault balances all read it.
     """
-    state = valuation_state(log, programs, upto_slot)
+    state = materialize(valuation_state(log, programs, upto_slot))
     pools = with_vault_keys(
         state.where(F.col("lp").isNotNull()).select("address", F.col("lp").alias("total_lp_tokens")), programs
     )

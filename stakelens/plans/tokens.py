@@ -20,6 +20,7 @@ from stakelens.operators import metadata as M
 from stakelens.operators import tokens as TK
 from stakelens.operators.decode import strip_nul
 from stakelens.operators.keys import creators_to_text, keys_to_text
+from stakelens.session import materialize
 from stakelens.sources.tables import Ledger
 
 DST_KEYS = ("address", "token_mint", "operator", "partner", "vsol_reserves", "pending_operator")
@@ -46,7 +47,7 @@ class TokenJobs:
 
     @cached_property
     def state(self) -> DataFrame:
-        return TK.token_state(self.log, self.programs)
+        return materialize(TK.token_state(self.log, self.programs))
 
     @cached_property
     def dsts(self) -> DataFrame:

@@ -61,3 +61,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Computes ``df`` once and stores it in the shared checkpoint folder.
+
+    Used for an intermediate table that several branches of one plan read
+    (such as the live account state): each branch then reads the stored
+    rows instead of repeating the aggregation, and the lineage is cut, so
+    a lost executor costs a re-read, not a recomputation from the log.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
