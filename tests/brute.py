@@ -100,3 +100,128 @@ def pool_valuation(root: str, upto_slot: int | None = None) -> dict[str, tuple]:
             exact_price(assets, supply),
         )
     return out
+
+
+def decode_metadata(d: bytes) -> dict | None:
+    """The on-chain metadata record, or None when malformed."""
+    try:
+        pos = 65
+        texts = []
+        for _ in range(3):
+            (n,) = struct.unpack_from("<I", d, pos)
+            raw = d[pos + 4 : pos + 4 + n]
+            if len(raw) != n:
+                return None
+            texts.append(raw.decode("utf-8"))
+            pos += 4 + n
+        (fee,) = struct.unpack_from("<H", d, pos)
+        tag = d[pos + 2]
+        pos += 3
+        creators = None
+        if tag:
+            (count,) = struct.unpack_from("<I", d, pos)
+            pos += 4
+            creators = []
+            for i in range(count):
+                c = d[pos + 34 * i : pos + 34 * i + 34]
+                if len(c) != 34:
+                    return None
+                creators.append({"address": encode_bytes(c[:32]), "verified": c[32], "share": c[33]})
+            pos += 34 * count
+        flags = d[pos : pos + 2]
+        if len(flags) != 2 or len(d) < 69:
+            return None
+    except (struct.error, IndexError, UnicodeDecodeError):
+        return None
+    data = {"name": texts[0].replace("\0", ""), "symbol": texts[1].replace("\0", ""), "uri": texts[2].replace("\0", ""),
+            "sellerFeeBasisPoints": fee}
+    if creators is not None:
+        data["creators"] = creators
+    return {"key": 4, "updateAuthority": encode_bytes(d[1:33]), "mint": encode_bytes(d[33:65]), "data": data,
+            "primarySaleHappened": flags[0], "isMutable": flags[1], "_uri": texts[2].replace("\0", "")}
+
+
+def parse_json_text(body: str | None):
+    """('invalid' | 'object' | 'other', value)."""
+    if body is None:
+        return "invalid", None
+    text = body.strip(" \t\n\r")
+    if text.startswith("﻿"):
+        text = text[1:].strip(" \t\n\r")
+
+    def no_constants(name):
+        raise ValueError(name)
+
+    try:
+        value = json.loads(text, parse_constant=no_constants)
+    except (ValueError, RecursionError):
+        return "invalid", None
+    return ("object" if isinstance(value, dict) else "other"), value
+
+
+def active_pool_mints(root: str, state: dict, progs: dict) -> list[str]:
+    out = []
+    for role in ("stake_pool_standard", "stake_pool_second"):
+        pid = progs[role][0]
+        for r in state.values():
+            if r["owner"] != pid:
+                continue
+            kind, v = parse_json_text(r["parsed"])
+            account_type = 0
+            if kind == "object" and v.get("accountType") is not None:
+                try:
+                    account_type = int(v["accountType"])
+                except (TypeError, ValueError):
+                    account_type = 0
+            if account_type == 1 and isinstance(v.get("poolMint"), str):
+                out.append(v["poolMint"])
+    return out
+
+
+def resolve_metadata(root: str) -> dict[str, tuple[str, dict | None]]:
+    progs = programs(root)
+    state = live_state(root)
+    meta_prog = progs["metadata"][0]
+    mints = set(active_pool_mints(root, state, progs))
+    for r in state.values():
+        if r["owner"] == progs["dst"][0] and len(r["data"]) >= 204:
+            mints.add(encode_bytes(r["data"][8:40]))
+    docs = {}
+    for r in table(root, "offchain_docs"):
+        docs.setdefault(r["uri"], r)
+    legacy = {}
+    for r in sorted(table(root, "legacy_entries"), key=lambda e: e["pos"]):
+        kind, v = parse_json_text(r["entry"])
+        if kind == "object" and isinstance(v.get("address"), str):
+            legacy.setdefault(v["address"], v)
+    out = {}
+    for mint in mints:
+        key = decode_text(mint)
+        chain = None
+        if key is not None:
+            address, _ = find_program_address(b"metadata" + meta_prog + key, meta_prog)
+            acc = state.get(address)
+            record = decode_metadata(acc["data"]) if acc is not None and acc["owner"] == meta_prog else None
+            doc = docs.get(record["_uri"]) if record else None
+            if doc is not None and doc["error"] is None and doc["body"] is not None:
+                kind, value = parse_json_text(doc["body"])
+                if kind != "invalid":
+                    chain = {k: v for k, v in record.items() if k != "_uri"}
+                    if kind == "object":
+                        chain.update(value)
+                    chain.pop("decimals", None)
+                    mint_acc = state.get(key)
+                    if mint_acc is not None:
+                        try:
+                            dec = json.loads(mint_acc["parsed"])["info"]["decimals"]
+                        except (TypeError, KeyError, ValueError):
+                            dec = None
+                        if isinstance(dec, int) and not isinstance(dec, bool):
+                            chain["decimals"] = dec
+        if chain is not None:
+            out[mint] = ("chain", chain)
+        elif mint in legacy:
+            out[mint] = ("legacy", legacy[mint])
+        else:
+            out[mint] = ("none", None)
+    return out
