@@ -61,7 +61,6 @@ def refresh(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime) -
     run = valuation.select("pool", F.to_date(as_of_col).alias("day"), "price", as_of_col.alias("observed_at"))
     history = H.upsert_daily_price(stored, ticks.unionByName(run))
     t = TokenJobs(spark, root)
-    t.resolved = t.resolved.persist()
     lines = registry_json_lines(t).persist()
     datasets = {"price_history": history}
     formats = {}
@@ -72,7 +71,6 @@ def refresh(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime) -
         return P.publish_snapshot(spark, datasets, out_root, as_of, formats)
     finally:
         lines.unpersist()
-        t.resolved.unpersist()
         stored.unpersist()
 
 

@@ -87,6 +87,10 @@ class TokenJobs:
 
     @cached_property
     def resolved(self) -> DataFrame:
+        # Stored once: both registries, the summary and the attachments read it.
+        return materialize(self._resolve())
+
+    def _resolve(self) -> DataFrame:
         return M.resolve_token_metadata(
             self.state, self.mints, self.documents, self.first_legacy, self.decimals, self.programs
         )

@@ -20,6 +20,23 @@ JOB_CONF = {
 }
 
 
+# Runtime settings every job applies to its session.  The runtime
+# bloom-filter join rewrite is off: on Spark 4.1 it can copy an Arrow-batched
+# UDF that computes a join key (base58 text, derived addresses) into a
+# filter subquery that Spark then fails to compile.
+RUNTIME_CONF = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+}
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Applies :data:`RUNTIME_CONF` to a session (idempotent)."""
+    for k, v in RUNTIME_CONF.items():
+        if spark.conf.get(k, None) != v:
+            spark.conf.set(k, v)
+    return spark
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "stakelens") -> SparkSession:
     """A local session for tests and single-machine runs (UI off)."""
     builder = (
@@ -30,7 +47,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", os.environ.get("STAKELENS_DRIVER_MEMORY", "16g"))
     )
-    for k, v in JOB_CONF.items():
+    for k, v in {**JOB_CONF, **RUNTIME_CONF}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from stakelens.session import configure
 from stakelens.sources.accounts import read_account_log
 from stakelens.sources.programs import Programs, load_programs
 
@@ -38,7 +39,7 @@ class Ledger:
     """The tables of one data set under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = configure(spark)
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
