@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stakelens.operators import history as H
+from stakelens.session import fresh_dir, materialize
 from stakelens.sources.tables import Ledger
 
 
@@ -14,9 +15,15 @@ def read_price_history(spark: SparkSession, root: str) -> DataFrame:
     return H.read_price_history(Ledger(spark, root).history_docs)
 
 
-def read_price_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """Usable price observations, each distinct row once."""
-    return H.read_price_ticks(Ledger(spark, root).price_ticks)[0]
+def read_price_ticks(spark: SparkSession, root: str, quarantine_out: str | None = None) -> DataFrame:
+    """Usable price observations, each distinct row once.
+
+    Ticks whose text is not a number are written to the quarantine table at
+    ``quarantine_out`` (default: a new folder under the work folder).
+    """
+    usable, quarantine = H.read_price_ticks(Ledger(spark, root).price_ticks)
+    quarantine.write.mode("overwrite").parquet(quarantine_out or fresh_dir(spark, "tick-quarantine"))
+    return usable
 
 
 def price_tick_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -30,14 +37,34 @@ def merged_history(led: Ledger) -> DataFrame:
     return H.upsert_daily_price(stored, observations)
 
 
-def upsert_daily_price(spark: SparkSession, root: str) -> DataFrame:
-    """Stored history merged with all usable observations, one row per pool and day."""
-    return merged_history(Ledger(spark, root))
+def upsert_daily_price(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Stored history merged with all usable observations, one row per pool and day.
+
+    The history table at ``table`` (default: a new folder under the work
+    folder, seeded with the stored histories) is partitioned by day; only
+    the days the observations touch are rewritten.  Returns the table.
+    """
+    led = Ledger(spark, root)
+    table = table or fresh_dir(spark, "price-history")
+    from stakelens.streaming.state import read_table
+
+    if read_table(spark, table) is None:
+        H.read_price_history(led.history_docs).write.mode("overwrite").partitionBy("day").parquet(table)
+    observations = H.observations_by_day(H.read_price_ticks(led.price_ticks)[0])
+    merged = materialize(H.touched_days(spark.read.parquet(table), observations))
+    H.merge_into_history_table(merged, table)
+    return spark.read.parquet(table).select(*H.HISTORY_COLUMNS)
+
 
+def write_price_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One date-keyed JSON price document per pool, from the merged history.
 
-def write_price_history(spark: SparkSession, root: str) -> DataFrame:
-    """One date-keyed JSON price document per pool, from the merged history."""
-    return H.price_history_json(merged_history(Ledger(spark, root)))
+    The documents are also written as one text line per pool to ``out``
+    (default: a new folder under the work folder).
+    """
+    docs = materialize(H.price_history_json(merged_history(Ledger(spark, root))))
+    H.write_price_history_lines(docs, out or fresh_dir(spark, "price-history-lines"))
+    return docs
 
 
 # Reference queries (DuckDB) stating what the jobs above return.

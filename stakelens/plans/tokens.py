@@ -20,7 +20,7 @@ from stakelens.operators import metadata as M
 from stakelens.operators import tokens as TK
 from stakelens.operators.decode import strip_nul
 from stakelens.operators.keys import creators_to_text, keys_to_text
-from stakelens.session import materialize
+from stakelens.session import fresh_dir, materialize
 from stakelens.sources.tables import Ledger
 
 DST_KEYS = ("address", "token_mint", "operator", "partner", "vsol_reserves", "pending_operator")
@@ -203,10 +203,17 @@ def join_offchain_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_legacy_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """The fallback token list as typed rows; bad entries are set aside."""
+def read_legacy_tokens(spark: SparkSession, root: str, quarantine_out: str | None = None) -> DataFrame:
+    """The fallback token list as typed rows.
+
+    Entries that are not JSON objects with a string address are written to
+    the quarantine table at ``quarantine_out`` (default: a new folder under
+    the work folder).
+    """
     t = TokenJobs(spark, root)
-    return t.legacy[0].select("pos", "address", "chain_id", "symbol", "name", "decimals", "logo_uri", "tags", "entry")
+    tokens, quarantine = t.legacy
+    quarantine.write.mode("overwrite").parquet(quarantine_out or fresh_dir(spark, "legacy-quarantine"))
+    return tokens.select("pos", "address", "chain_id", "symbol", "name", "decimals", "logo_uri", "tags", "entry")
 
 
 def legacy_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -306,9 +313,22 @@ def dst_registry_rows(t: TokenJobs) -> DataFrame:
     )
 
 
-def dst_registry(spark: SparkSession, root: str) -> DataFrame:
-    """One nested row per DST: decoded fields, director target, metadata."""
-    return dst_registry_rows(TokenJobs(spark, root))
+def dst_registry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One nested row per DST: decoded fields, director target, metadata.
+
+    Under ``out`` (default: a new folder under the work folder) the registry
+    is written as JSON lines (``registry``) and the malformed DST accounts
+    with their error (``malformed``).  Returns the registry rows.
+    """
+    from stakelens.operators.publish import dst_registry_lines
+
+    t = TokenJobs(spark, root)
+    out = out or fresh_dir(spark, "dst-registry")
+    rows = materialize(dst_registry_rows(t))
+    dst_registry_lines(rows).select(F.col("json").alias("value")).write.mode("overwrite").text(f"{out}/registry")
+    malformed = keys_to_text(t.dsts.where(F.col("error").isNotNull()), "address").select("address", "error")
+    malformed.write.mode("overwrite").parquet(f"{out}/malformed")
+    return rows
 
 
 def malformed_dst_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -327,9 +347,20 @@ def stake_pool_registry_rows(t: TokenJobs) -> DataFrame:
     )
 
 
-def stake_pool_registry(spark: SparkSession, root: str) -> DataFrame:
-    """One row per active stake pool of both programs, with its metadata."""
-    return stake_pool_registry_rows(TokenJobs(spark, root))
+def stake_pool_registry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per active stake pool of both programs, with its metadata.
+
+    One JSON-lines dataset per program is written under ``out`` (default: a
+    new folder under the work folder), in a folder named after the role.
+    Returns the registry rows.
+    """
+    from stakelens.operators.publish import stake_pool_lines
+
+    out = out or fresh_dir(spark, "stake-pool-registry")
+    rows = materialize(stake_pool_registry_rows(TokenJobs(spark, root)))
+    lines = stake_pool_lines(rows).select("program", F.col("json").alias("value"))
+    lines.write.mode("overwrite").partitionBy("program").text(out)
+    return rows
 
 
 
