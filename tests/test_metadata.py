@@ -56,3 +56,37 @@ def test_documents_are_classified(spark):
         assert (r.doc is not None) == r.is_object
         if r.doc is not None:
             assert isinstance(json.loads(r.doc), dict)
+
+
+@pytest.mark.parametrize("data_set", ["odd", "sf0.01"])
+def test_documents_match_plain_parsing(spark, data_set):
+    from brute import parse_json_text, table
+
+    root = data_dir(data_set)
+    want = {}
+    for r in table(root, "offchain_docs"):
+        if r["uri"] in want:
+            continue
+        fetched = r["error"] is None and r["body"] is not None
+        kind, value = parse_json_text(r["body"]) if fetched else ("invalid", None)
+        want[r["uri"]] = (fetched, fetched and kind != "invalid", kind == "object", value if kind == "object" else None)
+    got = {r.uri: (r.fetched, r.valid, r.is_object, None if r.doc is None else json.loads(r.doc))
+           for r in TK.parse_offchain_documents(spark, root).collect()}
+    assert got == want
+
+
+def test_documents_joined_by_clean_uri(spark):
+    root = data_dir("odd")
+    docs = {r.uri: r for r in TK.parse_offchain_documents(spark, root).collect()}
+    for r in TK.join_offchain_documents(spark, root).collect():
+        assert "\0" not in r.uri
+        d = docs.get(r.uri)
+        if d is None:
+            assert r.doc_status == "missing"
+        elif not d.fetched:
+            assert r.doc_status == "failed"
+        elif not d.valid:
+            assert r.doc_status == "invalid"
+        else:
+            assert r.doc_status == ("object" if d.is_object else "other")
+            assert r.doc == d.doc
