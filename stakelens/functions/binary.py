@@ -15,11 +15,6 @@ from pyspark.sql import types as T
 U64 = T.DecimalType(20, 0)
 
 
-def hex_of(col: Column | str) -> Column:
-    """Hex text of a binary column, upper case, two characters per byte."""
-    return F.hex(F.col(col) if isinstance(col, str) else col)
-
-
 def _pairs(h: Column, offset: int, size: int, little_endian: bool) -> Column:
     order = range(size - 1, -1, -1) if little_endian else range(size)
     return F.concat(*[F.substring(h, 2 * (offset + i) + 1, 2) for i in order])

@@ -56,14 +56,5 @@ def share_price(assets: Column, supply: Column) -> Column:
     return F.when(s.isNotNull(), text.cast(PRICE))
 
 
+# A plain decimal number: optional sign, digits, optional point and digits.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-
-
-def parse_price_text(text: Column) -> Column:
-    """Plain decimal text rounded half-up to 8 places; null when unusable."""
-    return F.when(text.rlike(PLAIN_DECIMAL), text).try_cast(PRICE)
-
-
-def usable_price_text(text: Column) -> Column:
-    """Null text (no LP supply) or plain decimal text that fits the price type."""
-    return text.isNull() | (text.rlike(PLAIN_DECIMAL) & text.try_cast(PRICE).isNotNull())

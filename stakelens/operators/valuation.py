@@ -19,7 +19,6 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stakelens.functions.addresses import derive_address
 from stakelens.functions.decimals import ASSETS, U64, share_price
@@ -161,15 +160,6 @@ def pool_valuation(log: DataFrame, programs: Programs, upto_slot=None) -> DataFr
     return with_share_price(pool_assets(pools, vaults, sum_delegated_stake(stakes)))
 
 
-VALUATION_TYPES = {
-    "vault_lamports": U64,
-    "delegated": ASSETS,
-    "assets": ASSETS,
-    "total_lp_tokens": U64,
-    "price": T.DecimalType(38, 8),
-}
-
-
 def daily_states(log: DataFrame, values: dict, first_slot: int, slots_per_day: int, days: int) -> DataFrame:
     """Per address, the state it holds from each day on, as day intervals.
 

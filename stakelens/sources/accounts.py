@@ -106,11 +106,6 @@ def latest_state(
     return latest
 
 
-def slot_day_index(slot: Column) -> Column:
-    """0-based UTC day number of a slot, day 0 being 2026-03-01."""
-    return F.floor((slot - F.lit(FIRST_SLOT)) / F.lit(SLOTS_PER_DAY)).cast("int")
-
-
 def day_of_index(index: Column) -> Column:
     return F.date_add(F.lit(FIRST_DAY).cast("date"), index)
 

@@ -2,7 +2,6 @@
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from stakelens.functions.base58 import ALPHABET, decode_keys, decode_text, encode_bytes, encode_keys, from_base58, to_base58
 
@@ -54,3 +53,18 @@ def test_spark_columns(spark):
     df = df.select("k", "t", from_base58("t").alias("back"))
     for r in df.collect():
         assert (r.k is None and r.t is None) or (bytes(r.back) == bytes(r.k) and r.t == encode_bytes(bytes(r.k)))
+
+
+def test_key_columns_convert_both_ways(spark):
+    from pyspark.sql import functions as F
+
+    from stakelens.operators.keys import convert_key_columns, creators_to_text
+
+    rows = [(bytes(range(32)), [(bytes(32), 1, 50), (bytes([9] * 32), 0, 50)]), (bytes([1] * 32), None)]
+    df = spark.createDataFrame(rows, "k binary, creators array<struct<address: binary, verified: int, share: int>>")
+    text = creators_to_text(convert_key_columns(df, ["k"], "text"))
+    got = {r.k: r.creators for r in text.collect()}
+    assert got[encode_bytes(bytes(range(32)))][0].address == "1" * 32
+    assert got[encode_bytes(bytes([1] * 32))] is None
+    back = convert_key_columns(text, ["k"], "bytes").select(F.col("k"))
+    assert sorted(bytes(r.k) for r in back.collect()) == sorted(r[0] for r in rows)
