@@ -14,7 +14,6 @@ from stakelens.operators import valuation as V
 from stakelens.operators.keys import keys_to_text
 from stakelens.plans.tokens import TokenJobs, dst_registry_rows, stake_pool_registry_rows
 from stakelens.session import fresh_dir
-from stakelens.sources.programs import STAKE_POOL_ROLES
 from stakelens.sources.tables import Ledger
 
 # Published dataset of each stake-pool program role.
@@ -37,10 +36,10 @@ def write_registry_json(spark: SparkSession, root: str) -> DataFrame:
 
 def default_as_of(led: Ledger) -> dt.datetime:
     """When nothing else is given, a run is stamped with the newest export time."""
-    newest = led.account_log.agg(F.max("written_at")).first()[0]
+    newest = led.account_log.agg(F.max(F.unix_micros("written_at"))).first()[0]
     if newest is None:
         raise ValueError("the account log is empty")
-    return newest.replace(tzinfo=None)
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=newest)
 
 
 def refresh(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime) -> DataFrame:
@@ -57,8 +56,10 @@ def refresh(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime) -
     stored.count()
     ticks = H.observations_by_day(H.read_price_ticks(led.price_ticks)[0])
     valuation = keys_to_text(V.pool_valuation(led.account_log, led.programs), "pool")
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=dt.timezone.utc)
     as_of_col = F.lit(as_of).cast("timestamp")
-    run = valuation.select("pool", F.to_date(as_of_col).alias("day"), "price", as_of_col.alias("observed_at"))
+    run = valuation.select("pool", H.utc_day(as_of_col).alias("day"), "price", as_of_col.alias("observed_at"))
     history = H.upsert_daily_price(stored, ticks.unionByName(run))
     t = TokenJobs(spark, root)
     lines = registry_json_lines(t).persist()
@@ -78,6 +79,7 @@ def refresh_all(spark: SparkSession, root: str, out_root: str | None = None, as_
     """Publishes price history, DST registry and both stake-pool registries.
 
     Output: one manifest row per dataset (dataset, version, row_count).
+    Naive times are taken as UTC.
     """
     led = Ledger(spark, root)
     as_of = as_of or default_as_of(led)
@@ -100,4 +102,4 @@ def publish_snapshot(spark: SparkSession, root: str, out_root: str | None = None
     return P.publish_snapshot(spark, {"price_history": history}, out_root, later)
 
 
-__all__ = ["refresh_all", "publish_snapshot", "write_registry_json", "refresh", "STAKE_POOL_ROLES"]
+__all__ = ["refresh_all", "publish_snapshot", "write_registry_json", "refresh"]
