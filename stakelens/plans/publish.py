@@ -13,7 +13,7 @@ from stakelens.operators import publish as P
 from stakelens.operators import valuation as V
 from stakelens.operators.keys import keys_to_text
 from stakelens.plans.tokens import TokenJobs, dst_registry_rows, stake_pool_registry_rows
-from stakelens.session import fresh_dir
+from stakelens.session import fresh_dir, materialize
 from stakelens.sources.tables import Ledger
 
 # Published dataset of each stake-pool program role.
@@ -29,9 +29,16 @@ def registry_json_lines(t: TokenJobs) -> DataFrame:
     return dst.unionByName(pools)
 
 
-def write_registry_json(spark: SparkSession, root: str) -> DataFrame:
-    """Every registry row as its JSON line (keys base58, u64 as strings)."""
-    return registry_json_lines(TokenJobs(spark, root))
+def write_registry_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every registry row as its JSON line (keys base58, u64 as strings).
+
+    The lines are written as text under ``out`` (default: a new folder under
+    the work folder), one folder per dataset; returns dataset, id, json.
+    """
+    lines = materialize(registry_json_lines(TokenJobs(spark, root)))
+    out = out or fresh_dir(spark, "registries")
+    lines.select("dataset", F.col("json").alias("value")).write.mode("overwrite").partitionBy("dataset").text(out)
+    return lines
 
 
 def default_as_of(led: Ledger) -> dt.datetime:
