@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from stakelens.functions.addresses import derive_address
 from stakelens.functions.base58 import from_base58, to_base58
 from stakelens.operators.decode import director_fields, dst_fields, metadata_columns
-from stakelens.sources.accounts import latest_state
+from stakelens.operators.valuation import account_lookup
+from stakelens.sources.accounts import latest_state, versions_of_owners
 from stakelens.sources.programs import STAKE_POOL_ROLES, Programs
 
 
@@ -22,15 +23,15 @@ from stakelens.sources.programs import STAKE_POOL_ROLES, Programs
 def token_state(log: DataFrame, programs: Programs) -> DataFrame:
     """The live state every token-side job starts from, in one aggregation.
 
-    Per live address: slot, owner and lamports, plus the payload and parsed
-    JSON of accounts owned by the DST, director, metadata, token and
-    stake-pool programs (other owners keep just the narrow columns).  Jobs
-    share this one DataFrame, so the log is shuffled once per plan and the
-    exchange is reused by every branch.
+    Per live account of the DST, director, metadata and stake-pool
+    programs: slot, owner, lamports, payload and parsed JSON.  Only the
+    versions of addresses those programs ever owned are shuffled.  Jobs
+    share this one DataFrame (stored once per plan by the caller).
     """
-    roles = ["dst", "director", "metadata", "token", *[r for r in STAKE_POOL_ROLES if r in programs.ids]]
+    roles = ["dst", "director", "metadata", *[r for r in STAKE_POOL_ROLES if r in programs.ids]]
     owners = list(dict.fromkeys(programs.id(r) for r in roles))
-    return latest_state(log, {"data": F.col("data"), "parsed": F.col("parsed")}, owners=owners, keep_others=True)
+    values = {"data": F.col("data"), "parsed": F.col("parsed")}
+    return latest_state(versions_of_owners(log, owners), values, owners=owners)
 
 
 def _owned(state: DataFrame, programs: Programs, role: str) -> DataFrame:
@@ -131,9 +132,14 @@ def referenced_mints(dsts: DataFrame, active_pools: DataFrame) -> DataFrame:
     return mints.withColumn("mint_key", from_base58("mint"))
 
 
-def mint_decimals(state: DataFrame, mints: DataFrame) -> DataFrame:
-    """found and decimals (parsed info.decimals) of each mint's live account."""
+def mint_decimals(log: DataFrame, mints: DataFrame) -> DataFrame:
+    """found and decimals (parsed info.decimals) of each mint's live account.
+
+    Only the versions of the referenced mint addresses are read (a keyed
+    semi-join), whatever program owns them.
+    """
     decimals = F.get_json_object(F.col("parsed"), "$.info.decimals").try_cast("int")
-    found = state.select(F.col("address").alias("mint_key"), F.lit(True).alias("found"), decimals.alias("decimals"))
+    state = account_lookup(log, mints, "mint_key", values={"decimals": decimals})
+    found = state.select(F.col("address").alias("mint_key"), F.lit(True).alias("found"), "decimals")
     out = mints.join(found, "mint_key", "left")
     return out.withColumn("found", F.coalesce("found", F.lit(False)))

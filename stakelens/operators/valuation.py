@@ -24,7 +24,7 @@ from stakelens.functions.addresses import derive_address
 from stakelens.functions.decimals import ASSETS, U64, share_price
 from stakelens.operators.decode import is_pool_record, pool_fields, stake_fields
 from stakelens.session import materialize
-from stakelens.sources.accounts import latest_state
+from stakelens.sources.accounts import latest_state, versions_of_owners
 from stakelens.sources.programs import Programs
 
 
@@ -120,12 +120,12 @@ def with_share_price(assets: DataFrame) -> DataFrame:
 
 
 def valuation_state(log: DataFrame, programs: Programs, upto_slot=None) -> DataFrame:
-    """Every live address with what valuation needs of it, in one aggregation.
+    """Live pool-program and stake-program accounts with what valuation
+    needs of them, in one aggregation over just those addresses' versions.
 
     lp: LP supply of a pool record (pool program, tag, size); stake_pool
     and stake: controlling key and exact stake of a stake account (stake
-    program, at least 76 bytes).  Other accounts keep address and lamports,
-    which is all a vault lookup needs.
+    program, at least 76 bytes).
     """
     pool_prog, stake_prog = programs.id("pool"), programs.id("stake")
     data = F.col("data")
@@ -137,23 +137,23 @@ def valuation_state(log: DataFrame, programs: Programs, upto_slot=None) -> DataF
         "stake_pool": F.when(is_stake, stake["pool"]),
         "stake": F.when(is_stake, stake["stake"]),
     }
-    return latest_state(log, values, owners=[pool_prog, stake_prog], upto_slot=upto_slot, keep_others=True)
+    owners = [pool_prog, stake_prog]
+    return latest_state(versions_of_owners(log, owners), values, owners=owners, upto_slot=upto_slot)
 
 
 def pool_valuation(log: DataFrame, programs: Programs, upto_slot=None) -> DataFrame:
     """Assets and share price of every live pool record (binary pool key).
 
-    One shuffle of the log builds the live state, which is stored once
-    (:func:`stakelens.session.materialize`); pool records, stake sums and
-    vault balances all read it.
+    The state of the pool and stake programs' accounts is built once and
+    stored (:func:`stakelens.session.materialize`); pool records and stake
+    sums read it.  Vault balances come from the versions of just the
+    derived vault addresses.
     """
     state = materialize(valuation_state(log, programs, upto_slot))
     pools = with_vault_keys(
         state.where(F.col("lp").isNotNull()).select("address", F.col("lp").alias("total_lp_tokens")), programs
     )
-    vaults = state.join(pools.select(F.col("vault").alias("address")), "address", "left_semi").select(
-        "address", "lamports"
-    )
+    vaults = account_lookup(log, pools, "vault", upto_slot, values={}).select("address", "lamports")
     stakes = state.where(F.col("stake_pool").isNotNull()).select(
         "address", F.col("stake_pool").alias("pool"), "stake"
     )
@@ -212,7 +212,7 @@ def daily_valuation(log: DataFrame, programs: Programs, first_slot: int, slots_p
     is_pool = (F.col("owner") == pool_prog) & is_pool_record(data)
     stake = stake_fields(data, F.col("parsed"))
     states = daily_states(
-        log,
+        versions_of_owners(log, [programs.id("pool"), programs.id("stake")]),
         {
             "lp": F.when(is_pool, pool_fields(data)["total_lp_tokens"]),
             "is_pool": is_pool,
@@ -236,11 +236,11 @@ def daily_valuation(log: DataFrame, programs: Programs, first_slot: int, slots_p
     pools = with_vault_keys(pools.withColumnRenamed("pool", "address"), programs).select(
         F.col("address").alias("pool"), "vault"
     )
-    # Vault balances by day, only for derived vault addresses.
-    vault_keys = pools.select(F.col("vault").alias("address"))
+    # Vault balances by day, from the versions of the derived vault addresses only.
+    vault_keys = pools.select(F.col("vault").alias("address")).distinct()
+    vault_states = daily_states(log.join(vault_keys, "address", "left_semi"), {}, first_slot, slots_per_day, days)
     vault_days = (
-        states.join(vault_keys, "address", "left_semi")
-        .where(live)
+        vault_states.where(live)
         .select(
             F.col("address").alias("vault"),
             F.explode(day_range(F.col("day"), F.col("next_day"), days)).alias("day"),

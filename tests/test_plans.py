@@ -35,14 +35,17 @@ def test_no_pairing_without_keys(spark, job):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_valuation_reads_the_log_once(spark):
+def test_valuation_state_reads_only_its_programs_accounts(spark):
     led = Ledger(spark, data_dir("sf0.001"))
     state = VO.valuation_state(led.account_log, led.programs)
     text = state._jdf.queryExecution().optimizedPlan().toString()
-    assert text.count("Relation") == 1
-    # Partial aggregation before the shuffle by address.
+    # The log is cut to the versions of pool and stake addresses by a keyed
+    # semi-join before the state aggregation, whose partial step runs map-side.
+    assert "LeftSemi" in text
     physical = plan_text(state)
     assert "partial_max" in physical
+    scans = [line for line in physical.splitlines() if "FileScan parquet" in line]
+    assert any("PushedFilters: [In(owner" in line or "PushedFilters: [Or(EqualTo(owner" in line for line in scans), scans
 
 
 def test_stake_sum_is_partially_aggregated(spark):
