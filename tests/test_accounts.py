@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from stakelens.plans import accounts as A
 from stakelens.sources.accounts import ACCOUNT_SCHEMA, latest_state
@@ -57,3 +58,25 @@ def test_snapshot_is_stored_by_day(spark, tmp_path):
     stored = spark.read.parquet(out)
     assert stored.select("snapshot_day").distinct().count() == 1
     assert stored.count() == snap.count() > 0
+
+
+def test_json_validity_is_exact(spark):
+    import json
+
+    from stakelens.plans.accounts import json_is_valid
+
+    # Made-up parsed texts, valid and not.
+    texts = ['{"a":1}', '{"a":1} }', '{"a":1} {}', '{"a":1}]}', '{"x":"a b"}}', "1,2", "[1] x", '{"a":1,"a":2}',
+             "NaN", '{"a": NaN}', ' {"b": [1, {"c": null}]} ', '"str"', "null", "", '{"a":"}"}', "1.50", "[]", "{}",
+             '{"é": "\\u00e9"}', "[1,]", "{'a': 1}"]
+
+    def valid(t):
+        try:
+            json.loads(t, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+            return True
+        except ValueError:
+            return False
+
+    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string")
+    got = {r.t: r.ok for r in df.select("t", json_is_valid(F.col("t")).alias("ok")).collect()}
+    assert got == {**{t: valid(t) for t in texts}, None: True}
