@@ -20,15 +20,17 @@ from stakelens.sources.programs import STAKE_POOL_ROLES, Programs
 
 
 
-def token_state(log: DataFrame, programs: Programs) -> DataFrame:
+def token_state(log: DataFrame, programs: Programs, roles: list[str] | None = None) -> DataFrame:
     """The live state every token-side job starts from, in one aggregation.
 
     Per live account of the DST, director, metadata and stake-pool
     programs: slot, owner, lamports, payload and parsed JSON.  Only the
     versions of addresses those programs ever owned are shuffled.  Jobs
-    share this one DataFrame (stored once per plan by the caller).
+    share this one DataFrame (stored once per plan by the caller).  A job
+    about fewer kinds of account passes just their ``roles``.
     """
-    roles = ["dst", "director", "metadata", *[r for r in STAKE_POOL_ROLES if r in programs.ids]]
+    if roles is None:
+        roles = ["dst", "director", "metadata", *[r for r in STAKE_POOL_ROLES if r in programs.ids]]
     owners = list(dict.fromkeys(programs.id(r) for r in roles))
     values = {"data": F.col("data"), "parsed": F.col("parsed")}
     return latest_state(versions_of_owners(log, owners), values, owners=owners)

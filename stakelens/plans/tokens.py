@@ -31,11 +31,21 @@ DST_COLUMNS = [
 ]
 
 
+STAKE_POOLS = ["stake_pool_standard", "stake_pool_second"]
+
+
 class TokenJobs:
-    """Shared, lazily planned token tables of the data set under ``root``."""
+    """Shared, lazily planned token tables of the data set under ``root``.
+
+    ``roles`` narrows the live state to the accounts of those programs (for
+    jobs about one or two kinds of account); ``store`` keeps that state in
+    the checkpoint folder, which pays off when several branches read it.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, roles: list[str] | None = None, store: bool = True):
         self.led = Ledger(spark, root)
+        self.roles = None if roles is None else [r for r in roles if r in self.led.programs.ids]
+        self.store = store
 
     @property
     def log(self) -> DataFrame:
@@ -47,7 +57,8 @@ class TokenJobs:
 
     @cached_property
     def state(self) -> DataFrame:
-        return materialize(TK.token_state(self.log, self.programs))
+        state = TK.token_state(self.log, self.programs, self.roles)
+        return materialize(state) if self.store else state
 
     @cached_property
     def dsts(self) -> DataFrame:
@@ -101,13 +112,13 @@ class TokenJobs:
 
 def decode_dst_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Every live DST account, decoded; short payloads carry an error."""
-    t = TokenJobs(spark, root)
+    t = TokenJobs(spark, root, ["dst"], store=False)
     return keys_to_text(t.dsts, *DST_KEYS).select(*DST_COLUMNS)
 
 
 def decode_director_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Every live director account: stake target and last update time."""
-    t = TokenJobs(spark, root)
+    t = TokenJobs(spark, root, ["director"], store=False)
     return keys_to_text(TK.director_accounts(t.state, t.programs), "address", "stake_target").select(
         "address", "stake_target", "last_updated_at", "error"
     )
@@ -115,7 +126,7 @@ def decode_director_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_metadata_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Every live metadata account decoded into its nested record."""
-    t = TokenJobs(spark, root)
+    t = TokenJobs(spark, root, ["metadata"], store=False)
     md = TK.metadata_accounts(t.state, t.programs)
     md = creators_to_text(keys_to_text(md, "address", "update_authority", "mint"))
     return md.select(
@@ -126,7 +137,7 @@ def decode_metadata_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def strip_nul_padding(spark: SparkSession, root: str) -> DataFrame:
     """Decoded metadata name, symbol and uri with every NUL removed."""
-    t = TokenJobs(spark, root)
+    t = TokenJobs(spark, root, ["metadata"], store=False)
     md = TK.metadata_accounts(t.state, t.programs).where(F.col("error").isNull())
     return keys_to_text(md, "address").select(
         "address", strip_nul("name").alias("name"), strip_nul("symbol").alias("symbol"), strip_nul("uri").alias("uri")
@@ -135,7 +146,7 @@ def strip_nul_padding(spark: SparkSession, root: str) -> DataFrame:
 
 def derive_metadata_keys(spark: SparkSession, root: str) -> DataFrame:
     """Derived metadata address and bump of every mint the DSTs and stake pools name."""
-    t = TokenJobs(spark, root)
+    t = TokenJobs(spark, root, ["dst", *STAKE_POOLS])
     dst = t.good_dsts.select(F.col("token_mint").alias("mint_key"))
     pools = t.stake_pools.where(F.col("pool_mint").isNotNull()).select(from_base58("pool_mint").alias("mint_key"))
     mints = dst.unionByName(pools).where(F.col("mint_key").isNotNull()).distinct()
@@ -150,14 +161,14 @@ def derive_metadata_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def derive_director_keys(spark: SparkSession, root: str) -> DataFrame:
     """Each decoded DST's derived DST address and director address."""
-    t = TokenJobs(spark, root)
+    t = TokenJobs(spark, root, ["dst"], store=False)
     out = TK.with_dst_keys(t.good_dsts.select("address", "token_mint"), t.programs)
     return keys_to_text(out, "address", "token_mint", "dst_address", "director_address")
 
 
 def join_directors(spark: SparkSession, root: str) -> DataFrame:
     """Each decoded DST with the director at its derived director address."""
-    t = TokenJobs(spark, root)
+    t = TokenJobs(spark, root, ["dst", "director"])
     keyed = TK.with_dst_keys(t.good_dsts.select("address", "token_mint"), t.programs)
     out = TK.join_directors(keyed, TK.director_accounts(t.state, t.programs))
     out = keys_to_text(out, "address", "director_address", "stake_target")
@@ -166,7 +177,7 @@ def join_directors(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_stake_pools(spark: SparkSession, root: str) -> DataFrame:
     """Stake-pool accounts of both programs with their fields lifted."""
-    t = TokenJobs(spark, root)
+    t = TokenJobs(spark, root, STAKE_POOLS, store=False)
     return keys_to_text(t.stake_pools, "stake_pool").select(
         "program", "stake_pool", "account_type", "pool_mint", "fields"
     )
@@ -174,13 +185,13 @@ def flatten_stake_pools(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_stake_pools(spark: SparkSession, root: str) -> DataFrame:
     """Active stake pools (account type 1) with their pool mint."""
-    t = TokenJobs(spark, root)
+    t = TokenJobs(spark, root, STAKE_POOLS, store=False)
     return keys_to_text(t.active_pools, "stake_pool").select("program", "stake_pool", "pool_mint")
 
 
 def join_mint_decimals(spark: SparkSession, root: str) -> DataFrame:
     """Whether each referenced mint exists, and its decimals."""
-    t = TokenJobs(spark, root)
+    t = TokenJobs(spark, root, ["dst", *STAKE_POOLS])
     return t.decimals.select("mint", "found", "decimals")
 
 
@@ -192,7 +203,7 @@ def parse_offchain_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def join_offchain_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each decoded metadata account with the document for its cleaned URI."""
-    t = TokenJobs(spark, root)
+    t = TokenJobs(spark, root, ["metadata"], store=False)
     md = TK.metadata_accounts(t.state, t.programs).where(F.col("error").isNull())
     md = md.select("address", "mint", strip_nul("uri").alias("uri"))
     docs = t.documents.select("uri", "status", "doc")
@@ -223,7 +234,7 @@ def legacy_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def join_legacy_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Each referenced mint with its first fallback-list entry."""
-    t = TokenJobs(spark, root)
+    t = TokenJobs(spark, root, ["dst", *STAKE_POOLS])
     return M.join_legacy_tokens(t.mints.select("mint"), t.first_legacy).select("mint", "legacy_pos", "legacy_entry")
 
 
