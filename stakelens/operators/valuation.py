@@ -35,10 +35,11 @@ def _zero(t=U64):
 def pool_records(log: DataFrame, programs: Programs, upto_slot=None) -> DataFrame:
     """Live pool records (tag and size checked) with their decoded fields."""
     data = F.col("data")
+    owners = [programs.id("pool")]
     state = latest_state(
-        log,
+        versions_of_owners(log, owners),
         {"data": F.when(is_pool_record(data), data)},
-        owners=[programs.id("pool")],
+        owners=owners,
         upto_slot=upto_slot,
     ).where(F.col("data").isNotNull())
     return state.select("address", *[e.alias(k) for k, e in pool_fields(F.col("data")).items()])
@@ -51,7 +52,8 @@ def stake_accounts(log: DataFrame, programs: Programs, upto_slot=None) -> DataFr
     the payload and JSON never travel.
     """
     fields = stake_fields(F.col("data"), F.col("parsed"))
-    state = latest_state(log, fields, owners=[programs.id("stake")], upto_slot=upto_slot)
+    owners = [programs.id("stake")]
+    state = latest_state(versions_of_owners(log, owners), fields, owners=owners, upto_slot=upto_slot)
     return state.where(F.col("has_pool_key")).select(
         "address", "pool", "stake", F.col("stake").isNotNull().alias("delegated")
     )
