@@ -100,3 +100,45 @@ def test_price_stream(spark, tmp_path):
                      lambda s: SP.start_price_stream(s, led.history_docs, hist, quar, ckpt))
     assert rows(SP.read_history(spark, hist)) == rows(HP.upsert_daily_price(spark, root))
     assert spark.read.parquet(quar).count() == HP.price_tick_quarantine(spark, root).count()
+
+
+def test_moved_and_closed_stake_leaves_old_pool(spark, tmp_path):
+    import json
+    import struct
+    from decimal import Decimal
+
+    from stakelens.sources.programs import POOL_TAG, Programs
+
+    # Made-up program ids, pools and stake accounts.
+    pool_prog, stake_prog, system = bytes([7]) * 32, bytes([8]) * 32, bytes(32)
+    programs = Programs({"pool": pool_prog, "stake": stake_prog}, {"pool": "sol_vault"})
+    p1, p2, s1, s2 = bytes([1]) * 32, bytes([2]) * 32, bytes([11]) * 32, bytes([12]) * 32
+
+    def pool(addr, slot):
+        data = POOL_TAG + bytes(128) + struct.pack("<Q", 1000) + bytes(227 - 144)
+        return (slot, addr, pool_prog, Decimal(5), data, None, dt.datetime(2026, 3, 1))
+
+    def stake(addr, pool_key, amount, slot, lamports=Decimal(9)):
+        data = bytes(44) + pool_key + bytes(200 - 76)
+        parsed = json.dumps({"info": {"stake": {"delegation": {"stake": str(amount)}}}})
+        return (slot, addr, stake_prog, lamports, data, parsed, dt.datetime(2026, 3, 1))
+
+    def closed(addr, slot):
+        return (slot, addr, system, Decimal(0), b"", None, dt.datetime(2026, 3, 2))
+
+    batches = [
+        [pool(p1, 1), pool(p2, 1), stake(s1, p1, 100, 2), stake(s2, p1, 50, 2)],
+        [stake(s1, p2, 100, 5), closed(s2, 6), stake(s2, p1, 70, 3)],  # move, close, and a late older version
+    ]
+    root = str(tmp_path / "state")
+
+    def sums():
+        rows = SV.valuation_from_state(spark, root, programs, buckets=4).collect()
+        return {bytes(r.pool): r.delegated for r in rows}
+
+    SV.apply_versions(spark, root, spark.createDataFrame(batches[0], ACCOUNT_SCHEMA), 0, programs, buckets=4)
+    assert sums() == {p1: Decimal(150), p2: Decimal(0)}
+    SV.apply_versions(spark, root, spark.createDataFrame(batches[1], ACCOUNT_SCHEMA), 1, programs, buckets=4)
+    assert sums() == {p1: Decimal(0), p2: Decimal(100)}
+    SV.apply_versions(spark, root, spark.createDataFrame(batches[1], ACCOUNT_SCHEMA), 1, programs, buckets=4)
+    assert sums() == {p1: Decimal(0), p2: Decimal(100)}
