@@ -2,22 +2,25 @@
 
 Layout under a publication root::
 
-    <root>/data/<version>/<dataset>/      one folder per dataset and version
-    <root>/manifest/version=<version>/    the manifest rows of that version
-
-A version is the epoch milliseconds of its ``as_of`` time.  Every dataset
-of a new version is written first; the manifest partition is written last.
-Readers take the newest manifest partition, so they see either the whole
-previous version or the whole new one.  A dataset not rewritten by a new
-version is carried over: its manifest row points at its old location.  If
-any write fails the manifest is never written and the previous version
-stays current; rerunning the same version overwrites its folders cleanly.
-Assumes one writer per root.
+    <root>/data/<version>/<attempt>/<dataset>/          one folder per dataset
+    <root>/manifest/version=<version>/attempt=<attempt>/ that attempt's manifest
+
+A version is the epoch milliseconds of its ``as_of`` time; an attempt is
+one run publishing it.  Every dataset of an attempt is written first, into
+folders of its own; the manifest rows are appended last.  Readers take the
+newest version and, within it, the attempt published last, so they see
+either the whole previous publication or the whole new one.  A dataset not
+rewritten by a new version is carried over: its manifest row points at its
+old location.  If any write fails the manifest is never written and the
+previous publication stays current; rerunning publishes a fresh attempt.
+Nothing already written is removed.  Assumes one writer per root.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +36,9 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("carried", T.BooleanType()),
         T.StructField("location", T.StringType()),
         T.StructField("format", T.StringType()),
+        T.StructField("published_at", T.LongType()),
         T.StructField("version", T.LongType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 
@@ -58,7 +63,9 @@ def current_manifest(spark: SparkSession, root: str) -> DataFrame | None:
         raise
     if newest is None:
         return None
-    return manifest.where(F.col("version") == newest)
+    rows = manifest.where(F.col("version") == newest)
+    last = rows.orderBy(F.col("published_at").desc(), F.col("attempt").desc()).select("attempt").first()[0]
+    return rows.where(F.col("attempt") == last)
 
 
 def read_dataset(spark: SparkSession, root: str, dataset: str) -> DataFrame:
@@ -73,9 +80,9 @@ def read_dataset(spark: SparkSession, root: str, dataset: str) -> DataFrame:
 
 def _write(df: DataFrame, path: str, fmt: str) -> int:
     if fmt == "text":
-        df.write.mode("overwrite").text(path)
+        df.write.mode("error").text(path)
     else:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("error").parquet(path)
     spark = df.sparkSession
     # The count reads back what was committed (Parquet footers for tables).
     reader = spark.read.text if fmt == "text" else spark.read.parquet
@@ -97,24 +104,22 @@ def publish_snapshot(
     """
     formats = formats or {}
     version = version_of(as_of)
+    attempt = uuid.uuid4().hex
     previous = current_manifest(spark, root)
     rows = []
     for name, df in datasets.items():
         fmt = formats.get(name, "parquet")
-        location = f"{root}/data/{version}/{name}"
-        rows.append((name, _write(df, location, fmt), False, location, fmt, version))
+        location = f"{root}/data/{version}/{attempt}/{name}"
+        rows.append((name, _write(df, location, fmt), False, location, fmt))
     if previous is not None:
         for r in previous.collect():
             if r["dataset"] not in datasets:
-                rows.append((r["dataset"], r["row_count"], True, r["location"], r["format"], version))
-    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-    (
-        manifest.coalesce(1)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
-        .parquet(f"{root}/manifest")
+                rows.append((r["dataset"], r["row_count"], True, r["location"], r["format"]))
+    published_at = time.time_ns() // 1000
+    manifest = spark.createDataFrame(
+        [(*r, published_at, version, attempt) for r in rows], MANIFEST_SCHEMA
     )
+    manifest.coalesce(1).write.mode("append").partitionBy("version", "attempt").parquet(f"{root}/manifest")
     return current_manifest(spark, root).select("dataset", "version", "row_count", "carried")
 
 

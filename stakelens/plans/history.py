@@ -22,7 +22,7 @@ def read_price_ticks(spark: SparkSession, root: str, quarantine_out: str | None
     ``quarantine_out`` (default: a new folder under the work folder).
     """
     usable, quarantine = H.read_price_ticks(Ledger(spark, root).price_ticks)
-    quarantine.write.mode("overwrite").parquet(quarantine_out or fresh_dir(spark, "tick-quarantine"))
+    quarantine.write.mode("error").parquet(quarantine_out or fresh_dir(spark, "tick-quarantine"))
     return usable
 
 
@@ -49,7 +49,7 @@ def upsert_daily_price(spark: SparkSession, root: str, table: str | None = None)
     from stakelens.streaming.state import read_table
 
     if read_table(spark, table) is None:
-        H.read_price_history(led.history_docs).write.mode("overwrite").partitionBy("day").parquet(table)
+        H.read_price_history(led.history_docs).write.mode("error").partitionBy("day").parquet(table)
     observations = H.observations_by_day(H.read_price_ticks(led.price_ticks)[0])
     merged = materialize(H.touched_days(spark.read.parquet(table), observations))
     H.merge_into_history_table(merged, table)

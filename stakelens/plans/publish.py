@@ -37,7 +37,7 @@ def write_registry_json(spark: SparkSession, root: str, out: str | None = None)
     """
     lines = materialize(registry_json_lines(TokenJobs(spark, root)))
     out = out or fresh_dir(spark, "registries")
-    lines.select("dataset", F.col("json").alias("value")).write.mode("overwrite").partitionBy("dataset").text(out)
+    lines.select("dataset", F.col("json").alias("value")).write.mode("error").partitionBy("dataset").text(out)
     return lines
 
 

@@ -223,7 +223,7 @@ def read_legacy_tokens(spark: SparkSession, root: str, quarantine_out: str | Non
     """
     t = TokenJobs(spark, root)
     tokens, quarantine = t.legacy
-    quarantine.write.mode("overwrite").parquet(quarantine_out or fresh_dir(spark, "legacy-quarantine"))
+    quarantine.write.mode("error").parquet(quarantine_out or fresh_dir(spark, "legacy-quarantine"))
     return tokens.select("pos", "address", "chain_id", "symbol", "name", "decimals", "logo_uri", "tags", "entry")
 
 
@@ -336,9 +336,9 @@ def dst_registry(spark: SparkSession, root: str, out: str | None = None) -> Data
     t = TokenJobs(spark, root)
     out = out or fresh_dir(spark, "dst-registry")
     rows = materialize(dst_registry_rows(t))
-    dst_registry_lines(rows).select(F.col("json").alias("value")).write.mode("overwrite").text(f"{out}/registry")
+    dst_registry_lines(rows).select(F.col("json").alias("value")).write.mode("error").text(f"{out}/registry")
     malformed = keys_to_text(t.dsts.where(F.col("error").isNotNull()), "address").select("address", "error")
-    malformed.write.mode("overwrite").parquet(f"{out}/malformed")
+    malformed.write.mode("error").parquet(f"{out}/malformed")
     return rows
 
 
@@ -370,7 +370,7 @@ def stake_pool_registry(spark: SparkSession, root: str, out: str | None = None)
     out = out or fresh_dir(spark, "stake-pool-registry")
     rows = materialize(stake_pool_registry_rows(TokenJobs(spark, root)))
     lines = stake_pool_lines(rows).select("program", F.col("json").alias("value"))
-    lines.write.mode("overwrite").partitionBy("program").text(out)
+    lines.write.mode("error").partitionBy("program").text(out)
     return rows
 
 

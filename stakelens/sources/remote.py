@@ -6,7 +6,8 @@ deduplicated and spread over ``parallelism`` partitions, and each task
 sends its keys in batches.  A failed request turns into error rows for
 just the keys it covered; the job goes on.  Because Spark may run a task
 more than once, results are written to ``out_path`` and read back, so
-every later step sees one fixed answer per key.
+every later step sees one fixed answer per key.  ``out_path`` must not
+exist yet.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ def fetch_documents(
             yield pd.DataFrame(rows, columns=[f.name for f in DOCS_SCHEMA.fields])
 
     wanted = uris.select("uri").where(F.col("uri").isNotNull()).distinct().repartition(parallelism)
-    wanted.mapInPandas(run, DOCS_SCHEMA).write.mode("overwrite").parquet(out_path)
+    wanted.mapInPandas(run, DOCS_SCHEMA).write.mode("error").parquet(out_path)
     return uris.sparkSession.read.schema(DOCS_SCHEMA).parquet(out_path)
 
 
@@ -115,5 +116,5 @@ def fetch_accounts_batched(
             yield answer(pending)
 
     wanted = keys.select("address").where(F.col("address").isNotNull()).distinct().repartition(parallelism)
-    wanted.mapInPandas(run, ACCOUNTS_SCHEMA).write.mode("overwrite").parquet(out_path)
+    wanted.mapInPandas(run, ACCOUNTS_SCHEMA).write.mode("error").parquet(out_path)
     return keys.sparkSession.read.schema(ACCOUNTS_SCHEMA).parquet(out_path)

@@ -23,7 +23,7 @@ from stakelens.streaming.state import read_table
 def seed_history(spark: SparkSession, history_path: str, history_docs: DataFrame) -> None:
     """Writes the stored histories as the initial table, unless it exists."""
     if read_table(spark, history_path) is None:
-        H.read_price_history(history_docs).write.mode("overwrite").partitionBy("day").parquet(history_path)
+        H.read_price_history(history_docs).write.mode("error").partitionBy("day").parquet(history_path)
 
 
 def apply_ticks(spark: SparkSession, history_path: str, quarantine_path: str, ticks: DataFrame, batch_id: int) -> None:

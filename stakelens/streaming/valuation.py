@@ -110,8 +110,16 @@ def valuation_from_state(spark: SparkSession, root: str, programs: Programs, buc
 
 
 def store_valuation(valuation: DataFrame, root: str, slot: int) -> None:
-    """Stores a valuation with the slot it covers."""
-    valuation.withColumn("covered_slot", F.lit(slot).cast("bigint")).write.mode("overwrite").parquet(f"{root}/valuation")
+    """Stores a valuation with the slot it covers, as that slot's partition."""
+    path = f"{root}/valuation/covered_slot={slot}"
+    valuation.write.mode("error").parquet(path)
+
+
+def stored_valuation(spark: SparkSession, root: str) -> DataFrame:
+    """The stored valuation covering the largest slot, with that slot."""
+    stored = spark.read.parquet(f"{root}/valuation")
+    newest = stored.agg(F.max("covered_slot")).first()[0]
+    return stored.where(F.col("covered_slot") == newest)
 
 
 def start_valuation_stream(
@@ -132,14 +140,19 @@ def incremental_valuation(
     spark: SparkSession, log: DataFrame, programs: Programs, root: str, slot: int, buckets: int = 64
 ) -> DataFrame:
     """Valuation at ``slot`` stored with that slot, then brought current
-    by applying only the log rows above it.  Returns the current valuation."""
+    by applying only the log rows above it.  Returns the current valuation.
+
+    ``root`` must be a new, empty location: the state is built there from
+    the log rows up to ``slot``.
+    """
     work_dir(spark)
+    if read_table(spark, f"{root}/accounts") is not None:
+        raise ValueError(f"{root} already holds valuation state")
     apply_versions(spark, root, log.where(F.col("slot") <= slot), 0, programs, buckets)
     store_valuation(valuation_from_state(spark, root, programs, buckets), root, slot)
     newer = log.where(F.col("slot") > slot)
     newest = newer.agg(F.max("slot")).first()[0]
-    if newest is None:
-        return spark.read.parquet(f"{root}/valuation")
-    apply_versions(spark, root, newer, 1, programs, buckets)
-    store_valuation(valuation_from_state(spark, root, programs, buckets), root, newest)
-    return spark.read.parquet(f"{root}/valuation")
+    if newest is not None:
+        apply_versions(spark, root, newer, 1, programs, buckets)
+        store_valuation(valuation_from_state(spark, root, programs, buckets), root, newest)
+    return stored_valuation(spark, root).drop("covered_slot")
