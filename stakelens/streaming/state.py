@@ -64,15 +64,11 @@ def upsert_latest(
     versions never undo newer state and repeated deliveries change nothing.
     """
     cols = ["slot", *value_cols]
-    # Kept for this batch only: the touched buckets and the merge both read it.
-    new = latest_per_key(versions, key, value_cols).withColumn("bucket", bucket_of(F.col(key), buckets)).persist()
-    try:
-        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-        if not touched:
-            return None
-        return _merge(spark, path, new, touched, key, cols, value_cols, batch_id, buckets)
-    finally:
-        new.unpersist()
+    new = latest_per_key(versions, key, value_cols).withColumn("bucket", bucket_of(F.col(key), buckets))
+    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+    if not touched:
+        return None
+    return _merge(spark, path, new, touched, key, cols, value_cols, batch_id, buckets)
 
 
 def _merge(spark, path, new, touched, key, cols, value_cols, batch_id, buckets):
