@@ -80,3 +80,22 @@ def test_json_validity_is_exact(spark):
     df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string")
     got = {r.t: r.ok for r in df.select("t", json_is_valid(F.col("t")).alias("ok")).collect()}
     assert got == {**{t: valid(t) for t in texts}, None: True}
+
+
+def test_parameterised_scans_agree_with_decoders(spark):
+    from stakelens.functions.base58 import decode_text
+    from stakelens.plans import tokens as TK
+    from stakelens.plans import valuation as V
+    from stakelens.sources.tables import Ledger
+
+    root = data_dir("sf0.01")
+    programs = Ledger(spark, root).programs
+    sums = V.sum_delegated_stake(spark, root).orderBy(F.col("stake_accounts").desc()).first()
+    hot = sums.pool
+    selected = A.filter_by_bytes(spark, root, offset=44, pattern=decode_text(hot), owner=programs.text("stake"))
+    by_filter = {r.address for r in selected.collect()}
+    by_scan = {r.address for r in V.scan_stake_accounts(spark, root).where(F.col("pool") == hot).collect()}
+    assert by_filter == by_scan and len(by_scan) == sums.stake_accounts
+
+    dst_scan = {r.address for r in A.scan_program_accounts(spark, root, roles=["dst"]).collect()}
+    assert dst_scan == {r.address for r in TK.decode_dst_accounts(spark, root).collect()}
