@@ -39,3 +39,25 @@ def test_versions_carry_and_fail_cleanly(spark, tmp_path):
 def test_version_is_epoch_milliseconds():
     assert P.version_of(dt.datetime(1970, 1, 1, 0, 0, 1, 500000)) == 1500
     assert P.version_of(dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)) == 1772323200000
+
+
+def test_one_shot_outputs_are_not_written_over(spark, tmp_path):
+    from stakelens.operators.history import write_price_history_lines
+
+    docs = spark.createDataFrame([("p", '{"2026-03-01":1}')], "pool string, json string")
+    path = str(tmp_path / "lines")
+    write_price_history_lines(docs, path)
+    with pytest.raises(Exception):
+        write_price_history_lines(docs, path)
+    assert spark.read.text(path).count() == 1
+
+
+def test_day_end_state_is_the_state_at_its_last_slot(spark):
+    from conftest import data_dir
+
+    from stakelens.plans import accounts as A
+
+    root = data_dir("sf0.001")
+    day_end = A.account_state_at_day_end(spark, root, "2026-03-10")
+    assert day_end.agg(F.max("slot")).first()[0] <= 401_000_000 + 10 * 216_000 - 1
+    assert day_end.count() == A.account_state_as_of(spark, root, 401_000_000 + 10 * 216_000 - 1).count()
