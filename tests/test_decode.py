@@ -6,6 +6,8 @@ The payloads are made up for the test; keys are arbitrary 32-byte values.
 import struct
 from decimal import Decimal
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stakelens.operators.decode import director_fields, dst_fields, is_pool_record, metadata_columns, pool_fields
@@ -117,3 +119,24 @@ def test_metadata_layout(spark):
         assert bad["error"] == "malformed"
         assert all(v is None for k, v in bad.items() if k != "error")
     assert rows[7]["name"] == "Ünïcode " and rows[7]["error"] is None
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, U64_MAX), st.integers(-(2**63), 2**63 - 1), st.integers(0, 2**32 - 1),
+                          st.integers(0, 2**16 - 1), st.binary(min_size=0, max_size=5)), min_size=1, max_size=20))
+def test_integers_round_trip(spark, values):
+    from stakelens.functions.binary import i64, u16, u32, u64
+
+    # Each payload: a random-length prefix, then u64, i64, u32, u16 little-endian.
+    rows = [(p + struct.pack("<QqIH", a, b, c, d), len(p)) for a, b, c, d, p in values]
+    df = spark.createDataFrame(rows, "data binary, off int")
+    out = []
+    for off in sorted({len(p) for *_, p in values}):
+        h = F.hex(F.col("data"))
+        part = df.where(F.col("off") == off).select(
+            u64(h, off).alias("a"), i64(h, off + 8).alias("b"), u32(h, off + 16).alias("c"), u16(h, off + 20).alias("d"),
+            F.col("data"),
+        )
+        out += [(int(r.a), r.b, r.c, r.d, bytes(r.data)) for r in part.collect()]
+    want = sorted((a, b, c, d, p + struct.pack("<QqIH", a, b, c, d)) for a, b, c, d, p in values)
+    assert sorted(out) == want
