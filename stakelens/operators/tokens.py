@@ -125,13 +125,15 @@ def referenced_mints(dsts: DataFrame, active_pools: DataFrame) -> DataFrame:
     """Distinct mints referenced by decoded DSTs and active stake pools.
 
     Output: mint (base58 text as referenced) and mint_key (its 32 bytes, null
-    when the text is not a key).
+    when the text is not a key).  DST mints are already bytes and are only
+    encoded; pool mints are text and are only decoded.
     """
-    dst_mints = dsts.where(F.col("error").isNull()).select("token_mint").distinct()
-    dst_mints = dst_mints.select(to_base58("token_mint").alias("mint"))
-    pool_mints = active_pools.where(F.col("pool_mint").isNotNull()).select(F.col("pool_mint").alias("mint"))
-    mints = dst_mints.unionByName(pool_mints).distinct()
-    return mints.withColumn("mint_key", from_base58("mint"))
+    dst = dsts.where(F.col("error").isNull()).select("token_mint").distinct()
+    dst = dst.select(to_base58("token_mint").alias("mint"), F.col("token_mint").alias("mint_key"))
+    pools = active_pools.where(F.col("pool_mint").isNotNull()).select("pool_mint").distinct()
+    pools = pools.select(F.col("pool_mint").alias("mint"), from_base58("pool_mint").alias("mint_key"))
+    # A mint named by both sides has the same bytes either way.
+    return dst.unionByName(pools).dropDuplicates(["mint"])
 
 
 def mint_decimals(log: DataFrame, mints: DataFrame) -> DataFrame:
