@@ -141,19 +141,17 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 1024, end: int =
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     ranks = by_task.select("length", "task", F.coalesce(F.sum("number").over(earlier), F.lit(0)).alias("earlier"))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length = batch.column(3).to_numpy()
-            number = np.fromiter(map(before.__getitem__, length.tolist()), np.int64, len(length)) + batch.column(5).to_numpy()
-            first, sequence, each, offset, _ = runs[np.searchsorted(runs[:, 0], number, "right") - 1].T
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(sequence + (number - first) // each), pa.array(offset + (number - first) % each * length)],
-                names=[*batch.schema.names[:5], "sequence_id", "offset"],
-            )
-
-    kind = documents.schema[key].dataType.simpleString()
-    return (
-        pieces.join(ranks, ["length", "task"])
-        .select(key, "piece", "start", "length", "ids_crc32", (F.col("nth") + F.col("earlier")).alias("rank"))
-        .mapInArrow(place, f"`{key}` {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint")
+    # At most one row per length and a few runs each, whatever the number of
+    # pieces, so both tables can be sent to every task.
+    starts = np.append(runs[:, 0], sum(totals.values()))
+    rows = [(int(n), int(a), int(b), int(q), int(e), int(o)) for (a, q, e, o, n), b in zip(runs, starts[1:], strict=True)]
+    table = documents.sparkSession.createDataFrame(rows, "length bigint, first bigint, next bigint, sequence bigint, each bigint, room_before bigint")
+    numbers = documents.sparkSession.createDataFrame([*before.items()], "length bigint, before bigint")
+    number = F.col("nth") + F.col("earlier") + F.col("before")
+    numbered = pieces.join(ranks.join(F.broadcast(numbers), "length"), ["length", "task"]).withColumn("number", number)
+    place = F.col("number") - F.col("first")
+    return numbered.join(F.broadcast(table), (numbered["length"] == table["length"]) & (F.col("number") >= F.col("first")) & (F.col("number") < F.col("next"))).select(
+        key, "piece", "start", numbered["length"], "ids_crc32",
+        (F.col("sequence") + (place - place % F.col("each")) / F.col("each")).cast("bigint").alias("sequence_id"),
+        (F.col("room_before") + place % F.col("each") * numbered["length"]).alias("offset"),
     )

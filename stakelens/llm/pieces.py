@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stakelens.llm.textarrays import mix, powers, slices, text_buffer
 
 #: Text per dictionary of distinct words.
-DICTIONARY_BYTES = 1 << 24
+DICTIONARY_BYTES = 1 << 22
 #: Words up to this many characters are merged side by side, longer ones apart.
 LONGEST = 48
 _NONE = np.int32(2**31 - 1)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stakelens.llm.textarrays import slices, text_buffer
 
 #: Text per dictionary of distinct pieces.
-DICTIONARY_BYTES = 1 << 24
+DICTIONARY_BYTES = 1 << 23
 
 #: How byte-level BPE splits a text into pre-tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
