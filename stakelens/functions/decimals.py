@@ -57,4 +57,4 @@ def share_price(assets: Column, supply: Column) -> Column:
 
 
 # A plain decimal number: optional sign, digits, optional point and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"

@@ -14,6 +14,7 @@ which is exactly the validity rule the jobs need.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -29,11 +30,16 @@ def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
+class _Number(str):
+    """JSON number kept as its exact source text."""
+
+
 def parse_document(text: str | None):
     """('invalid' | 'object' | 'other', value) for one document text.
 
     A leading byte-order mark and surrounding JSON white space are dropped
-    first.  NaN and Infinity are not JSON.
+    first.  NaN and Infinity are not JSON.  Numbers keep their text, so any
+    size and any number of digits survive.
     """
     if text is None:
         return "invalid", None
@@ -41,18 +47,34 @@ def parse_document(text: str | None):
     if body.startswith("﻿"):
         body = body[1:].strip(_JSON_SPACE)
     try:
-        value = json.loads(body, parse_constant=_reject_constant)
+        value = json.loads(body, parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return "invalid", None
     return ("object" if isinstance(value, dict) else "other"), value
 
 
+_UNPAIRED = re.compile("[\ud800-\udfff]")
+
+
 def dumps(value) -> str:
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    """Compact JSON text of a parsed value.  Half of a surrogate pair, which no
+    UTF-8 text can hold, stays an escape."""
+    if isinstance(value, _Number):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{dumps(k)}:{dumps(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(dumps, value)) + "]"
+    return _UNPAIRED.sub(lambda m: f"\\u{ord(m[0]):04x}", json.dumps(value, ensure_ascii=False))
+
+
+def _plain(text: str) -> str:
+    """A string as UTF-8 can hold it: half of a surrogate pair is replaced."""
+    return _UNPAIRED.sub("\ufffd", text)
 
 
 def fragments_of(obj: dict) -> dict[str, str]:
-    return {k: dumps(v) for k, v in obj.items()}
+    return {_plain(k): dumps(v) for k, v in obj.items()}
 
 
 _DOC_TYPE = T.StructType(
@@ -88,11 +110,13 @@ def parse_json_document(text: Column) -> Column:
 
 
 def _int_or_none(v):
-    return v if isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31 else None
+    if not isinstance(v, _Number) or not re.fullmatch(r"-?[0-9]{1,10}", v):
+        return None
+    return int(v) if -(2**31) <= int(v) < 2**31 else None
 
 
 def _str_or_none(v):
-    return v if isinstance(v, str) else None
+    return _plain(v) if isinstance(v, str) and not isinstance(v, _Number) else None
 
 
 _ENTRY_TYPE = T.StructType(
@@ -119,8 +143,8 @@ def _entries_batch(texts: pd.Series) -> pd.DataFrame:
             rows.append((False, None, None, None, None, None, None, None, None, None))
             continue
         tags = v.get("tags")
-        if not (isinstance(tags, list) and all(isinstance(x, str) for x in tags)):
-            tags = None
+        plain = isinstance(tags, list) and all(isinstance(x, str) and not isinstance(x, _Number) for x in tags)
+        tags = [_plain(x) for x in tags] if plain else None
         rows.append(
             (
                 True,
@@ -149,10 +173,6 @@ def parse_token_entry(text: Column) -> Column:
     return _entries_udf(text)
 
 
-class _Number(str):
-    """JSON number kept as its exact source text."""
-
-
 def _history_items(text: str | None):
     """[(day, number text or None)] of a date-keyed object, else None."""
     import datetime as dt
@@ -232,3 +252,17 @@ def quoted(text: Column) -> Column:
     """JSON string literal of a text column."""
     j = F.to_json(F.array(text))
     return F.substring(j, 2, F.length(j) - 2)
+
+
+def whole_json(text: Column) -> Column:
+    """The text if it is exactly one JSON value, else null.
+
+    Path functions stop reading once they have their value, so they would also
+    read from texts with junk at the end.  Only a complete value leaves both
+    numbers in second place.
+    """
+
+    def followed_by(number: str) -> Column:
+        return F.get_json_object(F.concat(F.lit("["), text, F.lit(f",{number}]")), "$[1]") == number
+
+    return F.when(followed_by("1") & followed_by("2"), text)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stakelens.functions.binary import hex_at, i64, key_at, u8, u16, u32, u64, unsigned
+from stakelens.functions.jsontext import whole_json
 from stakelens.sources.programs import POOL_TAG
 
 SHORT = "short payload"
@@ -98,8 +99,8 @@ def stake_fields(data: Column, parsed: Column) -> dict[str, Column]:
     unsigned integer; anything else (missing level, JSON null, bad JSON,
     non-integer text) is null.
     """
-    raw = F.get_json_object(parsed, "$.info.stake.delegation.stake")
-    stake = F.when(raw.rlike("^[0-9]{1,20}$"), raw).try_cast(T.DecimalType(20, 0))
+    raw = F.get_json_object(whole_json(parsed), "$.info.stake.delegation.stake")
+    stake = F.when(raw.rlike(r"^0*[0-9]{1,20}\z"), F.regexp_replace(raw, "^0+(?=[0-9])", "")).try_cast(T.DecimalType(20, 0))
     ok = F.length(data) >= STAKE_MIN_SIZE
     return {
         "pool": F.when(ok, key_at(data, STAKE_POOL_KEY_OFFSET)),

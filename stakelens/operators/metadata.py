@@ -144,6 +144,16 @@ def merge_fields(chain_fields, doc_fields, decimals):
     return F.when(decimals.isNotNull(), with_decimals).otherwise(merged)
 
 
+def merge_metadata(records: DataFrame, docs: DataFrame, decimals: DataFrame) -> DataFrame:
+    """mint and metadata_fields of every decoded record whose document is
+    valid JSON: the record, overlaid by the document and the mint's decimals."""
+    records = onchain_fields(records.withColumn("clean_uri", strip_nul("uri")))
+    docs = docs.select(F.col("uri").alias("clean_uri"), "status", "doc_fields")
+    records = records.join(docs, "clean_uri").where(F.col("status").isin("object", "other"))
+    merged = merge_fields(F.col("chain_fields"), F.col("doc_fields"), F.col("decimals"))
+    return records.join(decimals.select("mint", "decimals"), "mint", "left").select("mint", merged.alias("metadata_fields"))
+
+
 def resolve_token_metadata(
     state: DataFrame, mints: DataFrame, docs: DataFrame, first_legacy: DataFrame, decimals: DataFrame, programs
 ) -> DataFrame:
@@ -156,13 +166,7 @@ def resolve_token_metadata(
     """
     records = metadata_records(state, mints, programs)
     records = records.where(F.col("error").isNull() & F.col("key").isNotNull())
-    records = onchain_fields(records.withColumn("clean_uri", strip_nul("uri")))
-    docs = docs.select(F.col("uri").alias("clean_uri"), "status", "doc_fields")
-    records = records.join(docs, "clean_uri", "left").where(F.col("status").isin("object", "other"))
-    d = decimals.select("mint", "decimals")
-    chain = records.join(d, "mint", "left").select(
-        "mint", merge_fields(F.col("chain_fields"), F.col("doc_fields"), F.col("decimals")).alias("_chain")
-    )
+    chain = merge_metadata(records, docs, decimals).withColumnRenamed("metadata_fields", "_chain")
     out = mints.select("mint").join(chain, "mint", "left").join(
         first_legacy.select(F.col("address").alias("mint"), "legacy_fields"), "mint", "left"
     )

@@ -51,11 +51,14 @@ def version_of(as_of: dt.datetime) -> int:
     return (as_of - epoch) // dt.timedelta(milliseconds=1)
 
 
-def current_manifest(spark: SparkSession, root: str) -> DataFrame | None:
-    """Rows of the newest complete manifest, or None when nothing is published."""
+def current_manifest(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
+    """Rows of the newest complete manifest (of a version less than ``below``,
+    if given), or None when there is none."""
     path = f"{root}/manifest"
     try:
         manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(path)
+        if below is not None:
+            manifest = manifest.where(F.col("version") < below)
         newest = manifest.agg(F.max("version")).first()[0]
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
@@ -99,13 +102,14 @@ def publish_snapshot(
     """Publishes ``datasets`` as one version; returns its manifest rows.
 
     ``formats`` maps a dataset to 'text' (one JSON line per row, from a
-    single string column) or 'parquet' (default).  Datasets of the previous
-    version that are not given here are carried over unchanged.
+    single string column) or 'parquet' (default).  Datasets of the newest
+    older version that are not given here are carried over unchanged.  Readers
+    go on seeing a newer version, if there is one.
     """
     formats = formats or {}
     version = version_of(as_of)
     attempt = uuid.uuid4().hex
-    previous = current_manifest(spark, root)
+    previous = current_manifest(spark, root, below=version)
     rows = []
     for name, df in datasets.items():
         fmt = formats.get(name, "parquet")
@@ -120,7 +124,7 @@ def publish_snapshot(
         [(*r, published_at, version, attempt) for r in rows], MANIFEST_SCHEMA
     )
     manifest.coalesce(1).write.mode("append").partitionBy("version", "attempt").parquet(f"{root}/manifest")
-    return current_manifest(spark, root).select("dataset", "version", "row_count", "carried")
+    return manifest.select("dataset", "version", "row_count", "carried")
 
 
 def dst_registry_lines(registry: DataFrame) -> DataFrame:

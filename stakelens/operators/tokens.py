@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.addresses import derive_address
 from stakelens.functions.base58 import from_base58, to_base58
+from stakelens.functions.jsontext import whole_json
 from stakelens.operators.decode import director_fields, dst_fields, metadata_columns
 from stakelens.operators.valuation import account_lookup
-from stakelens.sources.accounts import latest_state, versions_of_owners
+from stakelens.sources.accounts import latest_state
 from stakelens.sources.programs import STAKE_POOL_ROLES, Programs
 
 
@@ -24,8 +25,8 @@ def token_state(log: DataFrame, programs: Programs, roles: list[str] | None = No
     """The live state every token-side job starts from, in one aggregation.
 
     Per live account of the DST, director, metadata and stake-pool
-    programs: slot, owner, lamports, payload and parsed JSON.  Only the
-    versions of addresses those programs ever owned are shuffled.  Jobs
+    programs: slot, owner, lamports, payload and parsed JSON.  Versions of
+    other owners are shuffled without payload and JSON.  Jobs
     share this one DataFrame (stored once per plan by the caller).  A job
     about fewer kinds of account passes just their ``roles``.
     """
@@ -33,7 +34,7 @@ def token_state(log: DataFrame, programs: Programs, roles: list[str] | None = No
         roles = ["dst", "director", "metadata", *[r for r in STAKE_POOL_ROLES if r in programs.ids]]
     owners = list(dict.fromkeys(programs.id(r) for r in roles))
     values = {"data": F.col("data"), "parsed": F.col("parsed")}
-    return latest_state(versions_of_owners(log, owners), values, owners=owners)
+    return latest_state(log, values, owners=owners)
 
 
 def _owned(state: DataFrame, programs: Programs, role: str) -> DataFrame:
@@ -98,13 +99,14 @@ def stake_pool_accounts(state: DataFrame, programs: Programs) -> DataFrame:
     parsed JSON as given when it is an object.
     """
     roles = [r for r in STAKE_POOL_ROLES if r in programs.ids]
-    parsed = F.col("parsed")
+    parsed = whole_json(F.col("parsed"))
     is_object = F.json_object_keys(parsed).isNotNull()
+    mint_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(parsed), "$.poolMint", "variant"))
     values = {
         "account_type": F.coalesce(
             F.when(is_object, F.get_json_object(parsed, "$.accountType").try_cast("int")), F.lit(0)
         ),
-        "pool_mint": F.when(is_object, F.get_json_object(parsed, "$.poolMint")),
+        "pool_mint": F.when(is_object & (mint_type == "STRING"), F.get_json_object(parsed, "$.poolMint")),
         "fields": F.when(is_object, parsed),
     }
     # Two roles may share one program id; each role gets its row.
@@ -139,10 +141,10 @@ def referenced_mints(dsts: DataFrame, active_pools: DataFrame) -> DataFrame:
 def mint_decimals(log: DataFrame, mints: DataFrame) -> DataFrame:
     """found and decimals (parsed info.decimals) of each mint's live account.
 
-    Only the versions of the referenced mint addresses are read (a keyed
-    semi-join), whatever program owns them.
+    The decimals are read before the keyed semi-join, so no payload or JSON is
+    shuffled, whatever program owns the mints.
     """
-    decimals = F.get_json_object(F.col("parsed"), "$.info.decimals").try_cast("int")
+    decimals = F.get_json_object(whole_json(F.col("parsed")), "$.info.decimals").try_cast("int")
     state = account_lookup(log, mints, "mint_key", values={"decimals": decimals})
     found = state.select(F.col("address").alias("mint_key"), F.lit(True).alias("found"), "decimals")
     out = mints.join(found, "mint_key", "left")

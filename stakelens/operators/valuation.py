@@ -8,9 +8,8 @@ Plan shape: three narrow latest-state aggregations (pool records, stake
 accounts, vault accounts) and two joins against per-pool tables.  Stake is
 summed per pool with a partial aggregate before its shuffle, so a pool that
 holds a large share of all stake accounts costs one row per map task.  The
-vault lookup is a semi-join of the log against the derived vault keys, so
-only vault versions reach the vault shuffle; AQE broadcasts the key set
-when its measured size allows.
+vault lookup is a semi-join of the log's narrow columns against the derived
+vault keys; AQE broadcasts the keys when their measured size allows.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from stakelens.functions.addresses import derive_address
 from stakelens.functions.decimals import ASSETS, U64, share_price
 from stakelens.operators.decode import is_pool_record, pool_fields, stake_fields
 from stakelens.session import materialize
-from stakelens.sources.accounts import latest_state, versions_of_owners
+from stakelens.sources.accounts import latest_state
 from stakelens.sources.programs import Programs
 
 
@@ -37,7 +36,7 @@ def pool_records(log: DataFrame, programs: Programs, upto_slot=None) -> DataFram
     data = F.col("data")
     owners = [programs.id("pool")]
     state = latest_state(
-        versions_of_owners(log, owners),
+        log,
         {"data": F.when(is_pool_record(data), data)},
         owners=owners,
         upto_slot=upto_slot,
@@ -53,7 +52,7 @@ def stake_accounts(log: DataFrame, programs: Programs, upto_slot=None) -> DataFr
     """
     fields = stake_fields(F.col("data"), F.col("parsed"))
     owners = [programs.id("stake")]
-    state = latest_state(versions_of_owners(log, owners), fields, owners=owners, upto_slot=upto_slot)
+    state = latest_state(log, fields, owners=owners, upto_slot=upto_slot)
     return state.where(F.col("has_pool_key")).select(
         "address", "pool", "stake", F.col("stake").isNotNull().alias("delegated")
     )
@@ -87,15 +86,17 @@ def with_vault_keys(pools: DataFrame, programs: Programs, lp_mint: bool = False)
 def account_lookup(log: DataFrame, keys: DataFrame, key_col: str, upto_slot=None, values=None) -> DataFrame:
     """Live state of just the addresses in ``keys[key_col]``.
 
-    The log is semi-joined to the (deduplicated) keys first, so the state
-    shuffle only sees versions of those addresses.  ``values`` are computed
-    per version as in :func:`latest_state` (default: the payload length).
+    ``values`` are computed per version (default: the payload length), and
+    only they and the narrow columns meet the deduplicated keys: a semi-join
+    that has to shuffle the log moves no payload and no JSON.
     """
     wanted = keys.select(F.col(key_col).alias("address")).where(F.col("address").isNotNull()).distinct()
-    subset = log.join(wanted, "address", "left_semi")
     if values is None:
         values = {"data_len": F.length("data").cast("int")}
-    return latest_state(subset, values, upto_slot=upto_slot)
+    if upto_slot is not None:
+        log = log.where(F.col("slot") <= upto_slot)
+    narrow = log.select("address", "slot", "written_at", "owner", "lamports", *[e.alias(k) for k, e in values.items()])
+    return latest_state(narrow.join(wanted, "address", "left_semi"), {k: F.col(k) for k in values})
 
 
 def pool_assets(pools: DataFrame, vault_state: DataFrame, delegated: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def with_share_price(assets: DataFrame) -> DataFrame:
 
 def valuation_state(log: DataFrame, programs: Programs, upto_slot=None) -> DataFrame:
     """Live pool-program and stake-program accounts with what valuation
-    needs of them, in one aggregation over just those addresses' versions.
+    needs of them, decoded before one aggregation over the log.
 
     lp: LP supply of a pool record (pool program, tag, size); stake_pool
     and stake: controlling key and exact stake of a stake account (stake
@@ -140,7 +141,7 @@ def valuation_state(log: DataFrame, programs: Programs, upto_slot=None) -> DataF
         "stake": F.when(is_stake, stake["stake"]),
     }
     owners = [pool_prog, stake_prog]
-    return latest_state(versions_of_owners(log, owners), values, owners=owners, upto_slot=upto_slot)
+    return latest_state(log, values, owners=owners, upto_slot=upto_slot)
 
 
 def pool_valuation(log: DataFrame, programs: Programs, upto_slot=None) -> DataFrame:
@@ -214,7 +215,7 @@ def daily_valuation(log: DataFrame, programs: Programs, first_slot: int, slots_p
     is_pool = (F.col("owner") == pool_prog) & is_pool_record(data)
     stake = stake_fields(data, F.col("parsed"))
     states = daily_states(
-        versions_of_owners(log, [programs.id("pool"), programs.id("stake")]),
+        log,
         {
             "lp": F.when(is_pool, pool_fields(data)["total_lp_tokens"]),
             "is_pool": is_pool,
@@ -240,7 +241,7 @@ def daily_valuation(log: DataFrame, programs: Programs, first_slot: int, slots_p
     )
     # Vault balances by day, from the versions of the derived vault addresses only.
     vault_keys = pools.select(F.col("vault").alias("address")).distinct()
-    vault_states = daily_states(log.join(vault_keys, "address", "left_semi"), {}, first_slot, slots_per_day, days)
+    vault_states = daily_states(log.select("address", "slot", "written_at", "owner", "lamports").join(vault_keys, "address", "left_semi"), {}, first_slot, slots_per_day, days)
     vault_days = (
         vault_states.where(live)
         .select(
@@ -257,9 +258,11 @@ def daily_valuation(log: DataFrame, programs: Programs, first_slot: int, slots_p
         F.col("stake_pool").alias("pool"), F.col("next_day").alias("day"), (-F.col("stake")).alias("delta")
     )
     grid = pool_days.select("pool", "day", _zero().alias("delta"))
+    # Summed per pool and day before anything is matched by pool, so a pool
+    # with very many stake accounts sends a few rows per task.
+    changes = starts.unionByName(ends).groupBy("pool", "day").agg(F.sum("delta").cast(ASSETS).alias("delta"))
     deltas = (
-        starts.unionByName(ends)
-        .join(pools.select("pool"), "pool", "left_semi")
+        changes.join(pools.select("pool"), "pool", "left_semi")
         .unionByName(grid)
         .groupBy("pool", "day")
         .agg(F.sum("delta").alias("delta"))

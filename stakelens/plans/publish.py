@@ -49,6 +49,18 @@ def default_as_of(led: Ledger) -> dt.datetime:
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=newest)
 
 
+def history_at(led: Ledger, stored: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The stored history, merged with all price observations and with the
+    current valuation's prices as observations at ``as_of`` (naive: UTC)."""
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=dt.timezone.utc)
+    ticks = H.observations_by_day(H.read_price_ticks(led.price_ticks)[0])
+    valuation = keys_to_text(V.pool_valuation(led.account_log, led.programs), "pool")
+    at = F.lit(as_of).cast("timestamp")
+    run = valuation.select("pool", H.utc_day(at).alias("day"), "price", at.alias("observed_at"))
+    return H.upsert_daily_price(stored, ticks.unionByName(run))
+
+
 def refresh(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime) -> DataFrame:
     """Computes the four datasets and publishes them as one version.
 
@@ -61,13 +73,7 @@ def refresh(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime) -
     led = Ledger(spark, root)
     stored = H.read_price_history(led.history_docs).persist()
     stored.count()
-    ticks = H.observations_by_day(H.read_price_ticks(led.price_ticks)[0])
-    valuation = keys_to_text(V.pool_valuation(led.account_log, led.programs), "pool")
-    if as_of.tzinfo is None:
-        as_of = as_of.replace(tzinfo=dt.timezone.utc)
-    as_of_col = F.lit(as_of).cast("timestamp")
-    run = valuation.select("pool", H.utc_day(as_of_col).alias("day"), "price", as_of_col.alias("observed_at"))
-    history = H.upsert_daily_price(stored, ticks.unionByName(run))
+    history = history_at(led, stored, as_of)
     t = TokenJobs(spark, root)
     lines = registry_json_lines(t).persist()
     datasets = {"price_history": history}
@@ -95,18 +101,19 @@ def refresh_all(spark: SparkSession, root: str, out_root: str | None = None, as_
 
 
 def publish_snapshot(spark: SparkSession, root: str, out_root: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
-    """Publishes all four datasets, then a day later only a new price history.
+    """Publishes a new price history at ``as_of``, over the registries of the
+    day before.
 
-    The second version's manifest lists the three registries as carried
-    over.  Output: that manifest (dataset, version, row_count, carried).
+    All four datasets are first published as of the day before; the new
+    version's manifest then lists the three registries as carried over.
+    Output: that manifest (dataset, version, row_count, carried).
     """
     led = Ledger(spark, root)
     as_of = as_of or default_as_of(led)
     out_root = out_root or fresh_dir(spark, "publication")
-    refresh(spark, root, out_root, as_of)
-    later = as_of + dt.timedelta(days=1)
-    history = P.read_dataset(spark, out_root, "price_history")
-    return P.publish_snapshot(spark, {"price_history": history}, out_root, later)
+    refresh(spark, root, out_root, as_of - dt.timedelta(days=1))
+    history = history_at(led, H.read_price_history(led.history_docs), as_of)
+    return P.publish_snapshot(spark, {"price_history": history}, out_root, as_of)
 
 
 __all__ = ["refresh_all", "publish_snapshot", "write_registry_json", "refresh"]

@@ -239,9 +239,17 @@ def join_legacy_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """On-chain record overlaid by its document and the mint's decimals."""
-    t = TokenJobs(spark, root)
-    return t.resolved.where(F.col("source") == "chain").select("mint", "metadata")
+    """On-chain record overlaid by its document and the mint's decimals, for
+    every mint with a decodable metadata account.  Should two accounts name one
+    mint, the one with the smaller address counts."""
+    t = TokenJobs(spark, root, ["metadata"])
+    accounts = TK.metadata_accounts(t.state, t.programs).where(F.col("error").isNull())
+    first = accounts.groupBy("mint").agg(F.min("address").alias("address"))
+    records = accounts.join(first, ["mint", "address"]).withColumnRenamed("mint", "mint_field")
+    records = materialize(records.withColumn("mint", to_base58("mint_field")))
+    decimals = TK.mint_decimals(t.log, records.select("mint", F.col("mint_field").alias("mint_key")))
+    merged = M.merge_metadata(records, t.documents, decimals)
+    return merged.select("mint", object_text(F.col("metadata_fields")).alias("metadata"))
 
 
 def resolve_token_metadata(spark: SparkSession, root: str) -> DataFrame:

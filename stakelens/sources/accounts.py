@@ -48,26 +48,6 @@ def read_account_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ACCOUNT_SCHEMA).parquet(path)
 
 
-def versions_of(log: DataFrame, condition: Column) -> DataFrame:
-    """Every version of each address that has at least one version meeting
-    ``condition`` (a narrowing step before a latest-state aggregation)."""
-    keys = log.where(condition).select("address").distinct()
-    return log.join(keys, "address", "left_semi")
-
-
-def versions_of_owners(log: DataFrame, owners: list[bytes]) -> DataFrame:
-    """Every version of each address that has at least one version owned by
-    one of ``owners``.
-
-    Jobs about a few programs' accounts then shuffle only those addresses'
-    versions (later versions under other owners included, so a closed or
-    reassigned account still ends its state).  The owner test reaches the
-    Parquet scan, and AQE broadcasts the key set when its measured size
-    allows, so the rest of the log is filtered without a shuffle.
-    """
-    return versions_of(log, F.col("owner").isin([F.lit(bytearray(o)) for o in owners]))
-
-
 def latest_state(
     log: DataFrame,
     values: Mapping[str, Column] | None = None,

@@ -17,8 +17,6 @@ from pyspark.sql import types as T
 
 from stakelens.functions.base58 import decode_text, encode_bytes
 
-MAX_ROLES = 1000
-
 PROGRAMS_SCHEMA = T.StructType(
     [
         T.StructField("role", T.StringType()),
@@ -80,7 +78,4 @@ def programs_from_rows(rows) -> Programs:
 
 def load_programs(spark: SparkSession, path: str) -> Programs:
     df: DataFrame = spark.read.schema(PROGRAMS_SCHEMA).parquet(path).where(F.col("role").isNotNull())
-    rows = df.limit(MAX_ROLES + 1).collect()
-    if len(rows) > MAX_ROLES:
-        raise ValueError("the programs table is configuration and holds at most %d roles" % MAX_ROLES)
-    return programs_from_rows(rows)
+    return programs_from_rows(df.collect())

@@ -43,7 +43,7 @@ ACCOUNTS_SCHEMA = T.StructType(
 
 
 def _error_text(exc: BaseException) -> str:
-    return f"{type(exc).__name__}: {exc}"[:1000]
+    return f"{type(exc).__name__}: {exc}"
 
 
 def fetch_documents(
