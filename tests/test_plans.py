@@ -1,6 +1,8 @@
 """Plan shape: decoders stay on the JVM, nothing pairs rows without a key,
 and the log is aggregated once per job family."""
 
+import re
+
 import pytest
 from conftest import data_dir
 
@@ -35,17 +37,17 @@ def test_no_pairing_without_keys(spark, job):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_valuation_state_reads_only_its_programs_accounts(spark):
+def test_valuation_state_shuffles_decoded_fields_once(spark):
     led = Ledger(spark, data_dir("sf0.001"))
     state = VO.valuation_state(led.account_log, led.programs)
-    text = state._jdf.queryExecution().optimizedPlan().toString()
-    # The log is cut to the versions of pool and stake addresses by a keyed
-    # semi-join before the state aggregation, whose partial step runs map-side.
-    assert "LeftSemi" in text
-    physical = plan_text(state)
-    assert "partial_max" in physical
-    scans = [line for line in physical.splitlines() if "FileScan parquet" in line]
-    assert any("PushedFilters: [In(owner" in line or "PushedFilters: [Or(EqualTo(owner" in line for line in scans), scans
+    plan = state._jdf.queryExecution().optimizedPlan()
+    text = plan.toString()
+    assert text.count("Relation [") == 1 and "Join" not in text
+    # The aggregation groups addresses with one struct of decoded fields.
+    below = re.search(r"Aggregate \[[^\n]*\n[^\n]*Project \[([^\n]*)\]", text)
+    assert below and "partial_max" in plan_text(state)
+    columns = re.sub(r"\([^()]*\)", "", below[1])
+    assert not re.search(r"(^|, )(data|parsed)#\d+(,|$)", columns)
 
 
 def test_stake_sum_is_partially_aggregated(spark):
