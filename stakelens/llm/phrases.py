@@ -23,26 +23,51 @@ BINS = 128
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def phrase_ends(data: bytes) -> list[int]:
-    """Where the phrases of ``data`` end. A last phrase that repeats an
-    earlier one adds nothing to the set and is left out."""
-    known: dict[int, int] = {}
-    find, node, ends = known.get, 0, []
-    for at, byte in enumerate(data, 1):
+def parse(data: bytes, known: dict[int, int], ends: list[int], node: int = 0, at: int = 0) -> int:
+    """Goes on parsing with ``data``, which begins at ``at``: adds the new
+    phrases to ``known`` (a tree of steps) and their ends to ``ends``. Returns
+    the place in the tree. A last phrase that repeats an earlier one adds
+    nothing to the set and is left out."""
+    find = known.get
+    for at, byte in enumerate(data, at + 1):
         step = node << 8 | byte
         node = find(step)
         if node is None:
             ends.append(at)
             known[step] = len(ends)
             node = 0
-    return ends
+    return node
+
+
+class Parsed:
+    """A text's signature, and its parse up to the last third, from where any
+    other ending can be parsed without beginning anew."""
+
+    def __init__(self, text: str):
+        kept = len(text) - len(text) // 3
+        self.text, self.head, self.known, self.ends = text, text[:kept], {}, []
+        self.data = self.head.encode()
+        self.node = parse(self.data, self.known, self.ends)
+        self.marks = self.with_ending(text[kept:])
+
+    def with_ending(self, ending: str) -> np.ndarray:
+        """The signature of the text with another last third."""
+        ends, rest, size = self.ends.copy(), ending.encode(), len(self.known)
+        parse(rest, self.known, ends, self.node, len(self.data))
+        while len(self.known) > size:
+            self.known.popitem()
+        return _marks(self.data + rest, ends)
 
 
 def signature(text: str) -> np.ndarray:
+    """The signature of one text (see :func:`_marks`)."""
+    return Parsed(text).marks
+
+
+def _marks(data: bytes, phrase_ends: list[int]) -> np.ndarray:
     """One byte of the least phrase hash in each bin, plus one; 0 where a bin
     has no phrase. An empty text has no phrases."""
-    data = text.encode()
-    ends = np.array(phrase_ends(data), np.int64)
+    ends = np.array(phrase_ends, np.int64)
     out = np.zeros(BINS, np.int16)
     if not len(ends):
         return out
@@ -73,11 +98,11 @@ def _text_of(signature_: np.ndarray) -> str:
     return "".join("--" if x == 0 else f"{x - 1:02x}" for x in signature_.tolist())
 
 
-def _row(text: str, following: str, own: np.ndarray, next_: np.ndarray) -> tuple:
-    third = len(text) // 3
-    edited = text[: len(text) - third] + following[:third]
-    changed = own if edited == text else signature(edited)
-    return len(text), hashlib.sha256(edited.encode()).hexdigest(), _text_of(own), _text_of(changed), likeness(own, changed), likeness(own, next_)
+def _row(own: Parsed, following: Parsed) -> tuple:
+    ending = following.text[: len(own.text) // 3]
+    changed = own.with_ending(ending)
+    digest = hashlib.sha256((own.head + ending).encode()).hexdigest()
+    return len(own.text), digest, _text_of(own.marks), _text_of(changed), likeness(own.marks, changed), likeness(own.marks, following.marks)
 
 
 _COLUMNS = "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
@@ -100,26 +125,25 @@ def compare_neighbours(documents: DataFrame, key: str = "doc_id", text: str = "t
     """
     kind = documents.schema[key].dataType.simpleString()
     rows = documents.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    ranges = rows.repartitionByRange(F.desc(key), F.desc("text")).sortWithinPartitions(F.desc(key), F.desc("text"))
+    ranges = rows.repartitionByRange(F.desc(key)).sortWithinPartitions(F.desc(key), F.desc("text"))
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
             keys, out, at = batch.column(0), [], []
             for i, following in enumerate(batch.column(1)):
-                following = following.as_py()
-                marks = signature(following)
+                following = Parsed(following.as_py())
                 if last is None:
-                    yield _edge(keys.slice(i, 1), following, "first")
+                    yield _edge(keys.slice(i, 1), following.text, "first")
                 else:
-                    out.append(_row(last[1], following, last[2], marks))
+                    out.append(_row(last[1], following))
                     at.append(last[0])
-                last = (keys.slice(i, 1), following, marks)
+                last = (keys.slice(i, 1), following)
             if out:
                 columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), _TYPES, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.concat_arrays(at), *columns, pa.nulls(len(out), pa.string()), pa.nulls(len(out), pa.string())], names=names)
         if last is not None:
-            yield _edge(last[0], last[1], "last")
+            yield _edge(last[0], last[1].text, "last")
 
     names = [key, *(c.split(" ")[0] for c in _COLUMNS.split(", ")), "edge", "edge_text"]
 
@@ -137,7 +161,7 @@ def compare_neighbours(documents: DataFrame, key: str = "doc_id", text: str = "t
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [_row(a, b, signature(a), signature(b)) for a, b in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+            out = [_row(Parsed(a), Parsed(b)) for a, b in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
             columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [[]] * len(_TYPES), _TYPES, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names[:-2])
 
