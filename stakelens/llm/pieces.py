@@ -22,6 +22,10 @@ from stakelens.llm.textarrays import mix, powers, slices, text_buffer
 
 #: Text per dictionary of distinct words.
 DICTIONARY_BYTES = 1 << 22
+#: Pieces that are turned into text at a time.
+DECODED_IDS = 1 << 17
+#: Bytes of text, or pieces, of the rows that a task hands back together.
+RUN_BYTES, RUN_IDS = 1 << 23, 1 << 20
 #: Words up to this many characters are merged side by side, longer ones apart.
 LONGEST = 48
 _NONE = np.int32(2**31 - 1)
@@ -187,11 +191,16 @@ class MergePieces:
         """The texts that were encoded. Ids that spell no valid UTF-8, such as
         a cut sequence's, give replacement characters there."""
         flat, sizes = ids.flatten().to_numpy(), pc.fill_null(ids.value_lengths(), 0).to_numpy()
-        length = np.diff(self.text_at)[flat]
-        ends = np.concatenate(([0], np.cumsum(length)))
-        data = self.text[np.repeat(self.text_at[flat] - ends[:-1], length) + np.arange(ends[-1])]
+        length = np.diff(self.text_at).astype(np.int32)
+        ends = np.zeros(len(flat) + 1, np.int64)
+        np.cumsum(length[flat], out=ends[1:])
+        data = np.empty(ends[-1], np.uint8)
+        for first in range(0, len(flat), DECODED_IDS):
+            own = flat[first : first + DECODED_IDS]
+            at = ends[first : first + len(own) + 1]
+            data[at[0] : at[-1]] = self.text[np.repeat(self.text_at[own] - at[:-1], length[own]) + np.arange(at[0], at[-1])]
         offsets = ends[np.concatenate(([0], np.cumsum(sizes)))]
-        whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
+        whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         try:
             texts = whole.cast(pa.large_string())
         except pa.ArrowInvalid:
@@ -199,6 +208,18 @@ class MergePieces:
         return pc.replace_substring_regex(texts, "^ ", "").cast(pa.string())
 
 
+def _runs(sizes: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+    """(first row, number of rows) of consecutive runs of rows with at most
+    ``most`` units together, or of one larger row. A null counts as empty."""
+    ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(), dtype=np.int64)
+    first = 0
+    while first < len(ends):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield first, last - first
+        first = last
+
+
 def _draw(names: np.ndarray, places: np.ndarray, pieces: np.ndarray, seed: int) -> np.ndarray:
     """A number per candidate merge, keyed by seed, word, place and piece."""
     return mix(names ^ mix(places.astype(np.uint64) << np.uint64(32) | pieces.astype(np.uint64)) ^ mix(np.array([seed], np.uint64)))
@@ -217,11 +238,12 @@ def encode(documents: DataFrame, model: str, seed: int = 0, dropout: float = 0.1
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = MergePieces(model)
-        for texts, variant in batches:
-            dealt = variant.to_numpy()
-            order = np.argsort(dealt, kind="stable")
-            parts = [encoder.encode(texts.take(pa.array(np.flatnonzero(dealt == v))), seed * variants + v, dropout) for v in np.unique(dealt).tolist()]
-            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parts]).take(pa.array(np.argsort(order)))
+        for batch, variants_ in batches:
+            for run in _runs(pc.binary_length(batch), RUN_BYTES):
+                texts, dealt = batch.slice(*run), variants_.slice(*run).to_numpy()
+                order = np.argsort(dealt, kind="stable")
+                parts = [encoder.encode(texts.take(pa.array(np.flatnonzero(dealt == v))), seed * variants + v, dropout) for v in np.unique(dealt).tolist()]
+                yield pa.concat_arrays(parts).take(pa.array(np.argsort(order)))
 
     return documents.withColumn(name, encoded(F.col(text), F.pmod(F.xxhash64(F.col(key)), F.lit(variants if dropout else 1))))
 
@@ -233,7 +255,8 @@ def decode(documents: DataFrame, model: str, pieces: str = "pieces", name: str =
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = MergePieces(model)
-        for ids in batches:
-            yield encoder.decode(ids)
+        for batch in batches:
+            for run in _runs(batch.value_lengths(), RUN_IDS):
+                yield encoder.decode(batch.slice(*run))
 
     return documents.withColumn(name, decoded(F.col(pieces)))
