@@ -28,7 +28,7 @@ JOBS = {
                   "metadata_coverage_summary", "scrub_metadata", "attach_metadata", "dst_registry",
                   "stake_pool_registry", "malformed_dst_accounts", "legacy_quarantine"]),
         (history, ["read_price_history", "read_price_ticks", "upsert_daily_price", "write_price_history",
-                   "price_tick_quarantine"]),
+                   "price_tick_quarantine", "pool_yield_history", "single_pool_price_run"]),
         (publish, ["write_registry_json", "refresh_all", "publish_snapshot"]),
     ]
     for name in names

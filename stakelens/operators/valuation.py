@@ -163,6 +163,21 @@ def pool_valuation(log: DataFrame, programs: Programs, upto_slot=None) -> DataFr
     return with_share_price(pool_assets(pools, vaults, sum_delegated_stake(stakes)))
 
 
+def value_one_pool(log: DataFrame, programs: Programs, pool: bytes | None = None) -> DataFrame:
+    """Assets and share price of one live pool (default: the one with the
+    largest LP supply, then the smallest key); fails if it isn't there."""
+    records = pool_records(log, programs).select("address", "total_lp_tokens")
+    if pool is not None:
+        records = records.where(F.col("address") == F.lit(bytearray(pool)))
+    chosen = records.orderBy(F.desc("total_lp_tokens"), "address").first()
+    if chosen is None:
+        raise ValueError("no live pool record" + ("" if pool is None else " at the given key"))
+    one = materialize(with_vault_keys(log.sparkSession.createDataFrame([chosen], records.schema), programs))
+    vault = account_lookup(log, one, "vault", values={}).select("address", "lamports")
+    stakes = stake_accounts(log, programs).where(F.col("pool") == F.lit(chosen["address"]))
+    return with_share_price(pool_assets(one, vault, sum_delegated_stake(stakes)))
+
+
 def daily_states(log: DataFrame, values: dict, first_slot: int, slots_per_day: int, days: int) -> DataFrame:
     """Per address, the state it holds from each day on, as day intervals.
 

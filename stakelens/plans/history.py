@@ -3,11 +3,17 @@ their daily merge and the per-pool JSON documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from stakelens.functions.base58 import decode_text
 from stakelens.operators import history as H
+from stakelens.operators import valuation as V
+from stakelens.operators.keys import keys_to_text
 from stakelens.session import fresh_dir, materialize
 from stakelens.sources.tables import Ledger
+from stakelens.streaming import prices as SP
+from stakelens.streaming.state import last_commit
 
 
 def read_price_history(spark: SparkSession, root: str) -> DataFrame:
@@ -41,19 +47,14 @@ def upsert_daily_price(spark: SparkSession, root: str, table: str | None = None)
     """Stored history merged with all usable observations, one row per pool and day.
 
     The history table at ``table`` (default: a new folder under the work
-    folder, seeded with the stored histories) is partitioned by day; only
-    the days the observations touch are rewritten.  Returns the table.
+    folder) is seeded with the stored histories; then only the pool-days that
+    the observations touch are written. Returns the table.
     """
     led = Ledger(spark, root)
     table = table or fresh_dir(spark, "price-history")
-    from stakelens.streaming.state import read_table
-
-    if read_table(spark, table) is None:
-        H.read_price_history(led.history_docs).write.mode("error").partitionBy("day").parquet(table)
-    observations = H.observations_by_day(H.read_price_ticks(led.price_ticks)[0])
-    merged = materialize(H.touched_days(spark.read.parquet(table), observations))
-    H.merge_into_history_table(merged, table)
-    return spark.read.parquet(table).select(*H.HISTORY_COLUMNS)
+    SP.seed_history(spark, table, led.history_docs)
+    SP.add_observations(spark, table, H.read_price_ticks(led.price_ticks)[0], last_commit(spark, table)["batch_id"] + 1)
+    return SP.read_history(spark, table)
 
 
 def write_price_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -67,6 +68,46 @@ def write_price_history(spark: SparkSession, root: str, out: str | None = None)
     return docs
 
 
+def pool_yield_history(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Growth and annual yield of each pool's share price since the latest
+    priced day at least ``days`` days earlier; null where there is none.
+
+    Days without a price above 0 don't count. One window per pool, over at
+    most one row per calendar day.
+    """
+    prices = merged_history(Ledger(spark, root)).where(F.col("price") > 0).select("pool", "day", "price")
+    earlier = Window.partitionBy("pool").orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -days)
+    based = prices.withColumn("_b", F.last(F.struct("day", "price")).over(earlier))
+    ratio = F.col("price").cast("double") / F.col("_b.price").cast("double")
+    span = F.date_diff("day", F.col("_b.day"))
+    return based.select(
+        "pool", "day", "price", F.col("_b.day").alias("base_day"),
+        (ratio - 1).alias("growth"), (F.pow(ratio, F.lit(365.0) / span) - 1).alias("apy"),
+    )
+
+
+def single_pool_price_run(
+    spark: SparkSession, root: str, pool: str | None = None, day: str = "2026-03-31", out: str | None = None
+) -> DataFrame:
+    """One pool's price history with its current share price set for ``day``.
+
+    ``pool`` is a base58 key (default: the live pool with the largest LP
+    supply). Only that pool is valued. The updated history is also written as
+    one date-keyed JSON object to ``out`` (default: a new folder under the work
+    folder). Fails if there is no such live pool or its history is unreadable.
+    """
+    led = Ledger(spark, root)
+    valued = V.value_one_pool(led.account_log, led.programs, None if pool is None else decode_text(pool) or b"")
+    now = keys_to_text(valued, "pool").select(
+        "pool", F.lit(day).cast("date").alias("day"), "price", F.lit(day).cast("timestamp").alias("observed_at")
+    )
+    now = materialize(now)
+    stored = H.read_price_history(led.history_docs.where(F.col("pool") == now.first()["pool"]))
+    merged = materialize(H.upsert_daily_price(stored, now))
+    H.write_price_history_lines(H.price_history_json(merged), out or fresh_dir(spark, "pool-price-run"))
+    return merged.select("pool", "day", "price")
+
+
 # Reference queries (DuckDB) stating what the jobs above return.
 
 READ_PRICE_HISTORY_SQL = """
@@ -103,3 +144,14 @@ SELECT pool, '{{' || string_agg('"' || strftime(day, '%Y-%m-%d') || '":' ||
   coalesce(regexp_replace(regexp_replace(price::VARCHAR, '0+$', ''), '\\.$', ''), 'null'), ',' ORDER BY day) || '}}' AS json
 FROM ({UPSERT_DAILY_PRICE_SQL}) GROUP BY pool
 """
+
+POOL_YIELD_HISTORY_SQL = f"""
+WITH based AS (
+  SELECT pool, day, price, max(day) OVER earlier AS base_day, arg_max(price, day) OVER earlier AS base_price
+  FROM ({UPSERT_DAILY_PRICE_SQL}) WHERE price > 0
+  WINDOW earlier AS (PARTITION BY pool ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 7 DAY PRECEDING)
+)
+SELECT pool, day, price, base_day, price::DOUBLE / base_price::DOUBLE - 1 AS growth,
+  pow(price::DOUBLE / base_price::DOUBLE, 365.0 / date_diff('day', base_day, day)) - 1 AS apy
+FROM based
+"""

@@ -106,10 +106,6 @@ def latest_state(
     return latest
 
 
-def day_of_index(index: Column) -> Column:
-    return F.date_add(F.lit(FIRST_DAY).cast("date"), index)
-
-
 def last_slot_of_day(day: str) -> int:
     """The last slot before the UTC midnight that ends ``day``."""
     import datetime as dt

@@ -1,6 +1,6 @@
 """Current account state maintained from a stream of account versions.
 
-Each micro-batch is upserted into a bucketed state table by address (see
+Each micro-batch is upserted into a state table by address (see
 :mod:`stakelens.streaming.state`): a version replaces the stored one only
 when its slot is larger, so late rows never undo newer state, repeated
 deliveries change nothing and a replayed batch has the same effect.
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stakelens.operators.keys import keys_to_text
 from stakelens.session import work_dir
-from stakelens.streaming.state import upsert_latest
+from stakelens.streaming.state import read_latest, upsert_latest
 
 STATE_VALUES = ["written_at", "owner", "lamports", "data", "parsed"]
 
@@ -51,5 +51,5 @@ def start_account_state_stream(
 
 def live_accounts(spark: SparkSession, state_path: str) -> DataFrame:
     """The live accounts of a state table, keys in base58."""
-    state = spark.read.parquet(state_path).where(F.col("lamports") != 0)
+    state = read_latest(spark, state_path, "address", STATE_VALUES).where(F.col("lamports") != 0)
     return keys_to_text(state, "address", "owner").select("address", "owner", "lamports", "data", "parsed", "slot")

@@ -1,12 +1,11 @@
 """Daily price history kept current from a stream of price observations.
 
-The history table is partitioned by day.  Each micro-batch validates its
-ticks (unusable ones go to a quarantine table, overwritten per batch id),
-and merges the usable ones into the days they touch: the day's latest
-observation wins, ties going to the larger price, nulls last.  That merge
-is a max, so late ticks, repeated ticks and a replayed batch all leave the
-same table.  The stored histories seed the table once, before the first
-batch.
+Each micro-batch validates its ticks (unusable ones go to a quarantine table,
+overwritten per batch id) and adds the latest usable one per pool and day to
+the history table (see :mod:`stakelens.streaming.state`). Readers take the
+day's latest observation, ties going to the larger price, nulls last. That is
+a max, so late ticks, repeated ticks and a replayed batch all leave the same
+history. The stored histories seed the table once, before the first batch.
 """
 
 from __future__ import annotations
@@ -17,13 +16,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stakelens.operators import history as H
 from stakelens.session import work_dir
-from stakelens.streaming.state import read_table
+from stakelens.streaming.state import add_part, last_commit, read_parts
+
+#: Batch id of the stored histories, below any stream's.
+SEED = -1
 
 
 def seed_history(spark: SparkSession, history_path: str, history_docs: DataFrame) -> None:
     """Writes the stored histories as the initial table, unless it exists."""
-    if read_table(spark, history_path) is None:
-        H.read_price_history(history_docs).write.mode("error").partitionBy("day").parquet(history_path)
+    if last_commit(spark, history_path) is None:
+        add_part(spark, history_path, H.read_price_history(history_docs), SEED, H.latest_prices)
+
+
+def add_observations(spark: SparkSession, history_path: str, usable: DataFrame, batch_id: int) -> None:
+    """Adds a batch of usable observations to the history table."""
+    add_part(spark, history_path, H.latest_prices(H.observations_by_day(usable)), batch_id, H.latest_prices)
 
 
 def apply_ticks(spark: SparkSession, history_path: str, quarantine_path: str, ticks: DataFrame, batch_id: int) -> None:
@@ -35,15 +42,7 @@ def apply_ticks(spark: SparkSession, history_path: str, quarantine_path: str, ti
         .partitionBy("batch_id")
         .parquet(quarantine_path)
     )
-    observations = H.observations_by_day(usable).persist()
-    try:
-        if observations.limit(1).count() == 0:
-            return
-        stored = spark.read.parquet(history_path)
-        merged = H.touched_days(stored, observations).checkpoint()
-        H.merge_into_history_table(merged, history_path)
-    finally:
-        observations.unpersist()
+    add_observations(spark, history_path, usable, batch_id)
 
 
 def start_price_stream(
@@ -68,4 +67,5 @@ def start_price_stream(
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    return spark.read.parquet(history_path).select(*H.HISTORY_COLUMNS)
+    """One row per pool and day."""
+    return H.latest_prices(read_parts(spark, history_path, last_commit(spark, history_path)))

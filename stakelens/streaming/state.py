@@ -1,52 +1,103 @@
-"""Keyed latest-version state tables that micro-batches upsert into.
-
-A state table holds one row per key: the version with the largest slot
-seen so far.  It is a Parquet table partitioned by ``bucket`` (a hash of
-the key), so a micro-batch reads and rewrites only the buckets its keys
-fall into, never the whole table.
-
-Every row also records ``batch_id``, the micro-batch that last changed
-it, and ``prev``, the version it replaced.  A micro-batch replayed after a
-failure first reverts its own earlier changes (rows whose ``batch_id`` is
-its own go back to ``prev``), so it sees exactly the state it saw the
-first time and produces the same changes again.  Together with outputs
-that are overwritten per batch id, that makes every batch's effect
-exactly-once.
-
-Rewriting a bucket reads that bucket, so the merged rows are first
-checkpointed to the session's checkpoint directory, which cuts the lineage
-before the old files are replaced.
+"""Tables that micro-batches upsert into, safe to interrupt at any moment.
+
+A table is a folder of parts that never change once written. Each batch adds
+one part with just the rows it changed, then a commit that lists the parts
+which make up the table after it. A stop before the commit leaves the table as
+it was, and readers never see a part without one. A replayed batch starts from
+the last commit below its own id, so it has the same effect again.
+
+Readers merge the parts. Once a table has more than MOST_PARTS, the next batch
+also writes them merged, as the first part of a new list. Superseded parts stay.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakelens.session import materialize
+
+#: Parts that readers merge before a batch stores them merged.
+MOST_PARTS = 16
+
+COMMITS = "batch_id bigint, committed_at bigint, parts array<string>"
+
 
 def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
 
 
-def latest_per_key(versions: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
+def last_commit(spark: SparkSession, path: str, below: int | None = None):
+    """The newest commit (of batches before ``below``), or None."""
+    commits = read_table(spark, f"{path}/commits", COMMITS)
+    if commits is None:
+        return None
+    if below is not None:
+        commits = commits.where(F.col("batch_id") < below)
+    return commits.orderBy(F.desc("batch_id"), F.desc("committed_at")).first()
+
+
+def read_parts(spark: SparkSession, path: str, commit) -> DataFrame:
+    """All rows of a commit's parts, not merged."""
+    return spark.read.parquet(*(f"{path}/parts/{p}" for p in commit["parts"]))
+
+
+def write_part(rows: DataFrame, path: str) -> str:
+    """Stores rows as a new part, which counts once a commit names it."""
+    name = uuid.uuid4().hex
+    rows.write.mode("error").parquet(f"{path}/parts/{name}")
+    return name
+
+
+def commit_parts(spark: SparkSession, path: str, batch_id: int, parts: list[str]) -> None:
+    """Makes ``parts`` the table's content as of a batch."""
+    commit = spark.createDataFrame([(batch_id, time.time_ns(), parts)], COMMITS)
+    commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
+def add_part(spark: SparkSession, path: str, rows: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Adds a batch's rows to the table, and returns them as stored.
+
+    ``merge`` turns the rows of several parts into the same rows as one part.
+    """
+    before = last_commit(spark, path, batch_id)
+    own = write_part(rows, path)
+    parts = [*(before["parts"] if before else []), own]
+    if len(parts) > MOST_PARTS:
+        parts = [write_part(merge(read_parts(spark, path, {"parts": parts})), path)]
+    commit_parts(spark, path, batch_id, parts)
+    return read_parts(spark, path, {"parts": [own]})
+
+
+def latest_per_key(versions: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
     """Per key, the version with the largest slot (partial aggregate)."""
     return (
-        versions.groupBy(key)
+        versions.groupBy(*keys)
         .agg(F.max(F.struct("slot", *value_cols)).alias("_v"))
-        .select(key, "_v.*")
+        .select(*keys, "_v.*")
     )
 
 
+def read_latest(spark: SparkSession, path: str, key: str, value_cols: list[str]) -> DataFrame | None:
+    """The current version of every key: key, bucket, slot and values."""
+    commit = last_commit(spark, path)
+    return None if commit is None else latest_per_key(read_parts(spark, path, commit), [key, "bucket"], value_cols)
+
+
 def upsert_latest(
     spark: SparkSession,
     path: str,
@@ -55,66 +106,36 @@ def upsert_latest(
     value_cols: list[str],
     batch_id: int,
     buckets: int,
-) -> DataFrame:
-    """Merges ``versions`` (key, slot, values) into the state table at ``path``.
+) -> DataFrame | None:
+    """Merges ``versions`` (key, slot, values) into the table at ``path``.
 
-    Returns the changed rows of this batch (checkpointed): key, bucket,
-    slot, values and ``prev`` (the replaced version, null for a new key).
-    A version replaces the stored one only when its slot is larger, so late
-    versions never undo newer state and repeated deliveries change nothing.
+    Returns the rows that this batch changed: key, bucket, slot, values and
+    ``prev`` (the replaced version, null for a new key); None for an empty
+    batch on a filled table. A version replaces the stored one only when it is
+    newer (by slot, then by its values in order), so late versions never undo
+    newer state and repeated deliveries change nothing.
+
+    Rows are stored in the order of ``bucket``, a hash of the key, so a batch
+    skips the stored row groups of buckets that its keys don't fall into.
     """
     cols = ["slot", *value_cols]
-    new = latest_per_key(versions, key, value_cols).withColumn("bucket", bucket_of(F.col(key), buckets))
+    new = materialize(latest_per_key(versions, [key], value_cols).withColumn("bucket", bucket_of(F.col(key), buckets)))
     touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-    if not touched:
+    version = F.struct(*cols)
+    before = last_commit(spark, path, batch_id)
+    if not touched and before is not None:
         return None
-    return _merge(spark, path, new, touched, key, cols, value_cols, batch_id, buckets)
-
-
-def _merge(spark, path, new, touched, key, cols, value_cols, batch_id, buckets):
-    stored = read_table(spark, path)
-    if stored is not None:
-        stored = stored.where(F.col("bucket").isin(touched))
-        # Undo this batch's own earlier attempt, if any.
-        redo = F.col("batch_id") == F.lit(batch_id)
-        stored = stored.select(
-            key,
-            "bucket",
-            *[F.when(redo, F.col("prev")[c]).otherwise(F.col(c)).alias(c) for c in cols],
-            F.when(redo, F.lit(None)).otherwise(F.col("batch_id")).alias("batch_id"),
-            F.when(redo, F.lit(None)).otherwise(F.col("prev")).alias("prev"),
-            F.when(redo, F.col("prev").isNull()).otherwise(F.lit(False)).alias("_gone"),
-        )
-        stored = stored.where(~F.col("_gone")).drop("_gone")
+    if before is None:
+        changed = new.withColumn("prev", F.when(F.lit(False), version))
     else:
-        prev_type = f"struct<{', '.join(f'{c}: {new.schema[c].dataType.simpleString()}' for c in cols)}>"
-        stored = spark.createDataFrame([], new.schema).select(
-            key, "bucket", *cols, F.lit(None).cast("bigint").alias("batch_id"), F.lit(None).cast(prev_type).alias("prev")
-        )
-    s = stored.select(
-        key, "bucket", F.struct(*cols).alias("_old"), F.col("batch_id").alias("_old_batch"), F.col("prev").alias("_old_prev")
-    )
-    n = new.select(key, F.struct(*cols).alias("_new"))
-    joined = s.join(n, key, "full_outer")
-    # Ordered by slot, then (for repeated deliveries of one slot) by
-    # written_at when the values carry it.
-    order = ["slot"] + (["written_at"] if "written_at" in value_cols else [])
-    newer = F.struct(*[F.col("_new")[c] for c in order]) > F.struct(*[F.col("_old")[c] for c in order])
-    wins = F.col("_new").isNotNull() & (F.col("_old").isNull() | newer)
-    merged = joined.select(
-        key,
-        bucket_of(F.col(key), buckets).alias("bucket"),
-        F.when(wins, F.col("_new")).otherwise(F.col("_old")).alias("_cur"),
-        F.when(wins, F.lit(batch_id).cast("bigint")).otherwise(F.col("_old_batch")).alias("batch_id"),
-        F.when(wins, F.col("_old")).otherwise(F.col("_old_prev")).alias("prev"),
-        wins.alias("_changed"),
-    ).select(key, "bucket", *[F.col("_cur")[c].alias(c) for c in cols], "batch_id", "prev", "_changed")
-    merged = merged.checkpoint()
-    (
-        merged.drop("_changed")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-    return merged.where(F.col("_changed")).drop("_changed", "batch_id")
+        stored = read_parts(spark, path, before).where(F.col("bucket").isin(touched))
+        stored = latest_per_key(stored, [key], value_cols).select(key, version.alias("prev"))
+        changed = new.join(stored, key, "left").where(F.col("prev").isNull() | (version > F.col("prev")))
+
+    def by_bucket(rows: DataFrame) -> DataFrame:
+        return rows.select(key, "bucket", *cols, "prev").repartition("bucket").sortWithinPartitions("bucket")
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return by_bucket(latest_per_key(rows, [key, "bucket"], value_cols).withColumn("prev", F.when(F.lit(False), version)))
+
+    return add_part(spark, path, by_bucket(changed), batch_id, merge)

@@ -1,20 +1,16 @@
 """Pool valuation kept current from account versions, by micro-batch or
 from a stored valuation plus only the newer rows.
 
-State, under one root:
+State, under one root (see :mod:`stakelens.streaming.state`):
 
 * ``accounts``: per address the newest narrow version (slot, lamports,
-  pool-record LP supply, controlling key and stake of a stake account), a
-  bucketed latest-state table (:mod:`stakelens.streaming.state`);
-* ``pool_deltas``: per batch, the change of each controlling key's
-  delegated sum and account counts, overwritten per batch id;
-* ``valuation``: the valuation with the slot it covers.
-
-A batch changes the per-key sums by (new contribution - replaced
-contribution) of just the accounts it changed, so a stake account that is
-closed or moves to another pool leaves its old pool's total.  The
-valuation then joins the few pool records with their vault balances and
-the summed deltas.
+  pool-record LP supply, controlling key and stake of a stake account), each
+  with the version it replaced;
+* ``valuation``: the valuation, committed under the slot it covers.
+
+A pool's delegated stake is the sum of all new contributions minus the
+replaced ones, so a stake account that is closed or moves to another pool
+leaves its old pool's total, and summing needs no shuffle of single accounts.
 """
 
 from __future__ import annotations
@@ -28,9 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from stakelens.functions.decimals import ASSETS, U64
 from stakelens.operators import valuation as V
 from stakelens.operators.decode import is_pool_record, pool_fields, stake_fields
-from stakelens.session import work_dir
+from stakelens.session import materialize, work_dir
 from stakelens.sources.programs import Programs
-from stakelens.streaming.state import bucket_of, read_table, upsert_latest
+from stakelens.streaming.state import commit_parts, last_commit, latest_per_key, read_parts, upsert_latest, write_part
 
 NARROW = ["written_at", "lamports", "lp", "stake_pool", "stake", "delegated"]
 
@@ -61,7 +57,6 @@ def _contribution(version, sign: int) -> DataFrame:
             F.col("stake_pool").alias("pool"),
             (F.col("stake").cast(ASSETS) * sign).alias("delegated"),
             F.when(F.col("delegated"), 0).otherwise(sign).cast("bigint").alias("undelegated_accounts"),
-            F.lit(sign).cast("bigint").alias("stake_accounts"),
         )
     )
 
@@ -70,58 +65,27 @@ def apply_versions(
     spark: SparkSession, root: str, versions: DataFrame, batch_id: int, programs: Programs, buckets: int = 64
 ) -> None:
     """Applies one batch of raw account versions to the valuation state."""
-    changed = upsert_latest(spark, f"{root}/accounts", narrow_versions(versions, programs), "address", NARROW, batch_id, buckets)
-    if changed is None:
-        return
-    new = _contribution(changed.select(*NARROW), 1)
-    old = _contribution(changed.where(F.col("prev").isNotNull()).select("prev.*"), -1)
-    deltas = (
-        new.unionByName(old)
+    upsert_latest(spark, f"{root}/accounts", narrow_versions(versions, programs), "address", NARROW, batch_id, buckets)
+
+
+def valuation_from_state(spark: SparkSession, root: str, programs: Programs) -> DataFrame:
+    """pool_valuation (binary pool key) from the stored accounts."""
+    path = f"{root}/accounts"
+    changes = read_parts(spark, path, last_commit(spark, path))
+    accounts = materialize(latest_per_key(changes, ["address"], ["written_at", "lamports", "lp"]).where(F.col("lamports") != 0))
+    pools = accounts.where(F.col("lp").isNotNull()).select("address", F.col("lp").alias("total_lp_tokens"))
+    pools = materialize(V.with_vault_keys(pools, programs))
+    vaults = accounts.join(pools.select(F.col("vault").alias("address")), "address", "left_semi")
+    replaced = changes.where(F.col("prev").isNotNull()).select("prev.*")
+    delegated = (
+        _contribution(changes, 1)
+        .unionByName(_contribution(replaced, -1))
         .groupBy("pool")
-        .agg(*[F.sum(c).alias(c) for c in ("delegated", "undelegated_accounts", "stake_accounts")])
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    )
-    (
-        deltas.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(f"{root}/pool_deltas")
-    )
-
-
-def valuation_from_state(spark: SparkSession, root: str, programs: Programs, buckets: int = 64) -> DataFrame:
-    """pool_valuation (binary pool key) from the stored state tables."""
-    accounts = spark.read.parquet(f"{root}/accounts")
-    pools = accounts.where(F.col("lp").isNotNull() & (F.col("lamports") != 0)).select(
-        "address", F.col("lp").alias("total_lp_tokens")
+        .agg(F.sum("delegated").cast(ASSETS).alias("delegated"), F.sum("undelegated_accounts").alias("undelegated_accounts"))
     )
-    pools = V.with_vault_keys(pools, programs)
-    wanted = pools.select(F.col("vault").alias("address"), bucket_of(F.col("vault"), buckets).alias("bucket"))
-    vaults = accounts.join(wanted, ["bucket", "address"], "left_semi").where(F.col("lamports") != 0)
-    deltas = read_table(spark, f"{root}/pool_deltas")
-    if deltas is None:
-        delegated = spark.createDataFrame([], "pool binary, delegated decimal(30,0), undelegated_accounts bigint")
-    else:
-        delegated = deltas.groupBy("pool").agg(
-            F.sum("delegated").cast(ASSETS).alias("delegated"),
-            F.sum("undelegated_accounts").alias("undelegated_accounts"),
-        )
     return V.with_share_price(V.pool_assets(pools, vaults.select("address", "lamports"), delegated))
 
 
-def store_valuation(valuation: DataFrame, root: str, slot: int) -> None:
-    """Stores a valuation with the slot it covers, as that slot's partition."""
-    path = f"{root}/valuation/covered_slot={slot}"
-    valuation.write.mode("error").parquet(path)
-
-
-def stored_valuation(spark: SparkSession, root: str) -> DataFrame:
-    """The stored valuation covering the largest slot, with that slot."""
-    stored = spark.read.parquet(f"{root}/valuation")
-    newest = stored.agg(F.max("covered_slot")).first()[0]
-    return stored.where(F.col("covered_slot") == newest)
-
-
 def start_valuation_stream(
     versions: DataFrame, programs: Programs, root: str, checkpoint: str, buckets: int = 64, available_now: bool = True
 ) -> StreamingQuery:
@@ -139,20 +103,24 @@ def start_valuation_stream(
 def incremental_valuation(
     spark: SparkSession, log: DataFrame, programs: Programs, root: str, slot: int, buckets: int = 64
 ) -> DataFrame:
-    """Valuation at ``slot`` stored with that slot, then brought current
-    by applying only the log rows above it.  Returns the current valuation.
+    """The current valuation, from the one stored under ``root`` and only the
+    log rows above the slot that it covers.
 
-    ``root`` must be a new, empty location: the state is built there from
-    the log rows up to ``slot``.
+    Where nothing is stored yet, the valuation at ``slot`` is built and stored
+    first. A call that was stopped is made good by the next one.
     """
     work_dir(spark)
-    if read_table(spark, f"{root}/accounts") is not None:
-        raise ValueError(f"{root} already holds valuation state")
-    apply_versions(spark, root, log.where(F.col("slot") <= slot), 0, programs, buckets)
-    store_valuation(valuation_from_state(spark, root, programs, buckets), root, slot)
-    newer = log.where(F.col("slot") > slot)
+    path = f"{root}/valuation"
+
+    def advance(versions: DataFrame, covered: int) -> None:
+        apply_versions(spark, root, versions, covered, programs, buckets)
+        commit_parts(spark, path, covered, [write_part(valuation_from_state(spark, root, programs), path)])
+
+    stored = last_commit(spark, path)
+    if stored is None:
+        advance(log.where(F.col("slot") <= slot), slot)
+    newer = log.where(F.col("slot") > (slot if stored is None else stored["batch_id"]))
     newest = newer.agg(F.max("slot")).first()[0]
     if newest is not None:
-        apply_versions(spark, root, newer, 1, programs, buckets)
-        store_valuation(valuation_from_state(spark, root, programs, buckets), root, newest)
-    return stored_valuation(spark, root).drop("covered_slot")
+        advance(newer, newest)
+    return read_parts(spark, path, last_commit(spark, path))

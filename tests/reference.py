@@ -17,6 +17,8 @@ def normalize(v):
         return bytes(v)
     if isinstance(v, Decimal):
         return v.normalize() if v == v else v
+    if isinstance(v, float):
+        return float(f"{v:.11e}")  # two engines' powers may differ in the last digits
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

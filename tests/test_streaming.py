@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from stakelens.plans import accounts as A
 from stakelens.plans import history as HP
+from stakelens.operators import valuation as VO
 from stakelens.plans import valuation as V
-from stakelens.sources.accounts import ACCOUNT_SCHEMA
+from stakelens.sources.accounts import ACCOUNT_SCHEMA, last_slot_of_day
 from stakelens.sources.tables import TICKS_SCHEMA, Ledger
 from stakelens.streaming import accounts as SA
+from stakelens.streaming import state as ST
 from stakelens.streaming import prices as SP
 from stakelens.streaming import valuation as SV
+from stakelens.streaming.state import last_commit
 from stakelens.operators.keys import keys_to_text
 
 
@@ -70,12 +73,12 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     late = log.where(F.col("written_at") >= F.lit(dt.datetime(2026, 3, 15)))
     SV.apply_versions(spark, state, early, 0, led.programs, buckets=8)
     SV.apply_versions(spark, state, late, 1, led.programs, buckets=8)
-    once = rows(SV.valuation_from_state(spark, state, led.programs, buckets=8))
+    once = rows(SV.valuation_from_state(spark, state, led.programs))
     # Batch 1 runs again, as after a failure between its writes.
     SV.apply_versions(spark, state, late, 1, led.programs, buckets=8)
-    again = rows(SV.valuation_from_state(spark, state, led.programs, buckets=8))
+    again = rows(SV.valuation_from_state(spark, state, led.programs))
     assert once == again
-    full = keys_to_text(SV.valuation_from_state(spark, state, led.programs, buckets=8), "pool")
+    full = keys_to_text(SV.valuation_from_state(spark, state, led.programs), "pool")
     want = V.pool_valuation(spark, root)
     cols = ["pool", "vault_lamports", "delegated", "undelegated_accounts", "assets", "total_lp_tokens", "price"]
     assert rows(full.select(*cols)) == rows(want.select(*cols))
@@ -87,7 +90,7 @@ def test_valuation_stream(spark, tmp_path):
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
     run_in_two_parts(spark, led.account_log, "written_at", ACCOUNT_SCHEMA, tmp_path,
                      lambda s: SV.start_valuation_stream(s, led.programs, state, ckpt, buckets=8))
-    got = keys_to_text(SV.valuation_from_state(spark, state, led.programs, buckets=8), "pool")
+    got = keys_to_text(SV.valuation_from_state(spark, state, led.programs), "pool")
     cols = ["pool", "assets", "total_lp_tokens", "price"]
     assert rows(got.select(*cols)) == rows(V.pool_valuation(spark, root).select(*cols))
 
@@ -133,7 +136,7 @@ def test_moved_and_closed_stake_leaves_old_pool(spark, tmp_path):
     root = str(tmp_path / "state")
 
     def sums():
-        rows = SV.valuation_from_state(spark, root, programs, buckets=4).collect()
+        rows = SV.valuation_from_state(spark, root, programs).collect()
         return {bytes(r.pool): r.delegated for r in rows}
 
     SV.apply_versions(spark, root, spark.createDataFrame(batches[0], ACCOUNT_SCHEMA), 0, programs, buckets=4)
@@ -142,3 +145,44 @@ def test_moved_and_closed_stake_leaves_old_pool(spark, tmp_path):
     assert sums() == {p1: Decimal(0), p2: Decimal(100)}
     SV.apply_versions(spark, root, spark.createDataFrame(batches[1], ACCOUNT_SCHEMA), 1, programs, buckets=4)
     assert sums() == {p1: Decimal(0), p2: Decimal(100)}
+
+
+def test_incremental_valuation_goes_on_from_the_stored_one(spark, tmp_path):
+    root = data_dir("sf0.001")
+    led = Ledger(spark, root)
+    state, cols = str(tmp_path / "inc"), ["pool", "vault_lamports", "delegated", "assets", "total_lp_tokens", "price"]
+    first, middle = last_slot_of_day("2026-03-10"), last_slot_of_day("2026-03-20")
+    early = SV.incremental_valuation(spark, led.account_log.where(F.col("slot") <= middle), led.programs, state, first, buckets=4)
+    assert rows(early.select(*cols)) == rows(VO.pool_valuation(led.account_log, led.programs, middle).select(*cols))
+    # A stop after the accounts were stored, before the valuation was.
+    newer = led.account_log.where(F.col("slot") > middle)
+    SV.apply_versions(spark, state, newer.where(F.col("slot") <= middle + 500_000), middle + 500_000, led.programs, buckets=4)
+    covered = last_commit(spark, f"{state}/valuation")["batch_id"]
+    # Rows up to the covered slot are not read again.
+    now = SV.incremental_valuation(spark, led.account_log.where(F.col("slot") > covered), led.programs, state, first, buckets=4)
+    assert rows(now.select(*cols)) == rows(VO.pool_valuation(led.account_log, led.programs).select(*cols))
+
+
+def test_a_stop_before_the_commit_changes_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    monkeypatch.setattr(ST, "MOST_PARTS", 2)
+
+    def batch(number, values):
+        ST.upsert_latest(spark, path, spark.createDataFrame(values, "k string, slot bigint, v int"), "k", ["v"], number, 4)
+
+    def current():
+        return {r.k: (r.slot, r.v) for r in ST.read_latest(spark, path, "k", ["v"]).collect()}
+
+    batch(0, [("a", 1, 1), ("b", 1, 1)])
+    with monkeypatch.context() as m:
+        m.setattr(ST, "commit_parts", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError, match="stopped"):
+            batch(1, [("a", 2, 2)])
+    assert current() == {"a": (1, 1), "b": (1, 1)}
+    for _ in range(2):  # the batch and its replay
+        batch(1, [("a", 2, 2), ("b", 0, 9)])
+        assert current() == {"a": (2, 2), "b": (1, 1)}
+    for number in (2, 3, 4):  # parts are merged on the way
+        batch(number, [("c", number, number)])
+        assert current() == {"a": (2, 2), "b": (1, 1), "c": (number, number)}
+    assert len(ST.last_commit(spark, path)["parts"]) <= 2
