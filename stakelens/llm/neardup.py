@@ -2,11 +2,14 @@
 
 1. Every document's shingles are hashed with one function; the k smallest
    values are its bottom-k sketch. Documents with equal sets become one class.
-2. The retained values form inverted lists. In each list, sorted by sketch,
-   neighbours are compared by the sketch of their union, and those that are at
-   least vaguely alike are tied together. What hangs together is a family.
-3. Inside a family all full shingle sets are compared exactly. Large families
-   are cut into blocks, and every pair of blocks meets in one task.
+2. The retained values form inverted lists. All documents of a list are compared
+   by the sketch of their union, and those that are at least vaguely alike are
+   tied together: in short lists as neighbours, in long ones block by block.
+   What hangs together is a family.
+3. Inside a family all full shingle sets are compared exactly.
+
+Long lists and large families are cut into blocks, and every pair of blocks
+meets in one task.
 
 No step writes pairs of a whole list or family: steps 2 and 3 return at most a
 few links per document.
@@ -14,7 +17,7 @@ few links per document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +32,16 @@ from stakelens.session import materialize
 #: sets with similarity J share none of the latter with probability (1-J)^12.
 SKETCH = 24
 LISTS = 12
-#: Neighbours in a list that a document is compared with, on either side.
+#: Neighbours in a list that a document is compared with at once, on either
+#: side; lists of more than REACH + 1 documents are then compared in blocks.
 REACH = 8
 #: Estimated similarity from which two documents belong to one family: far
 #: below any that counts, for a sketch is a sample.
 FAMILY = 0.35
-#: Documents of one family that a task compares at once.
+#: Documents of one family or long list in a block.
 BLOCK = 1024
+#: Pairs whose sketches are merged at a time.
+PAIRS = 1 << 15
 #: Bits of the filter that spares the second pass most unlinked documents.
 FILTER_BITS = 1 << 24
 _PAD = np.uint32(0xFFFFFFFF)
@@ -90,14 +96,24 @@ def union_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between documents that stand near each other in a sorted list and
-    are vaguely alike, as stars."""
+    are vaguely alike, as stars; and in ``open`` the lists that this leaves
+    unfinished: long ones, and those that may go on in another task."""
+
+    def unfinished(values: np.ndarray) -> pa.RecordBatch:
+        none = pa.nulls(len(values), pa.int64())
+        return pa.RecordBatch.from_arrays([none, none, pa.array(values)], names=["a", "b", "open"])
+
     rest = None
     for batch in batches:
         if not batch.num_rows:
             continue
         sketch = np.frombuffer(b"".join(batch.column(3).to_pylist()), ">u4").astype(np.uint32).reshape(-1, SKETCH)
         own = [batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_numpy(), sketch]
+        if rest is None:
+            yield unfinished(own[0][:1])
         value, ids, sizes, sketch = own if rest is None else [np.concatenate(x) for x in zip(rest, own, strict=True)]
+        far = REACH + 1
+        yield unfinished(np.unique(value[far:][value[far:] == value[:-far]]))
         found = []
         for step in range(1, min(REACH, len(value) - 1) + 1):
             a = np.flatnonzero(value[step:] == value[:-step])
@@ -106,10 +122,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = a[alike], b[alike]
             alike = union_similarity(sketch[a], sketch[b]) >= FAMILY
             found.append((ids[a[alike]], ids[b[alike]]))
-        rest = [x[-REACH:] for x in (value, ids, sizes, sketch)]
+        rest = [x[-far:] for x in (value, ids, sizes, sketch)]
         if found:
             node, root = local_roots(np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found]))
-            yield pa.RecordBatch.from_arrays([pa.array(node[node != root]), pa.array(root[node != root])], names=["a", "b"])
+            node, root = node[node != root], root[node != root]
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(root), pa.nulls(len(node), pa.int64())], names=["a", "b", "open"])
+    if rest is not None:
+        yield unfinished(rest[0][-1:])
 
 
 def _bits(ids: np.ndarray) -> np.ndarray:
@@ -131,9 +150,8 @@ def _filter_of(members: DataFrame) -> np.ndarray:
     return out
 
 
-def linked(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of sets whose intersection is at least ``percent`` of their
-    union, as two arrays of positions."""
+def _common(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sets' sizes, and how many values each two of them have in common."""
     sizes = np.array([len(s) for s in sets], np.int64)
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -142,26 +160,61 @@ def linked(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray
     common = np.zeros((len(sets), len(sets)), np.float32)
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
-    step = max(64, (1 << 22) // len(sets))
+    step = max(1, min(int(shared.sum()), max(64, (1 << 22) // len(sets))))
     for first in range(0, int(shared.sum()), step):
         a, b = np.searchsorted(column, (first, first + step))
         part = np.zeros((len(sets), step), np.float32)
         part[owner[a:b], column[a:b] - first] = 1
         common += part @ part.T
-    common = common.astype(np.float64)
+    return sizes, common.astype(np.float64)
+
+
+def linked(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of sets whose intersection is at least ``percent`` of their
+    union, as two arrays of positions."""
+    sizes, common = _common(sets)
     close = 100 * common >= percent * (sizes[:, None] + sizes[None] - common)
     return np.nonzero(np.triu(close, 1))
 
 
-def _confirm(percent: int):
-    """Exact comparison of all members of each group (family and two blocks);
-    rows arrive sorted by group. Links come back as stars."""
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def vaguely_alike(marks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Links that tie together all sketches (in short form) whose union shows a
+    similarity of at least FAMILY, as two arrays of positions."""
+    sketch = np.stack(marks).view(">u4").astype(np.uint32)
+    sizes, common = _common([np.unique(s[s != _PAD]) for s in sketch])
+    union = sizes[:, None] + sizes[None] - common
+    least = FAMILY * np.minimum(union, SKETCH)
+    # So many common values are surely among the least ones of the union.
+    sure = np.triu(common - np.maximum(union - SKETCH, 0) >= least, 1)
+    a, b = np.nonzero(sure)
+    root = np.arange(len(marks))
+    node, least_node = local_roots(a, b)
+    root[node] = least_node
+    x, y = np.nonzero(np.triu((common >= least) & (root[:, None] != root[None]), 1))
+    close = [union_similarity(sketch[x[i : i + PAIRS]], sketch[y[i : i + PAIRS]]) >= FAMILY for i in range(0, len(x), PAIRS)]
+    close = np.concatenate([np.zeros(0, bool), *close])
+    return np.concatenate((a, x[close])), np.concatenate((b, y[close]))
+
+
+def _in_blocks(members: DataFrame, group: str) -> DataFrame:
+    """The members (``id``, ``group``, ``blocks`` of the group, and others) once
+    for each block of their group, with the numbers ``i`` and ``j`` of the two
+    blocks that meet there."""
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    rest = [c for c in members.columns if c not in ("id", group, "blocks")]
+    return met.select(group, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", *rest)
+
+
+def _compare(pairs: Callable[[list[np.ndarray]], tuple[np.ndarray, np.ndarray]]):
+    """Applies ``pairs`` to all members of each group (family or list, and two
+    blocks); rows arrive sorted by group. Links come back as stars."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, ids, sets = None, [], []
 
         def links() -> pa.RecordBatch:
-            a, b = linked(sets, percent) if len(sets) > 1 else (np.zeros(0, np.int64),) * 2
+            a, b = pairs(sets)
             names = np.array(ids, np.int64)
             node, root = local_roots(names[a], names[b])
             return pa.RecordBatch.from_arrays([pa.array(node[node != root]), pa.array(root[node != root])], names=["a", "b"])
@@ -178,7 +231,7 @@ def _confirm(percent: int):
         if len(sets) > 1:
             yield links()
 
-    return confirm
+    return compare
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -202,7 +255,12 @@ def near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5, key
     )
     lists = classes.select("id", "size", "sketch").mapInArrow(_lists, "value bigint, id bigint, size bigint, sketch binary")
     ranges = lists.repartitionByRange("value", "sketch").sortWithinPartitions("value", "sketch", "id")
-    family = components(ranges.mapInArrow(_neighbours, "a bigint, b bigint"))
+    near = materialize(ranges.mapInArrow(_neighbours, "a bigint, b bigint, open bigint"))
+    unfinished = materialize(lists.join(near.where("open is not null").select(F.col("open").alias("value")).distinct(), "value").select("value", "id", "sketch"))
+    lengths = unfinished.groupBy("value").agg(F.count("*").alias("length")).where("length > 1").select("value", F.ceil(F.col("length") / BLOCK).alias("blocks"))
+    met = _in_blocks(unfinished.join(lengths, "value"), "value").repartition("value", "i", "j").sortWithinPartitions("value", "i", "j")
+    far = met.mapInArrow(_compare(vaguely_alike), "a bigint, b bigint")
+    family = components(near.where("open is null").select("a", "b").union(far))
     sizes = family.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = materialize(family.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("family"), "blocks"))
     seen = _filter_of(members)
@@ -215,13 +273,10 @@ def near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5, key
             sets = pa.array([s.tobytes() for s in _sets(part.column(1), words)], pa.binary())
             yield pa.RecordBatch.from_arrays([part.column(0), sets], names=["id", "shingles"])
 
-    # A document meets every block of its family in one group each.
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    grouped = members.select("id", "family", block.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
-    grouped = grouped.select("id", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    grouped = _in_blocks(members, "family")
     sets = rows.mapInArrow(full_sets, "id bigint, shingles binary")
     compared = grouped.join(sets, "id").select("family", "i", "j", "id", "shingles").repartition("family", "i", "j").sortWithinPartitions("family", "i", "j")
-    links = components(compared.mapInArrow(_confirm(percent), "a bigint, b bigint"))
+    links = components(compared.mapInArrow(_compare(lambda sets: linked(sets, percent)), "a bigint, b bigint"))
     named = classes.select("set", "id").join(links.withColumnRenamed("node", "id"), "id", "left").select("set", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
     return sketches.select("id", "size", "set").join(named, "set", "left").select(

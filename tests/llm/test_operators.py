@@ -113,6 +113,25 @@ def test_near_duplicates_match_brute_force(spark, odd_documents):
     assert neardup.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_near_duplicates_made_of_common_passages_are_found(spark):
+    draw = random.Random(5)
+    passages = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(40)) for _ in range(60)]
+    texts = []
+    for _ in range(150):  # two made-up texts each that differ in one passage
+        chosen = draw.sample(range(60), 12)
+        for other in (chosen[0], draw.choice([i for i in range(60) if i not in chosen])):
+            texts.append(" ".join(passages[i] for i in [other, *chosen[1:]]))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    root = list(range(len(sets)))
+    for _ in range(3):
+        for a in range(len(sets)):
+            for b in range(a):
+                if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                    root[a] = root[b] = min(root[a], root[b])
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in neardup.near_duplicates(table).collect()} == dict(enumerate(root))
+
+
 def test_vector_search_is_exact_with_factor_one(spark):
     draw = np.random.default_rng(4)
     values = draw.normal(size=(700, 8)).round(1)
