@@ -18,6 +18,9 @@ from stakelens.session import fresh_dir
 SHORT_TEXT = 50
 #: Least part of a text's recognised n-grams that one language must hold.
 LEAST_LANGUAGE_PART = 0.3
+#: Least part of all n-grams of a text that its language must hold. Labelled
+#: documents reach 0.48 and more, gibberish and other languages 0.11 at most.
+LEAST_COVERAGE = 0.3
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +33,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drops documents without a letter, and longer ones that no language of
     the corpus accounts for."""
     found = languages.identified(languages.fit(docs, F.lit(True)), F.col("text"))
-    known = (found["lang"] != "und") & ((found["score"] >= LEAST_LANGUAGE_PART) | (F.length("text") < SHORT_TEXT))
+    accounted = (found["score"] >= LEAST_LANGUAGE_PART) & (found["coverage"] >= LEAST_COVERAGE)
+    known = (found["lang"] != "und") & (accounted | (F.length("text") < SHORT_TEXT))
     return docs.where(known)
 
 

@@ -66,8 +66,9 @@ class LanguageFilters:
     languages: list[str]
     table: np.ndarray
 
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """Corrected hits per text and language, and a last column of zeros."""
+    def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Corrected hits per text and language, and a last column of zeros;
+        and the number of all n-grams of each text."""
         held = np.array([[(self.table[i // 63] >> np.int64(i % 63) & 1).mean()] for i in range(len(self.languages))])
         wrong = (held**HASHES).ravel() if self.languages else np.zeros(0)
         hits, totals = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
@@ -83,7 +84,7 @@ class LanguageFilters:
                     sums = np.concatenate(([0], np.cumsum(found >> np.int64(i % 63) & 1)))
                     hits[first:last, i] = np.diff(sums[places])
         corrected = np.maximum((hits - totals[:, None] * wrong) / np.maximum(1 - wrong, 1e-9), 0)
-        return np.pad(corrected, ((0, 0), (0, 1)))
+        return np.pad(corrected, ((0, 0), (0, 1))), totals
 
 
 def fit(documents: DataFrame, usable: Column, key: str = "doc_id", text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> LanguageFilters:
@@ -128,21 +129,23 @@ def fit(documents: DataFrame, usable: Column, key: str = "doc_id", text: str = "
 
 
 def identified(filters: LanguageFilters, text: Column) -> Column:
-    """A struct of ``lang`` and ``score`` for each whole text (0 to 1: the
-    language's part of all corrected hits).
+    """A struct of ``lang``, ``score`` and ``coverage`` for each whole text (0
+    to 1: the language's part of all corrected hits, and the part of all the
+    text's n-grams that the language holds).
 
     Texts that are null or have no letter are ``und`` with score 0. A text with
     letters but without a known n-gram gets the first language, with score 0;
     equal hits go to the first language in alphabetical order.
     """
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, coverage double")
     def named(texts: pa.Array, lettered: pa.Array) -> pa.Array:
         known = np.zeros(len(texts), bool) if not filters.languages else pc.fill_null(lettered, False).to_numpy(zero_copy_only=False)
-        hits = filters.count(texts)
+        hits, totals = filters.count(texts)
         best = np.where(known, hits.argmax(axis=1), hits.shape[1] - 1)
-        part = hits[np.arange(len(best)), best] / np.maximum(hits.sum(axis=1), 1e-9)
+        own = hits[np.arange(len(best)), best]
+        part, covered = own / np.maximum(hits.sum(axis=1), 1e-9), own / np.maximum(totals, 1)
         names = pa.array([*filters.languages, "und"])
-        return pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(np.where(known, part, 0.0))], ["lang", "score"])
+        return pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(np.where(known, part, 0.0)), pa.array(covered)], ["lang", "score", "coverage"])
 
     return named(text, text.rlike(r"\p{L}"))

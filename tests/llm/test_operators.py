@@ -241,6 +241,21 @@ def test_archives_survive_conversion(spark, tmp_path):
     assert any(gzip.open(os.path.join(path, f)).read(9) == b"WARC/1.0\r" for f in os.listdir(path) if f.endswith(".gz"))
 
 
+def test_texts_in_no_language_of_the_corpus_are_dropped(spark):
+    from conftest import data_dir
+
+    import corpus_pipeline
+
+    documents = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text", "lang")
+    draw = random.Random(1)  # made-up gibberish, and a made-up text in Finnish
+    strange = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz    ", k=900)) for _ in range(20)]
+    strange.append("Pitkän matkan päässä vuorten takana asuivat sokeat tekstit kaukana maista, joissa puhutaan hiljaisuudessa. " * 3)
+    added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(strange)], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, documents.unionByName(added), "")
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.where("doc_id >= 0").count() >= 0.999 * documents.where(F.col("text").rlike(r"\p{L}")).count()
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     from conftest import data_dir
 
