@@ -79,39 +79,63 @@ _TAG = re.compile(r"""<(?:!--(?:.*?--!?>|.*\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 _WORD = re.compile(r"[A-Za-z]+")
+#: What in a name tells of a layout or state, such as has-sidebar, content--no-ads
+#: or comments-open, and not of what the element is.
+_STATE = re.compile(r"(?<!\S)\S*[-_](?:open|closed)(?!\S)|(?:(?<!\S)|[-_])(?:has|with|without|no)[-_]\S*", re.I)
+#: Words of a block that is surely prose, if few of them are links.
+_PROSE = 20
 
 
 def _is_furniture(name: str, attributes: str, inside: bool) -> bool:
-    """Whether an element's name or attributes mark it as page furniture. A
-    header inside an article holds its title."""
+    """Whether an element is page furniture by its kind, or hidden. A header
+    inside an article holds its title."""
     if name in _FURNITURE or name == "header" and not inside:
         return True
+    return len(attributes) >= 4 and bool(_HIDDEN.search(_NAMED.sub("", attributes)))
+
+
+def _names_furniture(attributes: str, inside: bool) -> bool:
+    """Whether an element's class, id or role names page furniture."""
     if len(attributes) < 4:
         return False
-    words = {w.lower() for m in _NAMED.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
-    if inside and "header" in words:
-        words.discard("header")
-    return bool(words & _NAMES or _HIDDEN.search(_NAMED.sub("", attributes)))
+    names = " ".join(m[1] or m[2] or m[3] or "" for m in _NAMED.finditer(attributes))
+    words = {w.lower() for w in _WORD.findall(_STATE.sub(" ", names))}
+    return bool((words - {"header"} if inside else words) & _NAMES)
+
+
+def _misnamed(found: list[tuple[str, int, float, bool, bool, tuple[int, ...]]]) -> set[int]:
+    """The elements with a name of page furniture that hold most of the page's
+    text, unless there is prose outside them: long comments stay comments."""
+    held: dict[int, float] = {}
+    total = 0.0
+    for _, words, linked, furniture, _, named in found:
+        if not furniture:
+            total += words * (1 - linked)
+            for element in named:
+                held[element] = held.get(element, 0.0) + words * (1 - linked)
+    large = {element for element, words in held.items() if 2 * words > total}
+    prose = [b[5] for b in found if large and b[1] >= _PROSE and b[2] < 0.5 and not b[3] and large.issuperset(b[5])]
+    return {element for element in large if all(element in named for named in prose)}
 
 
 def blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     """The page's flat blocks: text, words, share of words in links, in page
     furniture, in the article."""
-    found: list[tuple[str, int, float, bool, bool]] = []
-    open_: list[tuple[str, bool, bool]] = []
+    found: list[tuple[str, int, float, bool, bool, tuple[int, ...]]] = []
+    open_: list[tuple[str, bool, bool, tuple[int, ...]]] = []
     parts: list[str] = []
     linked = link_words = at = 0
-    own = False
+    own, own_named = False, ()
 
     def close() -> None:
-        nonlocal link_words, own
+        nonlocal link_words, own, own_named
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             words = text.count(" ") + 1
-            furniture, article = (open_[-1][1], open_[-1][2]) if open_ else (False, False)
-            found.append((text, words, min(1.0, link_words / words), furniture or own, article))
+            _, furniture, article, named = open_[-1] if open_ else ("", False, False, ())
+            found.append((text, words, min(1.0, link_words / words), furniture or own, article, named + own_named))
         parts.clear()
-        link_words, own = 0, False
+        link_words, own, own_named = 0, False, ()
 
     while match := _TAG.search(page, at):
         if match.start() > at:
@@ -137,14 +161,18 @@ def blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
                 if depth is not None:
                     del open_[depth:]
             elif name in _HOLDERS and not match[3].endswith("/>"):
-                _, furniture, article = open_[-1] if open_ else ("", False, False)
+                _, furniture, article, named = open_[-1] if open_ else ("", False, False, ())
                 article = article or name in ("article", "main")
-                open_.append((name, furniture or _is_furniture(name, match[3], article), article))
+                if _names_furniture(match[3], article):
+                    named = (*named, at)
+                open_.append((name, furniture or _is_furniture(name, match[3], article), article, named))
             elif not ends:
                 own = _is_furniture(name, match[3], True)
+                own_named = (at,) if _names_furniture(match[3], True) else ()
     parts.append(page[at:])
     close()
-    return found
+    misnamed = _misnamed(found)
+    return [(*b[:3], b[3] or not misnamed.issuperset(b[5]), b[4]) for b in found]
 
 
 def fit_tree(table: Sequence[Sequence[float]], depth: int = 6) -> tuple | float:

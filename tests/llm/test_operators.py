@@ -213,6 +213,21 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert (found[2], found[3], found[4], found[5]) == ("", "", prose(1, 50), "")
 
 
+def test_main_text_survives_names_of_layouts_and_states():
+    tree, text = mainpage.fit_tree(mainpage.LABELLED_BLOCKS), prose(1, 60)
+    article = f"<h1>A title</h1><p>{text}</p>"
+    around = "<nav><a href=/>Home</a></nav>{}<div class=sidebar><p>Other stories of the week</p></div>"
+    for page in (
+        f'<div class="content has-sidebar"><article>{article}</article></div>',
+        f'<article class="post comments-open">{article}</article>',
+        f'<div class="page--no-ads"><article>{article}</article></div>',
+        f'<div class="social story"><article>{article}</article></div>',
+    ):
+        assert mainpage.main_text(around.format(page), tree) == f"A title\n{text}", page
+    comments = f'<section class="comments"><p>{prose(2, 90)}</p><p>{prose(3, 90)}</p></section>'
+    assert mainpage.main_text(f"<article>{article}{comments}</article>", tree) == f"A title\n{text}"
+
+
 def arc_file(version: str, records: list[tuple[str, bytes]]) -> bytes:
     """A made-up archive, with spaces in its URLs."""
     info = f"{version} 0 Test\n{' '.join(arc.FIELDS[version])}\n".encode()
