@@ -3,8 +3,9 @@
 A merge-type (BPE) model joins neighbouring symbols, best merge first. With
 dropout, a keyed hash decides for every candidate merge whether it is skipped,
 so one seed always gives the same segmentation and another seed another one.
-Words are encoded apart, since no piece of such a model reaches over a word's
-leading space, and each distinct word once per slice of a batch.
+Every occurrence of a word has draws of its own. Words are encoded apart, since
+no piece of such a model reaches over a word's leading space, and occurrences of
+one word in a slice of a batch are merged together until their draws differ.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakelens.llm.textarrays import mix, powers, slices, text_buffer
+from stakelens.llm.textarrays import mix, slices, text_buffer
 
 #: Text per dictionary of distinct words.
 DICTIONARY_BYTES = 1 << 22
@@ -69,15 +70,19 @@ class MergePieces:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where((self.keys[at] == key) & (left >= 0) & (right >= 0), self.merged[at], -1)
 
-    def _merge(self, symbols: np.ndarray, names: np.ndarray, seed: int, limit: int) -> np.ndarray:
-        """Merges equally long words side by side: one row of symbols each.
-        Each round takes every word's best candidate off its agenda. Returns
-        the symbols with -2 where one was merged into its left neighbour."""
+    def _merge(self, symbols: np.ndarray, at: np.ndarray, names: np.ndarray, seed: int, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Merges equally long words side by side: one row of symbols each, and
+        in ``at`` the row of every occurrence. Each round takes every row's best
+        candidate off its agenda; a row is doubled if only some of its
+        occurrences skip the merge. Returns the final rows, with -2 where a
+        symbol was merged into its left neighbour, the word of each, and the
+        final row of every occurrence."""
         count, width = symbols.shape
-        out = np.full((count, width), -2, np.int32)
+        out, words, total = [], [], 0
+        final, live = np.empty(len(at), np.int64), np.arange(len(at))
         wide = np.pad(symbols, ((0, 0), (1, 1)), constant_values=-1)
-        after = np.tile(np.arange(1, width + 3), (count, 1))
-        before = np.tile(np.arange(-1, width + 1), (count, 1))
+        after = np.tile(np.arange(1, width + 3, dtype=np.int16), (count, 1))
+        before = np.tile(np.arange(-1, width + 1, dtype=np.int16), (count, 1))
         joined = np.full((count, width + 2), -1, np.int32)
         joined[:, 1:width] = self._join(wide[:, 1:width], wide[:, 2 : width + 1])
         agenda = np.where(joined >= 0, self.order[joined], _NONE)
@@ -87,16 +92,29 @@ class MergePieces:
             every = np.arange(len(rows))
             going = agenda[every, best] != _NONE
             if not going.all():
-                out[rows[~going]] = wide[~going, 1:-1]
-                wide, after, before, joined, agenda, rows, names, best = (x[going] for x in (wide, after, before, joined, agenda, rows, names, best))
+                out.append(wide[~going, 1:-1])
+                words.append(rows[~going])
+                place, more = np.where(going, np.cumsum(going) - 1, total + np.cumsum(~going) - 1), going[at]
+                final[live[~more]] = place[at[~more]]
+                live, at, total = live[more], place[at[more]], total + len(words[-1])
+                wide, after, before, joined, agenda, rows, best = (x[going] for x in (wide, after, before, joined, agenda, rows, best))
                 every = np.arange(len(rows))
                 if not len(rows):
                     break
             piece = joined[every, best]
             agenda[every, best] = _NONE
             if limit:
-                kept = _draw(names, best - 1, piece, seed) >= limit
-                every, best, piece = every[kept], best[kept], piece[kept]
+                skips = _draw(names[live], (best - 1)[at], piece[at], seed) < limit
+                merged, skipped = np.zeros(len(rows), bool), np.zeros(len(rows), bool)
+                merged[at[~skips]], skipped[at[skips]] = True, True
+                both = np.flatnonzero(merged & skipped)
+                if len(both):
+                    place = np.arange(len(rows))
+                    place[both] = len(rows) + np.arange(len(both))
+                    at = np.where(skips, place[at], at)
+                    wide, after, before, joined, agenda, rows = (np.concatenate((x, x[both])) for x in (wide, after, before, joined, agenda, rows))
+                every = np.flatnonzero(merged)
+                best, piece = best[every], piece[every]
             gone = after[every, best]
             following, previous = after[every, gone], before[every, best]
             wide[every, best], wide[every, gone] = piece, -2
@@ -106,7 +124,7 @@ class MergePieces:
                 new = self._join(wide[every, left], wide[every, right])
                 joined[every, left] = new
                 agenda[every, left] = np.where(new >= 0, self.order[new], _NONE)
-        return out
+        return np.concatenate(out), np.concatenate(words), final
 
     def _merge_long(self, symbols: np.ndarray, name: np.ndarray, seed: int, limit: int) -> np.ndarray:
         """The same for one word of any length, with a heap as its agenda."""
@@ -138,22 +156,30 @@ class MergePieces:
             propose(left, after[left])
         return np.array(ids, np.int32)
 
-    def _encode_words(self, words: pa.Array, seed: int, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words end to end, and where each word's ids begin."""
+    def _encode_words(self, words: pa.Array, codes: np.ndarray, names: np.ndarray, seed: int, dropout: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all segmentations end to end, where each one's ids begin, and
+        the segmentation of every occurrence, given its word and its name."""
         points = np.frombuffer(text_buffer(words)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
         sizes = pc.utf8_length(words.cast(pa.large_string())).to_numpy().astype(np.int64)
         starts = np.concatenate(([0], np.cumsum(sizes)))
         symbols = self.letters[points]
-        within = np.arange(len(points)) - np.repeat(starts[:-1], sizes)
-        names = mix(np.add.reduceat(points.astype(np.uint64) * powers(_BASE, int(sizes.max()))[within], starts[:-1]))
         limit = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
+        lengths, cut, total = sizes[codes], np.empty(len(codes), np.int64), 0
+        parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for n in np.unique(sizes[sizes <= LONGEST]).tolist():
-            own = np.flatnonzero(sizes == n)
+            own, found = np.flatnonzero(sizes == n), np.flatnonzero(lengths == n)
             places = starts[own][:, None] + np.arange(n)
-            symbols[places] = self._merge(symbols[places], names[own], seed, limit)
-        for i in np.flatnonzero(sizes > LONGEST).tolist():
-            own = slice(starts[i], starts[i + 1])
-            symbols[own] = self._merge_long(symbols[own], names[i : i + 1], seed, limit)
+            merged, source, final = self._merge(symbols[places], np.searchsorted(own, codes[found]), names[found], seed, limit)
+            parts.append((merged.ravel(), points[places[source]].ravel(), np.full(len(merged), n)))
+            cut[found] = total + final
+            total += len(merged)
+        for i in np.flatnonzero(lengths > LONGEST).tolist():
+            own = slice(starts[codes[i]], starts[codes[i] + 1])
+            parts.append((self._merge_long(symbols[own], names[i : i + 1], seed, limit), points[own], lengths[i : i + 1]))
+            cut[i] = total
+            total += 1
+        symbols, points, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
+        starts = np.concatenate(([0], np.cumsum(sizes)))
         alive = symbols != -2
         unknown = symbols == -1
         length = np.where(unknown, 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF), alive)
@@ -161,14 +187,15 @@ class MergePieces:
         if unknown.any():
             raw = points[unknown].tobytes().decode("utf-32-le").encode()
             out[out == -1] = self.bytes[np.frombuffer(raw, np.uint8)]
-        return out, np.concatenate(([0], np.cumsum(length)))[starts]
+        return out, np.concatenate(([0], np.cumsum(length)))[starts], cut
 
-    def encode(self, texts: pa.Array, seed: int = 0, dropout: float = 0.0) -> pa.Array:
-        """The piece ids of each text as a list array; none for empty texts."""
+    def encode(self, texts: pa.Array, keys: np.ndarray, seed: int = 0, dropout: float = 0.0) -> pa.Array:
+        """The piece ids of each text as a list array; none for empty texts. A
+        text's key and a word's place in it name the word's draws."""
         full = pc.not_equal(pc.fill_null(pc.binary_length(texts), 0), 0)
         texts = pc.if_else(full, pc.binary_join_element_wise(" ", pc.fill_null(texts, ""), ""), "")
         parts, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for _, _, data, offsets in slices(texts, DICTIONARY_BYTES):
+        for first, last, data, offsets in slices(texts, DICTIONARY_BYTES):
             cut = np.zeros(len(data), bool)
             cut[1:] = (data[1:] == 0x20) & (data[:-1] != 0x20)
             cut[offsets[:-1][offsets[:-1] < len(data)]] = True
@@ -178,12 +205,20 @@ class MergePieces:
                 continue
             places = np.append(cuts, len(data)).astype(np.int64)
             words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts), [None, pa.py_buffer(places), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
-            ids, starts = self._encode_words(words.dictionary, seed, dropout)
-            codes = words.indices.to_numpy()
+            codes, firsts = words.indices.to_numpy(), np.searchsorted(cuts, offsets)
+            if dropout:
+                number = np.diff(firsts)
+                place = np.arange(len(cuts)) - np.repeat(firsts[:-1], number)
+                names = mix(np.repeat(keys[first:last].astype(np.uint64), number) + mix(place) * _BASE)
+                ids, starts, codes = self._encode_words(words.dictionary, codes, names, seed, dropout)
+            else:
+                every = np.arange(len(words.dictionary))
+                ids, starts, cut_as = self._encode_words(words.dictionary, every, every.astype(np.uint64), seed, dropout)
+                codes = cut_as[codes]
             counts = np.diff(starts)[codes]
             ends = np.concatenate(([0], np.cumsum(counts)))
             parts.append(ids[np.repeat(starts[codes] - ends[:-1], counts) + np.arange(ends[-1])])
-            sizes.append(np.diff(ends[np.searchsorted(cuts, offsets)]))
+            sizes.append(np.diff(ends[firsts]))
         offsets = np.concatenate(([0], np.cumsum(np.concatenate(sizes)))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts)))
 
@@ -221,31 +256,27 @@ def _runs(sizes: pa.Array, most: int) -> Iterator[tuple[int, int]]:
 
 
 def _draw(names: np.ndarray, places: np.ndarray, pieces: np.ndarray, seed: int) -> np.ndarray:
-    """A number per candidate merge, keyed by seed, word, place and piece."""
+    """A number per candidate merge, keyed by seed, occurrence, place and piece."""
     return mix(names ^ mix(places.astype(np.uint64) << np.uint64(32) | pieces.astype(np.uint64)) ^ mix(np.array([seed], np.uint64)))
 
 
-def encode(documents: DataFrame, model: str, seed: int = 0, dropout: float = 0.1, variants: int = 4, text: str = "text", name: str = "pieces", key: str = "doc_id") -> DataFrame:
+def encode(documents: DataFrame, model: str, seed: int = 0, dropout: float = 0.1, text: str = "text", name: str = "pieces", key: str = "doc_id") -> DataFrame:
     """The documents with all their columns and their piece ids in ``name``.
 
     ``model`` is the path of a merge-type SentencePiece file that every
     executor can open. A merge is skipped with probability ``dropout`` (0: the
-    model's own segmentation). Documents are dealt into ``variants`` by a hash
-    of their key; within a variant a word is always cut alike, so it is
-    encoded once. Null and empty texts have no pieces.
+    model's own segmentation), drawn anew for every occurrence of a word in
+    every document. Null and empty texts have no pieces.
     """
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = MergePieces(model)
-        for batch, variants_ in batches:
+        for batch, keys in batches:
             for run in _runs(pc.binary_length(batch), RUN_BYTES):
-                texts, dealt = batch.slice(*run), variants_.slice(*run).to_numpy()
-                order = np.argsort(dealt, kind="stable")
-                parts = [encoder.encode(texts.take(pa.array(np.flatnonzero(dealt == v))), seed * variants + v, dropout) for v in np.unique(dealt).tolist()]
-                yield pa.concat_arrays(parts).take(pa.array(np.argsort(order)))
+                yield encoder.encode(batch.slice(*run), keys.slice(*run).to_numpy(), seed, dropout)
 
-    return documents.withColumn(name, encoded(F.col(text), F.pmod(F.xxhash64(F.col(key)), F.lit(variants if dropout else 1))))
+    return documents.withColumn(name, encoded(F.col(text), F.xxhash64(F.col(key))))
 
 
 def decode(documents: DataFrame, model: str, pieces: str = "pieces", name: str = "decoded") -> DataFrame:

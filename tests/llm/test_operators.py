@@ -201,6 +201,18 @@ def test_merge_dropout_varies_and_decodes(spark, odd_documents):
     assert len(seen) == 2
 
 
+def test_merge_dropout_draws_for_every_occurrence(spark, monkeypatch):
+    documents = spark.createDataFrame([(i, " ".join(["transportation"] * 300)) for i in range(2)], "doc_id bigint, text string")
+    rows = [r.pieces for r in pieces.encode(documents, PIECES, dropout=0.3).collect()]
+    encoder = pieces.MergePieces(PIECES)
+    cuts = [" ".join(str(i) if encoder.text[encoder.text_at[i]] != 32 else f"|{i}" for i in row).split("|")[1:] for row in rows]
+    assert all(len(c) == 300 and len(set(c)) > 4 for c in cuts) and cuts[0] != cuts[1]
+    texts, keys = pa.array([prose(1, 500), prose(2, 500)]), np.array([5, 6])
+    together = encoder.encode(texts, keys, 1, 0.2)
+    monkeypatch.setattr(pieces, "LONGEST", 0)  # every occurrence apart
+    assert encoder.encode(texts, keys, 1, 0.2) == together
+
+
 def test_main_text_leaves_page_furniture_out(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><header><h2>Site</h2></header><nav><ul><li><a href=/>Home</a></ul></nav>
     <div class="cookie-notice">We use cookies on this site to make it better for all of our readers.</div><script>var t="</p>";</script>
