@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakelens.llm import languages, mainpage, neardup, packing, phrases, pieces, quality, tokens, vectors
+from stakelens.llm import filteraudit, languages, mainpage, neardup, packing, phrases, pieces, quality, resample, secrets, tokens, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +83,28 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     decoded = pieces.decode(encoded, model)
     same = F.coalesce("text", F.lit("")) == F.col("decoded")
     return decoded.select("doc_id", F.size("pieces").cast("bigint").alias("n_pieces"), same.alias("lossless"), "pieces")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark's texts."""
+    drawn = resample.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five corpus filters remove in every order, per language."""
+    return filteraudit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of the reliable ones, and all spans."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: ~s["linked"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(secrets.span_text(base), 256).alias("base_sha256"), secrets.span_text(F.col("spans")).alias("spans"),
+    )
