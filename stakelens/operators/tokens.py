@@ -8,7 +8,7 @@ deduplicated rows only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.functions.addresses import derive_address
@@ -91,6 +91,20 @@ def metadata_address(programs: Programs, mint) -> object:
     return derive_address(meta, programs.seed("metadata", "metadata"), meta, mint)
 
 
+def stake_pool_fields(parsed: Column) -> dict[str, Column]:
+    """accountType (0 when absent, null or not an object), poolMint and the whole
+    object of a stake pool's parsed JSON."""
+    parsed = whole_json(parsed)
+    is_object = F.json_object_keys(parsed).isNotNull()
+    mint_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(parsed), "$.poolMint", "variant"))
+    account_type = F.when(is_object, F.get_json_object(parsed, "$.accountType").try_cast("int"))
+    return {
+        "account_type": F.coalesce(account_type, F.lit(0)),
+        "pool_mint": F.when(is_object & (mint_type == "STRING"), F.get_json_object(parsed, "$.poolMint")),
+        "fields": F.when(is_object, parsed),
+    }
+
+
 def stake_pool_accounts(state: DataFrame, programs: Programs) -> DataFrame:
     """Live accounts of both stake-pool programs, flattened.
 
@@ -99,16 +113,7 @@ def stake_pool_accounts(state: DataFrame, programs: Programs) -> DataFrame:
     parsed JSON as given when it is an object.
     """
     roles = [r for r in STAKE_POOL_ROLES if r in programs.ids]
-    parsed = whole_json(F.col("parsed"))
-    is_object = F.json_object_keys(parsed).isNotNull()
-    mint_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(parsed), "$.poolMint", "variant"))
-    values = {
-        "account_type": F.coalesce(
-            F.when(is_object, F.get_json_object(parsed, "$.accountType").try_cast("int")), F.lit(0)
-        ),
-        "pool_mint": F.when(is_object & (mint_type == "STRING"), F.get_json_object(parsed, "$.poolMint")),
-        "fields": F.when(is_object, parsed),
-    }
+    values = stake_pool_fields(F.col("parsed"))
     # Two roles may share one program id; each role gets its row.
     by_role = None
     for r in roles:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.functions.addresses import derive_address
@@ -144,6 +144,32 @@ def valuation_state(log: DataFrame, programs: Programs, upto_slot=None) -> DataF
     return latest_state(log, values, owners=owners, upto_slot=upto_slot)
 
 
+#: What valuation needs of an account version besides its slot.
+NARROW = ["written_at", "lamports", "lp", "stake_pool", "stake"]
+
+
+def narrow_versions(versions: DataFrame, programs: Programs) -> DataFrame:
+    """address, slot and NARROW of every version, decoded without a shuffle.
+
+    lp: LP supply of a live pool record; stake_pool and stake: controlling key
+    and exact stake (null if unreadable) of a live stake account.
+    """
+    data = F.col("data")
+    live = F.col("lamports") != 0
+    is_pool = live & (F.col("owner") == F.lit(bytearray(programs.id("pool")))) & is_pool_record(data)
+    stake = stake_fields(data, F.col("parsed"))
+    is_stake = live & (F.col("owner") == F.lit(bytearray(programs.id("stake")))) & stake["has_pool_key"]
+    return versions.select(
+        "address",
+        "slot",
+        "written_at",
+        "lamports",
+        F.when(is_pool, pool_fields(data)["total_lp_tokens"]).alias("lp"),
+        F.when(is_stake, stake["pool"]).alias("stake_pool"),
+        F.when(is_stake, stake["stake"]).alias("stake"),
+    )
+
+
 def pool_valuation(log: DataFrame, programs: Programs, upto_slot=None) -> DataFrame:
     """Assets and share price of every live pool record (binary pool key).
 
@@ -176,127 +202,3 @@ def value_one_pool(log: DataFrame, programs: Programs, pool: bytes | None = None
     vault = account_lookup(log, one, "vault", values={}).select("address", "lamports")
     stakes = stake_accounts(log, programs).where(F.col("pool") == F.lit(chosen["address"]))
     return with_share_price(pool_assets(one, vault, sum_delegated_stake(stakes)))
-
-
-def daily_states(log: DataFrame, values: dict, first_slot: int, slots_per_day: int, days: int) -> DataFrame:
-    """Per address, the state it holds from each day on, as day intervals.
-
-    For every (address, day) with versions, the version with the largest
-    slot that day; versions before the first day count from day 0 and
-    versions after the last day are ignored.  Output: address, day,
-    next_day (the next day with a version, or null), lamports and the
-    ``values`` computed per version.  The state at the end of day D is the
-    row with day <= D < next_day.
-
-    The per-day aggregate is partial, so an address written many times a
-    day collapses map-side; the window then sees at most ``days`` rows per
-    address.
-    """
-    day = F.greatest(F.floor((F.col("slot") - F.lit(first_slot)) / F.lit(slots_per_day)), F.lit(0)).cast("int")
-    fields = [F.col("slot"), F.col("written_at"), F.col("lamports")] + [e.alias(k) for k, e in values.items()]
-    per_day = (
-        log.where(F.col("slot") < F.lit(first_slot + days * slots_per_day))
-        .select("address", day.alias("day"), F.struct(*fields).alias("v"))
-        .groupBy("address", "day")
-        .agg(F.max("v").alias("v"))
-        .select("address", "day", "v.*")
-    )
-    w = Window.partitionBy("address").orderBy("day")
-    return per_day.withColumn("next_day", F.lead("day").over(w))
-
-
-def day_range(start: Column, stop: Column, days: int) -> Column:
-    """Days start .. stop-1 (stop null: through the last day)."""
-    end = F.coalesce(stop, F.lit(days)) - 1
-    return F.sequence(start, end)
-
-
-def daily_valuation(log: DataFrame, programs: Programs, first_slot: int, slots_per_day: int, days: int) -> DataFrame:
-    """Assets and share price of every pool live at the end of each day.
-
-    One pass over the log: pool records and their vaults are expanded to
-    the days they hold (bounded by pools x days, the size of the result),
-    while stake accounts become +/- deltas on the days their contribution
-    starts and ends.  Deltas are summed per (pool, day) with a partial
-    aggregate, so a pool holding a large share of all stake accounts costs
-    one row per map task and day, and a running sum over at most ``days``
-    rows per pool gives each day's delegated total.  Output: day index
-    (0-based), pool key, vault_lamports, delegated, assets,
-    total_lp_tokens, price.
-    """
-    pool_prog, stake_prog = F.lit(bytearray(programs.id("pool"))), F.lit(bytearray(programs.id("stake")))
-    data = F.col("data")
-    live = F.col("lamports") != 0
-    is_pool = (F.col("owner") == pool_prog) & is_pool_record(data)
-    stake = stake_fields(data, F.col("parsed"))
-    states = daily_states(
-        log,
-        {
-            "lp": F.when(is_pool, pool_fields(data)["total_lp_tokens"]),
-            "is_pool": is_pool,
-            "stake_pool": F.when((F.col("owner") == stake_prog) & stake["has_pool_key"], stake["pool"]),
-            "stake": F.coalesce(stake["stake"], _zero()),
-        },
-        first_slot,
-        slots_per_day,
-        days,
-    )
-    # Pool records: one row per pool and day it is live, with its LP supply.
-    pool_days = (
-        states.where(F.col("is_pool") & live)
-        .select(
-            F.col("address").alias("pool"),
-            F.explode(day_range(F.col("day"), F.col("next_day"), days)).alias("day"),
-            F.col("lp").alias("total_lp_tokens"),
-        )
-    )
-    pools = pool_days.select("pool").distinct()
-    pools = with_vault_keys(pools.withColumnRenamed("pool", "address"), programs).select(
-        F.col("address").alias("pool"), "vault"
-    )
-    # Vault balances by day, from the versions of the derived vault addresses only.
-    vault_keys = pools.select(F.col("vault").alias("address")).distinct()
-    vault_states = daily_states(log.select("address", "slot", "written_at", "owner", "lamports").join(vault_keys, "address", "left_semi"), {}, first_slot, slots_per_day, days)
-    vault_days = (
-        vault_states.where(live)
-        .select(
-            F.col("address").alias("vault"),
-            F.explode(day_range(F.col("day"), F.col("next_day"), days)).alias("day"),
-            F.col("lamports").alias("vault_lamports"),
-        )
-    )
-    # Stake deltas: +stake from the day a contribution starts, -stake from
-    # the day the next state of that account replaces it.
-    contrib = states.where(live & F.col("stake_pool").isNotNull())
-    starts = contrib.select(F.col("stake_pool").alias("pool"), "day", F.col("stake").alias("delta"))
-    ends = contrib.where(F.col("next_day").isNotNull()).select(
-        F.col("stake_pool").alias("pool"), F.col("next_day").alias("day"), (-F.col("stake")).alias("delta")
-    )
-    grid = pool_days.select("pool", "day", _zero().alias("delta"))
-    # Summed per pool and day before anything is matched by pool, so a pool
-    # with very many stake accounts sends a few rows per task.
-    changes = starts.unionByName(ends).groupBy("pool", "day").agg(F.sum("delta").cast(ASSETS).alias("delta"))
-    deltas = (
-        changes.join(pools.select("pool"), "pool", "left_semi")
-        .unionByName(grid)
-        .groupBy("pool", "day")
-        .agg(F.sum("delta").alias("delta"))
-    )
-    running = Window.partitionBy("pool").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    delegated = deltas.select("pool", "day", F.sum("delta").over(running).cast(ASSETS).alias("delegated"))
-    out = (
-        pool_days.join(pools, "pool")
-        .join(vault_days, ["vault", "day"], "left")
-        .join(delegated, ["pool", "day"], "left")
-    )
-    vault_lamports = F.coalesce("vault_lamports", _zero()).cast(U64)
-    delegated_sum = F.coalesce("delegated", _zero(ASSETS)).cast(ASSETS)
-    out = out.select(
-        "day",
-        "pool",
-        vault_lamports.alias("vault_lamports"),
-        delegated_sum.alias("delegated"),
-        (vault_lamports + delegated_sum).cast(ASSETS).alias("assets"),
-        F.col("total_lp_tokens").cast(U64).alias("total_lp_tokens"),
-    )
-    return with_share_price(out)

@@ -13,7 +13,6 @@ from stakelens.operators.keys import keys_to_text
 from stakelens.session import fresh_dir, materialize
 from stakelens.sources.tables import Ledger
 from stakelens.streaming import prices as SP
-from stakelens.streaming.state import last_commit
 
 
 def read_price_history(spark: SparkSession, root: str) -> DataFrame:
@@ -52,8 +51,8 @@ def upsert_daily_price(spark: SparkSession, root: str, table: str | None = None)
     """
     led = Ledger(spark, root)
     table = table or fresh_dir(spark, "price-history")
-    SP.seed_history(spark, table, led.history_docs)
-    SP.add_observations(spark, table, H.read_price_ticks(led.price_ticks)[0], last_commit(spark, table)["batch_id"] + 1)
+    SP.seed_history(table, led.history_docs)
+    SP.add_observations(table, H.read_price_ticks(led.price_ticks)[0])
     return SP.read_history(spark, table)
 
 

@@ -18,9 +18,11 @@ from stakelens.functions.base58 import from_base58, to_base58
 from stakelens.functions.jsontext import object_text, without_key
 from stakelens.operators import metadata as M
 from stakelens.operators import tokens as TK
+from stakelens.operators.changes import registry_changes
 from stakelens.operators.decode import strip_nul
 from stakelens.operators.keys import creators_to_text, keys_to_text
 from stakelens.session import fresh_dir, materialize
+from stakelens.sources.accounts import date_of, ledger_day
 from stakelens.sources.tables import Ledger
 
 DST_KEYS = ("address", "token_mint", "operator", "partner", "vsol_reserves", "pending_operator")
@@ -382,7 +384,12 @@ def stake_pool_registry(spark: SparkSession, root: str, out: str | None = None)
     return rows
 
 
-
+def registry_daily_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which DSTs and active stake pools entered, left or changed in the registries on
+    each UTC day of the account log. Metadata isn't compared."""
+    led = Ledger(spark, root)
+    changes = keys_to_text(registry_changes(led.account_log, led.programs, ledger_day(F.col("slot"))), "address")
+    return changes.select(date_of(F.col("day")).alias("day"), "dataset", F.col("address").alias("id"), "change")
 
 
 # Reference queries (DuckDB) stating what the jobs above return.

@@ -106,6 +106,22 @@ def latest_state(
     return latest
 
 
+def ledger_day(slot: Column) -> Column:
+    """Days from FIRST_DAY to the UTC day that a slot falls into."""
+    return F.floor((slot - F.lit(FIRST_SLOT)) / F.lit(SLOTS_PER_DAY)).cast("int")
+
+
+def date_of(day: Column) -> Column:
+    """The date of a number of days from FIRST_DAY."""
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), day)
+
+
+def slot_at(time: Column) -> Column:
+    """The slot that was running at a timestamp."""
+    start = F.unix_micros(F.lit(f"{FIRST_DAY} 00:00:00+00:00").cast("timestamp"))
+    return F.lit(FIRST_SLOT) + F.floor((F.unix_micros(time) - start) / F.lit(86_400_000_000 // SLOTS_PER_DAY))
+
+
 def last_slot_of_day(day: str) -> int:
     """The last slot before the UTC midnight that ends ``day``."""
     import datetime as dt

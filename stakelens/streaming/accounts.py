@@ -1,12 +1,10 @@
 """Current account state maintained from a stream of account versions.
 
-Each micro-batch is upserted into a state table by address (see
-:mod:`stakelens.streaming.state`): a version replaces the stored one only
-when its slot is larger, so late rows never undo newer state, repeated
-deliveries change nothing and a replayed batch has the same effect.
-Closed accounts (lamports 0) stay in the table as tombstones, which keeps
-an older late version from bringing them back; the live view leaves them
-out.  Progress is kept in the query's checkpoint location.
+Each micro-batch adds its latest version per address to a state table (see
+:mod:`stakelens.streaming.state`), and readers take the one with the largest slot:
+late rows never undo newer state, and repeated deliveries change nothing. Closed
+accounts (lamports 0) stay in the table, which keeps an older late version from
+bringing them back; the live view leaves them out.
 """
 
 from __future__ import annotations
@@ -16,40 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stakelens.operators.keys import keys_to_text
-from stakelens.session import work_dir
-from stakelens.streaming.state import read_latest, upsert_latest
+from stakelens.streaming.state import add_batch, latest_per_key, start_stream
 
 STATE_VALUES = ["written_at", "owner", "lamports", "data", "parsed"]
 
 
-def upsert_account_versions(spark: SparkSession, state_path: str, versions: DataFrame, batch_id: int, buckets: int):
-    """Applies one batch of account versions to the state table."""
-    return upsert_latest(
-        spark, state_path, versions.select("address", "slot", *STATE_VALUES), "address", STATE_VALUES, batch_id, buckets
-    )
-
-
-def start_account_state_stream(
-    versions: DataFrame, state_path: str, checkpoint: str, buckets: int = 64, available_now: bool = True
-) -> StreamingQuery:
+def start_account_state_stream(versions: DataFrame, state_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Starts the query that keeps ``state_path`` current from ``versions``.
 
-    ``versions`` is a streaming DataFrame of account_states rows.  With
-    ``available_now`` the query processes what is there and stops; without
-    it, it keeps running on new input.
+    ``versions`` is a streaming DataFrame of account_states rows; for
+    ``available_now`` see :func:`stakelens.streaming.state.start_stream`.
     """
-    spark = versions.sparkSession
-    work_dir(spark)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_account_versions(batch.sparkSession, state_path, batch, batch_id, buckets)
+    def apply(batch: DataFrame, writer: str, number: int) -> None:
+        add_batch(latest_per_key(batch, ["address"], STATE_VALUES), state_path, writer, number)
 
-    writer = versions.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_stream(versions, apply, checkpoint, available_now)
 
 
 def live_accounts(spark: SparkSession, state_path: str) -> DataFrame:
     """The live accounts of a state table, keys in base58."""
-    state = read_latest(spark, state_path, "address", STATE_VALUES).where(F.col("lamports") != 0)
+    state = latest_per_key(spark.read.parquet(state_path), ["address"], STATE_VALUES).where(F.col("lamports") != 0)
     return keys_to_text(state, "address", "owner").select("address", "owner", "lamports", "data", "parsed", "slot")

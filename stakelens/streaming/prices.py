@@ -1,48 +1,29 @@
-"""Daily price history kept current from a stream of price observations.
+"""Daily price history kept current by batch jobs and streams of price observations.
 
-Each micro-batch validates its ticks (unusable ones go to a quarantine table,
-overwritten per batch id) and adds the latest usable one per pool and day to
-the history table (see :mod:`stakelens.streaming.state`). Readers take the
-day's latest observation, ties going to the larger price, nulls last. That is
-a max, so late ticks, repeated ticks and a replayed batch all leave the same
-history. The stored histories seed the table once, before the first batch.
+Each batch adds its latest usable observation per pool and day to the history table
+(see :mod:`stakelens.streaming.state`); unusable ones go to a quarantine table. Readers
+take the day's latest observation, ties going to the larger price, nulls last. That is
+a max, so late ticks, repeated ticks and a replayed batch all leave the same history.
+The stored histories are a batch of their own, written again at every start.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stakelens.operators import history as H
-from stakelens.session import work_dir
-from stakelens.streaming.state import add_part, last_commit, read_parts
+from stakelens.streaming.state import add_batch, start_stream
 
-#: Batch id of the stored histories, below any stream's.
-SEED = -1
 
+def seed_history(history_path: str, history_docs: DataFrame) -> None:
+    """Adds the stored histories to the table, in place of those added before."""
+    add_batch(H.read_price_history(history_docs), history_path, "stored-histories")
 
-def seed_history(spark: SparkSession, history_path: str, history_docs: DataFrame) -> None:
-    """Writes the stored histories as the initial table, unless it exists."""
-    if last_commit(spark, history_path) is None:
-        add_part(spark, history_path, H.read_price_history(history_docs), SEED, H.latest_prices)
 
-
-def add_observations(spark: SparkSession, history_path: str, usable: DataFrame, batch_id: int) -> None:
+def add_observations(history_path: str, usable: DataFrame, writer: str | None = None, batch: int = 0) -> None:
     """Adds a batch of usable observations to the history table."""
-    add_part(spark, history_path, H.latest_prices(H.observations_by_day(usable)), batch_id, H.latest_prices)
-
-
-def apply_ticks(spark: SparkSession, history_path: str, quarantine_path: str, ticks: DataFrame, batch_id: int) -> None:
-    usable, bad = H.read_price_ticks(ticks)
-    (
-        bad.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(quarantine_path)
-    )
-    add_observations(spark, history_path, usable, batch_id)
+    add_batch(H.latest_prices(H.observations_by_day(usable)), history_path, writer, batch)
 
 
 def start_price_stream(
@@ -54,18 +35,16 @@ def start_price_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Starts the query that merges streamed ``ticks`` into ``history_path``."""
-    spark = ticks.sparkSession
-    work_dir(spark)
-    seed_history(spark, history_path, history_docs)
+    seed_history(history_path, history_docs)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_ticks(batch.sparkSession, history_path, quarantine_path, batch, batch_id)
+    def apply(batch: DataFrame, writer: str, number: int) -> None:
+        usable, bad = H.read_price_ticks(batch)
+        add_batch(bad, quarantine_path, writer, number)
+        add_observations(history_path, usable, writer, number)
 
-    writer = ticks.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_stream(ticks, apply, checkpoint, available_now)
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     """One row per pool and day."""
-    return H.latest_prices(read_parts(spark, history_path, last_commit(spark, history_path)))
+    return H.latest_prices(spark.read.parquet(history_path))

@@ -1,141 +1,86 @@
-"""Tables that micro-batches upsert into, safe to interrupt at any moment.
+"""Tables that several writers add to, safe to interrupt and to replay.
 
-A table is a folder of parts that never change once written. Each batch adds
-one part with just the rows it changed, then a commit that lists the parts
-which make up the table after it. A stop before the commit leaves the table as
-it was, and readers never see a part without one. A replayed batch starts from
-the last commit below its own id, so it has the same effect again.
+Every write adds one partition, named by its writer and batch number, and nothing
+else changes. A stream writes under the id that its checkpoint keeps, so a replayed
+batch replaces just its own partition; a batch job is a new writer each time. Readers
+take the largest version per key, which doesn't depend on who wrote first: late,
+repeated and overlapping rows are harmless.
 
-Readers merge the parts. Once a table has more than MOST_PARTS, the next batch
-also writes them merged, as the first part of a new list. Superseded parts stay.
+To shorten a table of very many batches, write what its reader returns to a new one.
 """
 
 from __future__ import annotations
 
-import time
+import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from stakelens.session import materialize
+from stakelens.session import work_dir
 
-#: Parts that readers merge before a batch stores them merged.
-MOST_PARTS = 16
+#: How far arrival times in an account log may be out of order.
+ARRIVAL_SLACK = dt.timedelta(hours=1)
 
-COMMITS = "batch_id bigint, committed_at bigint, parts array<string>"
 
-
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows of a table, or None while nothing is there."""
     try:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
 
-def last_commit(spark: SparkSession, path: str, below: int | None = None):
-    """The newest commit (of batches before ``below``), or None."""
-    commits = read_table(spark, f"{path}/commits", COMMITS)
-    if commits is None:
-        return None
-    if below is not None:
-        commits = commits.where(F.col("batch_id") < below)
-    return commits.orderBy(F.desc("batch_id"), F.desc("committed_at")).first()
-
-
-def read_parts(spark: SparkSession, path: str, commit) -> DataFrame:
-    """All rows of a commit's parts, not merged."""
-    return spark.read.parquet(*(f"{path}/parts/{p}" for p in commit["parts"]))
-
-
-def write_part(rows: DataFrame, path: str) -> str:
-    """Stores rows as a new part, which counts once a commit names it."""
-    name = uuid.uuid4().hex
-    rows.write.mode("error").parquet(f"{path}/parts/{name}")
-    return name
-
-
-def commit_parts(spark: SparkSession, path: str, batch_id: int, parts: list[str]) -> None:
-    """Makes ``parts`` the table's content as of a batch."""
-    commit = spark.createDataFrame([(batch_id, time.time_ns(), parts)], COMMITS)
-    commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
-
-
-def add_part(spark: SparkSession, path: str, rows: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Adds a batch's rows to the table, and returns them as stored.
-
-    ``merge`` turns the rows of several parts into the same rows as one part.
-    """
-    before = last_commit(spark, path, batch_id)
-    own = write_part(rows, path)
-    parts = [*(before["parts"] if before else []), own]
-    if len(parts) > MOST_PARTS:
-        parts = [write_part(merge(read_parts(spark, path, {"parts": parts})), path)]
-    commit_parts(spark, path, batch_id, parts)
-    return read_parts(spark, path, {"parts": [own]})
-
-
-def latest_per_key(versions: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
-    """Per key, the version with the largest slot (partial aggregate)."""
-    return (
-        versions.groupBy(*keys)
-        .agg(F.max(F.struct("slot", *value_cols)).alias("_v"))
-        .select(*keys, "_v.*")
+def add_batch(rows: DataFrame, path: str, writer: str | None = None, batch: int = 0) -> None:
+    """Adds rows as a writer's batch (default: the only one of a new writer)."""
+    writer = writer or f"job-{uuid.uuid4().hex}"
+    (
+        rows.withColumns({"writer": F.lit(writer), "batch": F.lit(batch).cast("bigint")})
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("writer", "batch")
+        .parquet(path)
     )
 
 
-def read_latest(spark: SparkSession, path: str, key: str, value_cols: list[str]) -> DataFrame | None:
-    """The current version of every key: key, bucket, slot and values."""
-    commit = last_commit(spark, path)
-    return None if commit is None else latest_per_key(read_parts(spark, path, commit), [key, "bucket"], value_cols)
-
-
-def upsert_latest(
-    spark: SparkSession,
-    path: str,
-    versions: DataFrame,
-    key: str,
-    value_cols: list[str],
-    batch_id: int,
-    buckets: int,
-) -> DataFrame | None:
-    """Merges ``versions`` (key, slot, values) into the table at ``path``.
-
-    Returns the rows that this batch changed: key, bucket, slot, values and
-    ``prev`` (the replaced version, null for a new key); None for an empty
-    batch on a filled table. A version replaces the stored one only when it is
-    newer (by slot, then by its values in order), so late versions never undo
-    newer state and repeated deliveries change nothing.
+def start_stream(
+    rows: DataFrame, apply: Callable[[DataFrame, str, int], None], checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    """Starts the query that calls ``apply`` with every micro-batch, the stream's
+    writer name and the batch's number.
 
-    Rows are stored in the order of ``bucket``, a hash of the key, so a batch
-    skips the stored row groups of buckets that its keys don't fall into.
+    With ``available_now`` the query processes what is there and stops; without it, it
+    keeps running on new input.
     """
-    cols = ["slot", *value_cols]
-    new = materialize(latest_per_key(versions, [key], value_cols).withColumn("bucket", bucket_of(F.col(key), buckets)))
-    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-    version = F.struct(*cols)
-    before = last_commit(spark, path, batch_id)
-    if not touched and before is not None:
-        return None
-    if before is None:
-        changed = new.withColumn("prev", F.when(F.lit(False), version))
-    else:
-        stored = read_parts(spark, path, before).where(F.col("bucket").isin(touched))
-        stored = latest_per_key(stored, [key], value_cols).select(key, version.alias("prev"))
-        changed = new.join(stored, key, "left").where(F.col("prev").isNull() | (version > F.col("prev")))
-
-    def by_bucket(rows: DataFrame) -> DataFrame:
-        return rows.select(key, "bucket", *cols, "prev").repartition("bucket").sortWithinPartitions("bucket")
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return by_bucket(latest_per_key(rows, [key, "bucket"], value_cols).withColumn("prev", F.when(F.lit(False), version)))
-
-    return add_part(spark, path, by_bucket(changed), batch_id, merge)
+    work_dir(rows.sparkSession)
+    name: Future[str] = Future()
+    writer = rows.writeStream.foreachBatch(lambda batch, number: apply(batch, name.result(), number))
+    writer = writer.option("checkpointLocation", checkpoint)
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+    # The id persists across restarts from the same checkpoint.
+    name.set_result(f"stream-{query.id}")
+    return query
+
+
+def latest_per_key(versions: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Per key, the version with the largest slot, then the largest values in order."""
+    return versions.groupBy(*keys).agg(F.max(F.struct("slot", *values)).alias("_v")).select(*keys, "_v.*")
+
+
+def newer_rows(log: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The rows of an account log that a table of its versions may lack: those above
+    its largest slot, and late ones, which reached the log after the last row that the
+    table knows (or up to :data:`ARRIVAL_SLACK` before it, as clocks differ)."""
+    if stored is None:
+        return log
+    slot, arrived = stored.agg(F.max("slot"), F.max("written_at")).first()
+    if slot is None:
+        return log
+    known: Column = (F.col("slot") <= slot) & (F.col("written_at") < F.lit(arrived - ARRIVAL_SLACK))
+    return log.where(~F.coalesce(known, F.lit(False)))

@@ -1,126 +1,67 @@
 """Pool valuation kept current from account versions, by micro-batch or
-from a stored valuation plus only the newer rows.
+from stored account states plus only the newer rows.
 
-State, under one root (see :mod:`stakelens.streaming.state`):
-
-* ``accounts``: per address the newest narrow version (slot, lamports,
-  pool-record LP supply, controlling key and stake of a stake account), each
-  with the version it replaced;
-* ``valuation``: the valuation, committed under the slot it covers.
-
-A pool's delegated stake is the sum of all new contributions minus the
-replaced ones, so a stake account that is closed or moves to another pool
-leaves its old pool's total, and summing needs no shuffle of single accounts.
+The state is one table (see :mod:`stakelens.streaming.state`) of narrow versions:
+slot, lamports, a pool record's LP supply, and a stake account's controlling key and
+stake. The valuation reads each address's latest one, so a stake account that is
+closed or moves to another pool leaves its old pool's total.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stakelens.functions.decimals import ASSETS, U64
 from stakelens.operators import valuation as V
-from stakelens.operators.decode import is_pool_record, pool_fields, stake_fields
-from stakelens.session import materialize, work_dir
+from stakelens.session import materialize
 from stakelens.sources.programs import Programs
-from stakelens.streaming.state import commit_parts, last_commit, latest_per_key, read_parts, upsert_latest, write_part
-
-NARROW = ["written_at", "lamports", "lp", "stake_pool", "stake", "delegated"]
-
-
-def narrow_versions(versions: DataFrame, programs: Programs) -> DataFrame:
-    """What valuation needs of each version: address, slot and NARROW."""
-    data = F.col("data")
-    live = F.col("lamports") != 0
-    is_pool = live & (F.col("owner") == F.lit(bytearray(programs.id("pool")))) & is_pool_record(data)
-    stake = stake_fields(data, F.col("parsed"))
-    is_stake = live & (F.col("owner") == F.lit(bytearray(programs.id("stake")))) & stake["has_pool_key"]
-    return versions.select(
-        "address",
-        "slot",
-        "written_at",
-        "lamports",
-        F.when(is_pool, pool_fields(data)["total_lp_tokens"]).alias("lp"),
-        F.when(is_stake, stake["pool"]).alias("stake_pool"),
-        F.when(is_stake, F.coalesce(stake["stake"], F.lit(Decimal(0)).cast(U64))).alias("stake"),
-        F.when(is_stake, stake["stake"].isNotNull()).alias("delegated"),
-    )
-
-
-def _contribution(version, sign: int) -> DataFrame:
-    return (
-        version.where(F.col("stake_pool").isNotNull())
-        .select(
-            F.col("stake_pool").alias("pool"),
-            (F.col("stake").cast(ASSETS) * sign).alias("delegated"),
-            F.when(F.col("delegated"), 0).otherwise(sign).cast("bigint").alias("undelegated_accounts"),
-        )
-    )
-
-
-def apply_versions(
-    spark: SparkSession, root: str, versions: DataFrame, batch_id: int, programs: Programs, buckets: int = 64
-) -> None:
-    """Applies one batch of raw account versions to the valuation state."""
-    upsert_latest(spark, f"{root}/accounts", narrow_versions(versions, programs), "address", NARROW, batch_id, buckets)
-
-
-def valuation_from_state(spark: SparkSession, root: str, programs: Programs) -> DataFrame:
+from stakelens.streaming.state import add_batch, latest_per_key, newer_rows, read_table, start_stream
+
+
+def apply_versions(path: str, versions: DataFrame, programs: Programs, writer: str | None = None, batch: int = 0) -> None:
+    """Adds one batch of raw account versions to the state table."""
+    narrow = V.narrow_versions(versions, programs)
+    add_batch(latest_per_key(narrow, ["address"], V.NARROW), path, writer, batch)
+
+
+def valuation_from_state(spark: SparkSession, path: str, programs: Programs) -> DataFrame:
     """pool_valuation (binary pool key) from the stored accounts."""
-    path = f"{root}/accounts"
-    changes = read_parts(spark, path, last_commit(spark, path))
-    accounts = materialize(latest_per_key(changes, ["address"], ["written_at", "lamports", "lp"]).where(F.col("lamports") != 0))
+    accounts = latest_per_key(spark.read.parquet(path), ["address"], V.NARROW).where(F.col("lamports") != 0)
+    accounts = materialize(accounts)
     pools = accounts.where(F.col("lp").isNotNull()).select("address", F.col("lp").alias("total_lp_tokens"))
     pools = materialize(V.with_vault_keys(pools, programs))
-    vaults = accounts.join(pools.select(F.col("vault").alias("address")), "address", "left_semi")
-    replaced = changes.where(F.col("prev").isNotNull()).select("prev.*")
-    delegated = (
-        _contribution(changes, 1)
-        .unionByName(_contribution(replaced, -1))
-        .groupBy("pool")
-        .agg(F.sum("delegated").cast(ASSETS).alias("delegated"), F.sum("undelegated_accounts").alias("undelegated_accounts"))
-    )
-    return V.with_share_price(V.pool_assets(pools, vaults.select("address", "lamports"), delegated))
-
-
-def start_valuation_stream(
-    versions: DataFrame, programs: Programs, root: str, checkpoint: str, buckets: int = 64, available_now: bool = True
-) -> StreamingQuery:
-    """Starts the query that applies streamed account versions to the state under ``root``."""
-    work_dir(versions.sparkSession)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_versions(batch.sparkSession, root, batch, batch_id, programs, buckets)
-
-    writer = versions.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def incremental_valuation(
-    spark: SparkSession, log: DataFrame, programs: Programs, root: str, slot: int, buckets: int = 64
-) -> DataFrame:
-    """The current valuation, from the one stored under ``root`` and only the
-    log rows above the slot that it covers.
-
-    Where nothing is stored yet, the valuation at ``slot`` is built and stored
-    first. A call that was stopped is made good by the next one.
+    vaults = accounts.join(pools.select(F.col("vault").alias("address")), "address", "left_semi").select("address", "lamports")
+    stakes = accounts.where(F.col("stake_pool").isNotNull()).select("address", F.col("stake_pool").alias("pool"), "stake")
+    return V.with_share_price(V.pool_assets(pools, vaults, V.sum_delegated_stake(stakes)))
+
+
+def start_valuation_stream(versions: DataFrame, programs: Programs, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Starts the query that adds streamed account versions to the state at ``path``."""
+
+    def apply(batch: DataFrame, writer: str, number: int) -> None:
+        apply_versions(path, batch, programs, writer, number)
+
+    return start_stream(versions, apply, checkpoint, available_now)
+
+
+def incremental_valuation(spark: SparkSession, log: DataFrame, programs: Programs, root: str, slot: int) -> DataFrame:
+    """The current valuation, from the account states stored under ``root`` and only
+    the log rows that they lack: newer ones, and late ones of any slot.
+
+    Where nothing is stored yet, the states at ``slot`` are stored first. Each call
+    stores its valuation with the slot that it covers (``covered_slot``). A call that
+    was stopped is made good by the next one.
     """
-    work_dir(spark)
-    path = f"{root}/valuation"
-
-    def advance(versions: DataFrame, covered: int) -> None:
-        apply_versions(spark, root, versions, covered, programs, buckets)
-        commit_parts(spark, path, covered, [write_part(valuation_from_state(spark, root, programs), path)])
-
-    stored = last_commit(spark, path)
-    if stored is None:
-        advance(log.where(F.col("slot") <= slot), slot)
-    newer = log.where(F.col("slot") > (slot if stored is None else stored["batch_id"]))
-    newest = newer.agg(F.max("slot")).first()[0]
-    if newest is not None:
-        advance(newer, newest)
-    return read_parts(spark, path, last_commit(spark, path))
+    states, valuations = f"{root}/accounts", f"{root}/valuation"
+
+    def value(versions: DataFrame) -> DataFrame:
+        apply_versions(states, versions, programs)
+        covered = spark.read.parquet(states).agg(F.max("slot")).first()[0]
+        valued = materialize(valuation_from_state(spark, states, programs).withColumn("covered_slot", F.lit(covered).cast("bigint")))
+        add_batch(valued, valuations)
+        return valued.drop("covered_slot")
+
+    if read_table(spark, states) is None:
+        value(log.where(F.col("slot") <= slot))
+    return value(newer_rows(log, read_table(spark, states)))

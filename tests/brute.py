@@ -7,6 +7,7 @@ no code with the library except the derivation of program addresses
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import struct
@@ -225,3 +226,72 @@ def resolve_metadata(root: str) -> dict[str, tuple[str, dict | None]]:
         else:
             out[mint] = ("none", None)
     return out
+
+
+FIRST_SLOT, SLOTS_PER_DAY = 401_000_000, 216_000
+
+
+def log_days(root: str) -> list[tuple[dt.date, int]]:
+    """(day, its last slot) of every UTC day from the log's first slot to its last."""
+    slots = [r["slot"] for r in table(root, "account_states")]
+    days = range((min(slots) - FIRST_SLOT) // SLOTS_PER_DAY, (max(slots) - FIRST_SLOT) // SLOTS_PER_DAY + 1)
+    return [(dt.date(2026, 3, 1) + dt.timedelta(days=d), FIRST_SLOT + (d + 1) * SLOTS_PER_DAY - 1) for d in days]
+
+
+def asset_flows(root: str) -> set[tuple]:
+    """Each pool's daily flows, from two whole states a day."""
+    progs = programs(root)
+    pool_prog, stake_prog = progs["pool"][0], progs["stake"][0]
+
+    def stakes(state: dict) -> dict[bytes, tuple[bytes, int]]:
+        return {a: (r["data"][44:76], int(stake_of(r["parsed"]) or 0)) for a, r in state.items() if r["owner"] == stake_prog and len(r["data"]) >= 76}
+
+    out, before = set(), {}
+    for day, slot in log_days(root):
+        now = live_state(root, slot)
+        held, holds = stakes(before), stakes(now)
+        for pool, r in now.items():
+            if r["owner"] != pool_prog or len(r["data"]) < 227 or r["data"][:8] != POOL_TAG:
+                continue
+            vault, _ = find_program_address(b"sol_vault" + pool, pool_prog)
+            vaults = [int(s[vault]["lamports"]) if vault in s else 0 for s in (before, now)]
+            old = {a: n for a, (p, n) in held.items() if p == pool}
+            new = {a: n for a, (p, n) in holds.items() if p == pool}
+            flows = (
+                vaults[0] + sum(old.values()), vaults[1] - vaults[0], sum(n for a, n in new.items() if a not in old),
+                sum(n for a, n in old.items() if a not in new), sum(n - old[a] for a, n in new.items() if a in old), vaults[1] + sum(new.values()),
+            )
+            out.add((day, encode_bytes(pool), *map(Decimal, flows)))
+        before = now
+    return out
+
+
+def registry_entries(root: str, slot: int) -> dict[tuple[str, str], object]:
+    """What the registries hold at a slot, by dataset and address."""
+    progs, state = programs(root), live_state(root, slot)
+    out = {}
+    for a, r in state.items():
+        d = r["data"]
+        if r["owner"] == progs["dst"][0] and len(d) >= 204:
+            dst, _ = find_program_address(b"dst_info" + d[8:40], progs["dst"][0])
+            director = state.get(find_program_address(b"director" + dst, progs["director"][0])[0])
+            led = director is not None and director["owner"] == progs["director"][0] and len(director["data"]) >= 48
+            out["dst_registry", encode_bytes(a)] = (d[8:204], director["data"][8:48] if led else None)
+        for role, name in (("stake_pool_standard", "stake_pools_standard"), ("stake_pool_second", "stake_pools_second")):
+            kind, v = parse_json_text(r["parsed"])
+            if r["owner"] == progs[role][0] and kind == "object" and v.get("accountType") == 1:
+                out[name, encode_bytes(a)] = v
+    return out
+
+
+def registry_changes(root: str) -> set[tuple]:
+    """Entries that differ between two whole snapshots, for each day."""
+    out, before = set(), {}
+    for day, slot in log_days(root):
+        now = registry_entries(root, slot)
+        for key in before.keys() | now.keys():
+            if before.get(key) != now.get(key):
+                change = "added" if key not in before else "removed" if key not in now else "changed"
+                out.add((day, *key, change))
+        before = now
+    return out

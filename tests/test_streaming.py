@@ -2,6 +2,7 @@
 batch jobs over the same rows."""
 
 import datetime as dt
+import os
 
 import pytest
 from conftest import data_dir
@@ -14,10 +15,8 @@ from stakelens.plans import valuation as V
 from stakelens.sources.accounts import ACCOUNT_SCHEMA, last_slot_of_day
 from stakelens.sources.tables import TICKS_SCHEMA, Ledger
 from stakelens.streaming import accounts as SA
-from stakelens.streaming import state as ST
 from stakelens.streaming import prices as SP
 from stakelens.streaming import valuation as SV
-from stakelens.streaming.state import last_commit
 from stakelens.operators.keys import keys_to_text
 
 
@@ -60,8 +59,11 @@ def test_account_state_stream(spark, tmp_path, data_set):
     log = Ledger(spark, root).account_log
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
     run_in_two_parts(spark, log, "written_at", ACCOUNT_SCHEMA, tmp_path,
-                     lambda s: SA.start_account_state_stream(s, state, ckpt, buckets=8))
+                     lambda s: SA.start_account_state_stream(s, state, ckpt))
     assert rows(SA.live_accounts(spark, state)) == rows(A.account_snapshot(spark, root))
+    # The restarted stream went on under its own name.
+    written = spark.read.parquet(state).select("writer", "batch").distinct()
+    assert written.select("writer").distinct().count() == 1 < written.count()
 
 
 def test_replayed_batch_changes_nothing(spark, tmp_path):
@@ -69,15 +71,17 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     led = Ledger(spark, root)
     log = led.account_log
     state = str(tmp_path / "val")
+    stream = "made-up-stream"
     early = log.where(F.col("written_at") < F.lit(dt.datetime(2026, 3, 15)))
     late = log.where(F.col("written_at") >= F.lit(dt.datetime(2026, 3, 15)))
-    SV.apply_versions(spark, state, early, 0, led.programs, buckets=8)
-    SV.apply_versions(spark, state, late, 1, led.programs, buckets=8)
+    SV.apply_versions(state, early, led.programs, stream, 0)
+    SV.apply_versions(state, late, led.programs, stream, 1)
     once = rows(SV.valuation_from_state(spark, state, led.programs))
-    # Batch 1 runs again, as after a failure between its writes.
-    SV.apply_versions(spark, state, late, 1, led.programs, buckets=8)
+    # Batch 1 runs again, as after a failure before its progress was kept.
+    SV.apply_versions(state, late, led.programs, stream, 1)
     again = rows(SV.valuation_from_state(spark, state, led.programs))
     assert once == again
+    assert spark.read.parquet(state).select("writer", "batch").distinct().count() == 2
     full = keys_to_text(SV.valuation_from_state(spark, state, led.programs), "pool")
     want = V.pool_valuation(spark, root)
     cols = ["pool", "vault_lamports", "delegated", "undelegated_accounts", "assets", "total_lp_tokens", "price"]
@@ -89,7 +93,7 @@ def test_valuation_stream(spark, tmp_path):
     led = Ledger(spark, root)
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
     run_in_two_parts(spark, led.account_log, "written_at", ACCOUNT_SCHEMA, tmp_path,
-                     lambda s: SV.start_valuation_stream(s, led.programs, state, ckpt, buckets=8))
+                     lambda s: SV.start_valuation_stream(s, led.programs, state, ckpt))
     got = keys_to_text(SV.valuation_from_state(spark, state, led.programs), "pool")
     cols = ["pool", "assets", "total_lp_tokens", "price"]
     assert rows(got.select(*cols)) == rows(V.pool_valuation(spark, root).select(*cols))
@@ -139,50 +143,79 @@ def test_moved_and_closed_stake_leaves_old_pool(spark, tmp_path):
         rows = SV.valuation_from_state(spark, root, programs).collect()
         return {bytes(r.pool): r.delegated for r in rows}
 
-    SV.apply_versions(spark, root, spark.createDataFrame(batches[0], ACCOUNT_SCHEMA), 0, programs, buckets=4)
+    SV.apply_versions(root, spark.createDataFrame(batches[0], ACCOUNT_SCHEMA), programs, "made-up-stream", 0)
     assert sums() == {p1: Decimal(150), p2: Decimal(0)}
-    SV.apply_versions(spark, root, spark.createDataFrame(batches[1], ACCOUNT_SCHEMA), 1, programs, buckets=4)
+    SV.apply_versions(root, spark.createDataFrame(batches[1], ACCOUNT_SCHEMA), programs, "made-up-stream", 1)
     assert sums() == {p1: Decimal(0), p2: Decimal(100)}
-    SV.apply_versions(spark, root, spark.createDataFrame(batches[1], ACCOUNT_SCHEMA), 1, programs, buckets=4)
+    SV.apply_versions(root, spark.createDataFrame(batches[1], ACCOUNT_SCHEMA), programs, "made-up-stream", 1)
     assert sums() == {p1: Decimal(0), p2: Decimal(100)}
 
 
+VALUES = ["pool", "vault_lamports", "delegated", "assets", "total_lp_tokens", "price"]
+
+
 def test_incremental_valuation_goes_on_from_the_stored_one(spark, tmp_path):
-    root = data_dir("sf0.001")
-    led = Ledger(spark, root)
-    state, cols = str(tmp_path / "inc"), ["pool", "vault_lamports", "delegated", "assets", "total_lp_tokens", "price"]
+    led = Ledger(spark, data_dir("sf0.001"))
+    log, state = led.account_log, str(tmp_path / "inc")
     first, middle = last_slot_of_day("2026-03-10"), last_slot_of_day("2026-03-20")
-    early = SV.incremental_valuation(spark, led.account_log.where(F.col("slot") <= middle), led.programs, state, first, buckets=4)
-    assert rows(early.select(*cols)) == rows(VO.pool_valuation(led.account_log, led.programs, middle).select(*cols))
+
+    def check(part):
+        now = SV.incremental_valuation(spark, part, led.programs, state, first)
+        assert rows(now.select(*VALUES)) == rows(VO.pool_valuation(part, led.programs).select(*VALUES))
+
+    arrived = F.col("written_at") < F.lit(dt.datetime(2026, 3, 18))
+    check(log.where(arrived & (F.col("slot") <= middle)))
     # A stop after the accounts were stored, before the valuation was.
-    newer = led.account_log.where(F.col("slot") > middle)
-    SV.apply_versions(spark, state, newer.where(F.col("slot") <= middle + 500_000), middle + 500_000, led.programs, buckets=4)
-    covered = last_commit(spark, f"{state}/valuation")["batch_id"]
-    # Rows up to the covered slot are not read again.
-    now = SV.incremental_valuation(spark, led.account_log.where(F.col("slot") > covered), led.programs, state, first, buckets=4)
-    assert rows(now.select(*cols)) == rows(VO.pool_valuation(led.account_log, led.programs).select(*cols))
-
-
-def test_a_stop_before_the_commit_changes_nothing(spark, tmp_path, monkeypatch):
-    path = str(tmp_path / "t")
-    monkeypatch.setattr(ST, "MOST_PARTS", 2)
-
-    def batch(number, values):
-        ST.upsert_latest(spark, path, spark.createDataFrame(values, "k string, slot bigint, v int"), "k", ["v"], number, 4)
-
-    def current():
-        return {r.k: (r.slot, r.v) for r in ST.read_latest(spark, path, "k", ["v"]).collect()}
-
-    batch(0, [("a", 1, 1), ("b", 1, 1)])
-    with monkeypatch.context() as m:
-        m.setattr(ST, "commit_parts", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
-        with pytest.raises(OSError, match="stopped"):
-            batch(1, [("a", 2, 2)])
-    assert current() == {"a": (1, 1), "b": (1, 1)}
-    for _ in range(2):  # the batch and its replay
-        batch(1, [("a", 2, 2), ("b", 0, 9)])
-        assert current() == {"a": (2, 2), "b": (1, 1)}
-    for number in (2, 3, 4):  # parts are merged on the way
-        batch(number, [("c", number, number)])
-        assert current() == {"a": (2, 2), "b": (1, 1), "c": (number, number)}
-    assert len(ST.last_commit(spark, path)["parts"]) <= 2
+    SV.apply_versions(f"{state}/accounts", log.where(arrived & (F.col("slot") <= middle + 500)), led.programs)
+    # Now also rows that arrived late, below the slots covered before.
+    check(log)
+    check(log)
+    stored = spark.read.parquet(f"{state}/valuation").agg(F.min("covered_slot"), F.max("covered_slot")).first()
+    assert stored[0] <= first and stored[1] == log.agg(F.max("slot")).first()[0]
+
+
+def test_late_rows_below_the_covered_slot_count(spark, tmp_path):
+    led = Ledger(spark, data_dir("sf0.001"))
+    log = led.account_log
+    late = log.where(F.col("owner") == F.lit(bytearray(led.programs.id("stake")))).orderBy("slot").limit(40)
+    late = spark.createDataFrame([(*r[:6], dt.datetime(2026, 4, 3)) for r in late.collect()], ACCOUNT_SCHEMA)
+    early = log.join(late.select("address", "slot"), ["address", "slot"], "left_anti").select(*log.columns)
+    state, slot = str(tmp_path / "inc"), last_slot_of_day("2026-03-10")
+    before = SV.incremental_valuation(spark, early, led.programs, state, slot)
+    after = SV.incremental_valuation(spark, early.unionByName(late), led.programs, state, slot)
+    assert rows(after.select(*VALUES)) == rows(VO.pool_valuation(log, led.programs).select(*VALUES)) != rows(before.select(*VALUES))
+
+
+def test_jobs_and_streams_share_a_history_table(spark, tmp_path):
+    led = Ledger(spark, data_dir("sf0.001"))
+    table, quarantine = str(tmp_path / "h"), str(tmp_path / "q")
+    days = arrival_days(led.price_ticks, "received_at")
+    parts = split(led.price_ticks, "received_at", str(tmp_path / "ticks"), days)
+    third = len(parts) // 3
+
+    def stream(number, folders):
+        source = tmp_path / f"source{number}"
+        source.mkdir()
+        for folder in folders:
+            (source / os.path.basename(folder)).symlink_to(folder)
+        ticks = spark.readStream.schema(TICKS_SCHEMA).parquet(f"{source}/*")
+        SP.start_price_stream(ticks, led.history_docs, table, quarantine, str(tmp_path / f"checkpoint{number}")).awaitTermination()
+
+    SP.seed_history(table, led.history_docs)
+    SP.add_observations(table, HP.H.read_price_ticks(spark.read.parquet(*parts[:third]))[0])
+    # Two streams with checkpoints of their own: both count their batches from 0.
+    stream(1, parts[third : 2 * third])
+    stream(2, parts[2 * third :])
+    assert rows(SP.read_history(spark, table)) == rows(HP.upsert_daily_price(spark, led.root))
+
+
+def test_a_new_checkpoint_adds_to_a_filled_table(spark, tmp_path):
+    root = data_dir("sf0.001")
+    log = Ledger(spark, root).account_log
+    state = str(tmp_path / "state")
+    for i, part in enumerate((log.where("slot % 2 = 0"), log.where("slot % 2 = 1"))):
+        part.write.parquet(str(tmp_path / f"part{i}"))
+        versions = spark.readStream.schema(ACCOUNT_SCHEMA).parquet(str(tmp_path / f"part{i}"))
+        SA.start_account_state_stream(versions, state, str(tmp_path / f"checkpoint{i}")).awaitTermination()
+    assert rows(SA.live_accounts(spark, state)) == rows(A.account_snapshot(spark, root))
+    assert spark.read.parquet(state).select("writer").distinct().count() == 2
