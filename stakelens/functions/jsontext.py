@@ -100,7 +100,8 @@ def _documents_batch(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"status": status, "doc": docs, "fields": fields})
 
 
-_documents_udf = F.pandas_udf(_documents_batch, _DOC_TYPE)
+# Declared non-deterministic so that a filter on the result doesn't parse again.
+_documents_udf = F.pandas_udf(_documents_batch, _DOC_TYPE).asNondeterministic()
 
 
 def parse_json_document(text: Column) -> Column:
@@ -165,7 +166,7 @@ def _entries_batch(texts: pd.Series) -> pd.DataFrame:
     return out
 
 
-_entries_udf = F.pandas_udf(_entries_batch, _ENTRY_TYPE)
+_entries_udf = F.pandas_udf(_entries_batch, _ENTRY_TYPE).asNondeterministic()
 
 
 def parse_token_entry(text: Column) -> Column:
@@ -254,15 +255,20 @@ def quoted(text: Column) -> Column:
     return F.substring(j, 2, F.length(j) - 2)
 
 
+#: Spark's JSON reader accepts more than JSON unless told otherwise.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def whole_json(text: Column) -> Column:
     """The text if it is exactly one JSON value, else null.
 
-    Path functions stop reading once they have their value, so they would also
-    read from texts with junk at the end.  Only a complete value leaves both
-    numbers in second place.
+    Path functions stop reading once they have their value, and they accept single
+    quotes and raw control characters. Read as the first part of a list, strictly,
+    only a complete value leaves both numbers in second place.
     """
 
     def followed_by(number: str) -> Column:
-        return F.get_json_object(F.concat(F.lit("["), text, F.lit(f",{number}]")), "$[1]") == number
+        listed = F.from_json(F.concat(F.lit("["), text, F.lit(f",{number}]")), "array<string>", _STRICT)
+        return F.get(listed, 1) == number
 
     return F.when(followed_by("1") & followed_by("2"), text)

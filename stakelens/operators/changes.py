@@ -12,18 +12,13 @@ from pyspark.sql import functions as F
 from stakelens.operators.decode import DIRECTOR_SIZE, DST_SIZE
 from stakelens.operators.tokens import stake_pool_fields, with_dst_keys
 from stakelens.session import materialize
-from stakelens.sources.programs import STAKE_POOL_ROLES, Programs
+from stakelens.sources.programs import STAKE_POOL_DATASETS, Programs
 
 DST_REGISTRY = "dst_registry"
 #: Not a registry of its own: what a DST's entry says about its director.
 DIRECTOR = "director"
 
 
-def dataset_of(role: str) -> str:
-    """The published name of a stake-pool program's registry."""
-    return role.replace("stake_pool_", "stake_pools_")
-
-
 def _contents(programs: Programs) -> list[tuple[str, bytes, Column, Column]]:
     """(dataset, owner, whether an account is an entry, what is compared of it)."""
     data = F.col("data")
@@ -31,7 +26,7 @@ def _contents(programs: Programs) -> list[tuple[str, bytes, Column, Column]]:
     # Variants have sorted members and no spacing. They can't hold a repeated member;
     # such a text is compared as it is.
     text = F.coalesce(F.to_json(F.try_parse_json(parsed["fields"])), parsed["fields"]).cast("binary")
-    pools = [(dataset_of(r), programs.id(r), parsed["account_type"] == 1, text) for r in STAKE_POOL_ROLES if r in programs.ids]
+    pools = [(dataset, programs.id(r), parsed["account_type"] == 1, text) for r, dataset in STAKE_POOL_DATASETS.items() if r in programs.ids]
     return [
         (DST_REGISTRY, programs.id("dst"), F.length(data) >= DST_SIZE, F.substring(data, 9, DST_SIZE - 8)),
         (DIRECTOR, programs.id("director"), F.length(data) >= DIRECTOR_SIZE, F.substring(data, 9, DIRECTOR_SIZE - 8)),

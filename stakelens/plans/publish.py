@@ -14,11 +14,9 @@ from stakelens.operators import valuation as V
 from stakelens.operators.keys import keys_to_text
 from stakelens.plans.tokens import TokenJobs, dst_registry_rows, stake_pool_registry_rows
 from stakelens.session import fresh_dir, materialize
+from stakelens.sources.programs import STAKE_POOL_DATASETS
 from stakelens.sources.tables import Ledger
 
-# Published dataset of each stake-pool program role.
-STAKE_POOL_DATASETS = {"stake_pool_standard": "stake_pools_standard", "stake_pool_second": "stake_pools_second"}
-
 
 def registry_json_lines(t: TokenJobs) -> DataFrame:
     """Both registries as JSON lines: dataset, id, json."""

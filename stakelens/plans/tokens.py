@@ -80,7 +80,8 @@ class TokenJobs:
 
     @cached_property
     def mints(self) -> DataFrame:
-        return TK.referenced_mints(self.dsts, self.active_pools)
+        # Stored once: several joins read it, and its keys are converted in Python.
+        return materialize(TK.referenced_mints(self.dsts, self.active_pools))
 
     @cached_property
     def documents(self) -> DataFrame:

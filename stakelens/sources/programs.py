@@ -28,6 +28,9 @@ PROGRAMS_SCHEMA = T.StructType(
 # Roles whose accounts are stake pools, in output order.
 STAKE_POOL_ROLES = ("stake_pool_standard", "stake_pool_second")
 
+# Published registry of each stake-pool program.
+STAKE_POOL_DATASETS = {"stake_pool_standard": "stake_pools_standard", "stake_pool_second": "stake_pools_second"}
+
 # First eight bytes of the pool program's two record types.
 POOL_TAG = bytes.fromhex("f19a6d0411b16dbc")
 STAKE_INFO_TAG = bytes.fromhex("a89ff8e7366282cb")

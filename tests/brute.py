@@ -29,11 +29,13 @@ def programs(root: str) -> dict[str, tuple[bytes, str | None]]:
     return {r["role"]: (decode_text(r["program_id"]), r["seed"]) for r in table(root, "programs")}
 
 
-def live_state(root: str, upto_slot: int | None = None) -> dict[bytes, dict]:
+def live_state(root: str, upto_slot: int | None = None, arrived_before: dt.datetime | None = None) -> dict[bytes, dict]:
     best: dict[bytes, dict] = {}
     for r in table(root, "account_states"):
         if upto_slot is not None and r["slot"] > upto_slot:
             continue
+        if arrived_before is not None and r["written_at"].replace(tzinfo=None) >= arrived_before:
+            continue
         cur = best.get(r["address"])
         if cur is None or (r["slot"], r["written_at"]) > (cur["slot"], cur["written_at"]):
             best[r["address"]] = r
@@ -73,10 +75,10 @@ def exact_price(assets: int, supply: int) -> Decimal | None:
     return Decimal(f"{q8 // 10**8}.{q8 % 10**8:08d}")
 
 
-def pool_valuation(root: str, upto_slot: int | None = None) -> dict[str, tuple]:
+def pool_valuation(root: str, upto_slot: int | None = None, arrived_before: dt.datetime | None = None) -> dict[str, tuple]:
     progs = programs(root)
     pool_prog, stake_prog = progs["pool"][0], progs["stake"][0]
-    state = live_state(root, upto_slot)
+    state = live_state(root, upto_slot, arrived_before)
     sums: dict[bytes, list] = {}
     for a, r in state.items():
         if r["owner"] == stake_prog and len(r["data"]) >= 76:
@@ -295,3 +297,31 @@ def registry_changes(root: str) -> set[tuple]:
                 out.add((day, *key, change))
         before = now
     return out
+
+
+def registry_lines(root: str) -> dict[tuple[str, str], dict]:
+    """The published object of every registry row, by dataset and address."""
+    resolved = resolve_metadata(root)
+    state, progs = live_state(root), programs(root)
+    out = {}
+    for (dataset, address), entry in registry_entries(root, 2**62).items():
+        if dataset != "dst_registry":
+            source, metadata = resolved.get(entry.get("poolMint"), ("none", None))
+            out[dataset, address] = entry | {"stakePool": address} | ({} if source == "none" else {"metadata": metadata})
+            continue
+        d, led = entry
+        keys = {name: encode_bytes(d[i : i + 32]) for name, i in (("tokenMint", 0), ("operator", 32), ("partner", 64), ("vsolReserves", 96), ("pendingOperator", 164))}
+        fees = ("lifetimeOperatorFees", "unclaimedOperatorFees", "lifetimePartnerFees", "unclaimedPartnerFees")
+        amounts = {name: str(n) for name, n in zip(fees, struct.unpack_from("<4Q", d, 128), strict=True)}
+        dst, _ = find_program_address(b"dst_info" + d[:32], progs["dst"][0])
+        row = {
+            "address": address,
+            "data": keys | amounts | {"bump": d[160], "baseFee": d[161], "operatorFee": int.from_bytes(d[162:164], "big")},
+            "directorAddress": encode_bytes(find_program_address(b"director" + dst, progs["director"][0])[0]),
+            "metadata": {k: v for k, v in (resolved[keys["tokenMint"]][1] or {}).items() if k != "createdOn"},
+        }
+        if led is not None:
+            row["director"] = {"stakeTarget": encode_bytes(led[:32]), "lastUpdatedAt": str(int.from_bytes(led[32:40], "little", signed=True))}
+        out[dataset, address] = row
+    assert len(out) <= len(state)
+    return out

@@ -1,11 +1,15 @@
 """Publishing several datasets as one version."""
 
 import datetime as dt
+import json
 
+import brute
 import pytest
+from conftest import data_dir
 from pyspark.sql import functions as F
 
 from stakelens.operators import publish as P
+from stakelens.plans.publish import write_registry_json
 
 
 def test_versions_carry_and_fail_cleanly(spark, tmp_path):
@@ -61,3 +65,12 @@ def test_day_end_state_is_the_state_at_its_last_slot(spark):
     day_end = A.account_state_at_day_end(spark, root, "2026-03-10")
     assert day_end.agg(F.max("slot")).first()[0] <= 401_000_000 + 10 * 216_000 - 1
     assert day_end.count() == A.account_state_as_of(spark, root, 401_000_000 + 10 * 216_000 - 1).count()
+
+
+@pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
+def test_registry_lines_match_a_plain_version(spark, tmp_path, data_set):
+    root, out = data_dir(data_set), str(tmp_path / "lines")
+    lines = write_registry_json(spark, root, out).collect()
+    assert {(r.dataset, r.id): json.loads(r.json) for r in lines} == brute.registry_lines(root)
+    written = spark.read.text(out).select("dataset", "value").collect()
+    assert sorted(map(tuple, written)) == sorted((r.dataset, r.json) for r in lines)

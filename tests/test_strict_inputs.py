@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stakelens.functions.decimals import PLAIN_DECIMAL
 from stakelens.functions.jsontext import parse_json_document, parse_token_entry, whole_json
 from stakelens.operators.decode import stake_fields
+from stakelens.operators.tokens import stake_pool_fields
 from stakelens.plans.accounts import json_is_valid
 from stakelens.plans.publish import publish_snapshot, refresh_all
 from stakelens.plans.tokens import merge_metadata
@@ -26,6 +27,17 @@ def test_only_whole_json_is_valid(spark):
     assert column(spark, texts, json_is_valid) == [True, False, False, False, True, False, True, False, True]
     whole = column(spark, texts, whole_json)
     assert [w is not None for w in whole] == [True, False, False, False, True, False, True, False, False]
+    unusual = ["{'a':1}", '{"a":\'x\'}', '{"a":"x\ty"}', '{"a":"x\ny"}', '{"a":NaN}', "{a:1}", '{"a":01}', '{"a":1}//', '{"a":"\\x"}', '"\x01"']
+    assert column(spark, unusual, whole_json) == column(spark, unusual, lambda t: F.when(json_is_valid(t), t)) == [None] * len(unusual)
+    usual = [' {"a" : [1, 2.5e3, "\\u0000 é \\t", null, true, {}]}\n', "7", '"x"', "null", '{"n":' + "7" * 400 + "}"]
+    assert column(spark, usual, whole_json) == usual
+
+
+def test_accounts_without_strict_json_have_no_stake_mint_or_type(spark):
+    parsed = ["{'info':{'stake':{'delegation':{'stake':'7'}}},'accountType':1,'poolMint':'m'}", '{"info":{"stake":{"delegation":{"stake":"7"}}},"accountType":1,"poolMint":"m","note":"a\tb"}']
+    assert column(spark, parsed, lambda t: stake_fields(F.lit(b"\0" * 80), t)["stake"]) == [None, None]
+    for name, missing in (("account_type", 0), ("pool_mint", None), ("fields", None)):
+        assert column(spark, parsed, lambda t: stake_pool_fields(t)[name]) == [missing, missing]
 
 
 def test_stake_is_read_from_whole_json_only(spark):

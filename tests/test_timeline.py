@@ -57,6 +57,19 @@ def test_observed_prices_match_valuations_at_their_slots(spark):
         assert r.difference == (r.price - r.ledger_price if known else None)
 
 
+@pytest.mark.parametrize("data_set", DATA_SETS)
+def test_restated_prices_match_two_valuations_a_day(spark, data_set):
+    root, expected = data_dir(data_set), set()
+    for day, slot in brute.log_days(root):
+        midnight = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        then, now = brute.pool_valuation(root, slot, midnight), brute.pool_valuation(root, slot)
+        for pool in then.keys() | now.keys():
+            a, b = (valued[pool][-1] if pool in valued else None for valued in (then, now))
+            if a != b:
+                expected.add((day, pool, a, b, None if a is None or b is None else b - a))
+    assert expected and tuples(V.price_restatements(spark, root)) == expected
+
+
 @pytest.mark.parametrize("data_set", DATA_SETS)
 def test_stored_days_equal_the_state_at_their_end(spark, tmp_path, data_set):
     root, out = data_dir(data_set), str(tmp_path / "days")
@@ -117,6 +130,6 @@ def test_an_empty_log_gives_no_rows(spark, tmp_path):
     for name in ("account_states", "programs", "price_ticks"):
         rows = spark.read.parquet(f"{root}/{name}.parquet")
         (rows.limit(0) if name == "account_states" else rows).write.parquet(str(tmp_path / f"{name}.parquet"))
-    for job in (V.pool_asset_flows, TK.registry_daily_changes, A.account_snapshot_by_day, A.account_snapshot):
+    for job in (V.pool_asset_flows, V.price_restatements, TK.registry_daily_changes, A.account_snapshot_by_day, A.account_snapshot):
         assert job(spark, str(tmp_path)).count() == 0
     assert V.price_observation_audit(spark, str(tmp_path)).where("ledger_price IS NOT NULL").count() == 0
