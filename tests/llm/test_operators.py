@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -226,7 +227,7 @@ def test_main_text_leaves_page_furniture_out(spark):
 
 
 def test_main_text_survives_names_of_layouts_and_states():
-    tree, text = mainpage.fit_tree(mainpage.LABELLED_BLOCKS), prose(1, 60)
+    text = prose(1, 60)
     article = f"<h1>A title</h1><p>{text}</p>"
     around = "<nav><a href=/>Home</a></nav>{}<div class=sidebar><p>Other stories of the week</p></div>"
     for page in (
@@ -235,9 +236,31 @@ def test_main_text_survives_names_of_layouts_and_states():
         f'<div class="page--no-ads"><article>{article}</article></div>',
         f'<div class="social story"><article>{article}</article></div>',
     ):
-        assert mainpage.main_text(around.format(page), tree) == f"A title\n{text}", page
+        assert mainpage.main_text(around.format(page)) == f"A title\n{text}", page
     comments = f'<section class="comments"><p>{prose(2, 90)}</p><p>{prose(3, 90)}</p></section>'
-    assert mainpage.main_text(f"<article>{article}{comments}</article>", tree) == f"A title\n{text}"
+    assert mainpage.main_text(f"<article>{article}{comments}</article>") == f"A title\n{text}"
+
+
+def test_main_text_keeps_all_of_an_article():
+    text = prose(1, 60)
+    cases = {
+        '<div class="share-price-table"><table><tr><td>ABC<td>4.5</table></div>': ["ABC", "4.5"],
+        '<div class="notice-period"><p>Three months</p></div>': ["Three months"],
+        "<ul><li><a href=a>First source</a><li><a href=b>Second source</a></ul>": ["First source", "Second source"],
+    }
+    around = '<nav><a href=x>Home</a></nav><div class="ad-slot">Buy this now and save</div><article><h1>A title</h1><p>{}</p>{}</article><div class="comments-area"><p>{}</p></div>'
+    for part, lines in cases.items():
+        for comment in ("So true", prose(2, 3000)):
+            assert mainpage.main_text(around.format(text, part, comment)).split("\n") == ["A title", text, *lines]
+    assert mainpage.main_text('<div class="ad">Buy this now, only today</div><article><h1>Two words</h1></article>') == "Two words"
+
+
+@pytest.mark.parametrize("part", ["<a", '<a "', "<div class=ad>", "<ul><li>", "</div><ul>", "<!", "<!--", """<b "'>""", "<p>x", "<script>", "&", "<"])
+def test_malformed_pages_take_time_in_proportion(part):
+    started = time.monotonic()
+    mainpage.main_text(part * (1_000_000 // len(part)))
+    assert time.monotonic() - started < 20
+
 
 
 def arc_file(version: str, records: list[tuple[str, bytes]]) -> bytes:
@@ -296,3 +319,19 @@ def test_pipeline_stages_keep_the_columns(spark):
         assert kept.columns == documents.columns and 0 < kept.count() <= docs.count(), name
         docs = kept
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).select("doc_id").distinct().count() == docs.count()
+
+
+def test_main_text_of_pages_with_and_without_helpful_markup():
+    """All kinds of furniture, as elements and as named boxes, around articles of any length."""
+    rest = "<div><a href=x>Home</a></div><div><a href=y>All our topics</a></div>"
+    kinds = ["nav", "footer", "aside", "form", "div class=sidebar", "section id='site-footer'", "div class='cookie-notice'", "div role=banner", "ul class='related-posts'"]
+    for words in (3, 12, 25, 70, 400):
+        article = "".join(f"<p>{prose(i, words)}</p>" for i in range(4))
+        expected = "\n".join(prose(i, words) for i in range(4))
+        for i, kind in enumerate(kinds):
+            for size in (2, 9, 17, 30, 80):
+                furniture = f"<{kind}><p>{prose(50 + i, size)}</p></{kind.split()[0]}>"
+                for page in (f"{furniture}<article>{article}</article>", f"{rest}<main>{article}</main>{furniture}"):
+                    assert mainpage.main_text(page) == expected, (words, kind, size)
+        if words >= 25:
+            assert mainpage.main_text(f"{rest}<div>{article}</div>{rest}") == expected
