@@ -329,7 +329,8 @@ def test_main_text_of_pages_with_and_without_helpful_markup():
         article = "".join(f"<p>{prose(i, words)}</p>" for i in range(4))
         expected = "\n".join(prose(i, words) for i in range(4))
         for i, kind in enumerate(kinds):
-            for size in (2, 9, 17, 30, 80):
+            # A box with nearly all of a page's text is its article, whatever its name.
+            for size in (2, 9, 17, 30, 80 if words > 3 else 20):
                 furniture = f"<{kind}><p>{prose(50 + i, size)}</p></{kind.split()[0]}>"
                 for page in (f"{furniture}<article>{article}</article>", f"{rest}<main>{article}</main>{furniture}"):
                     assert mainpage.main_text(page) == expected, (words, kind, size)
