@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from stakelens.llm import languages, neardup, packing, quality, queries
 from stakelens.session import fresh_dir
 
-#: Texts of fewer characters have too few n-grams to reject them by language.
-SHORT_TEXT = 50
 #: Least part of a text's recognised n-grams that one language must hold.
 LEAST_LANGUAGE_PART = 0.3
 #: Least part of all n-grams of a text that its language must hold. Labelled
 #: documents reach 0.48 and more, gibberish and other languages 0.11 at most.
 LEAST_COVERAGE = 0.3
+#: Both bounds are lowered by this over the root of a text's n-grams: what a few
+#: n-grams show may be chance.
+DOUBT = 1.5
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,12 +31,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a letter, and longer ones that no language of
-    the corpus accounts for."""
-    found = languages.identified(languages.fit(docs, F.lit(True)), F.col("text"))
-    accounted = (found["score"] >= LEAST_LANGUAGE_PART) & (found["coverage"] >= LEAST_COVERAGE)
-    known = (found["lang"] != "und") & (accounted | (F.length("text") < SHORT_TEXT))
-    return docs.where(known)
+    """Drops documents without a letter, and those that no language of the corpus
+    accounts for. Where no document has a language, nothing is known to tell them
+    apart by, and all stay."""
+    filters = languages.fit(docs, F.lit(True))
+    if not filters.languages:
+        return docs
+    found = languages.identified(filters, F.col("text"))
+    doubt = F.lit(DOUBT) / F.sqrt(F.greatest(found["grams"], F.lit(1.0)))
+    accounted = (found["score"] >= LEAST_LANGUAGE_PART - doubt) & (found["coverage"] >= LEAST_COVERAGE - doubt)
+    return docs.where((found["lang"] != "und") & accounted)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

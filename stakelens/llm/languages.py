@@ -129,16 +129,16 @@ def fit(documents: DataFrame, usable: Column, key: str = "doc_id", text: str = "
 
 
 def identified(filters: LanguageFilters, text: Column) -> Column:
-    """A struct of ``lang``, ``score`` and ``coverage`` for each whole text (0
-    to 1: the language's part of all corrected hits, and the part of all the
-    text's n-grams that the language holds).
+    """A struct of ``lang``, ``score``, ``coverage`` and ``grams`` for each whole
+    text (0 to 1: the language's part of all corrected hits, and the part of all
+    the text's n-grams that the language holds; and the number of the latter).
 
     Texts that are null or have no letter are ``und`` with score 0. A text with
     letters but without a known n-gram gets the first language, with score 0;
     equal hits go to the first language in alphabetical order.
     """
 
-    @F.arrow_udf("lang string, score double, coverage double")
+    @F.arrow_udf("lang string, score double, coverage double, grams double")
     def named(texts: pa.Array, lettered: pa.Array) -> pa.Array:
         known = np.zeros(len(texts), bool) if not filters.languages else pc.fill_null(lettered, False).to_numpy(zero_copy_only=False)
         hits, totals = filters.count(texts)
@@ -146,6 +146,6 @@ def identified(filters: LanguageFilters, text: Column) -> Column:
         own = hits[np.arange(len(best)), best]
         part, covered = own / np.maximum(hits.sum(axis=1), 1e-9), own / np.maximum(totals, 1)
         names = pa.array([*filters.languages, "und"])
-        return pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(np.where(known, part, 0.0)), pa.array(covered)], ["lang", "score", "coverage"])
+        return pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(np.where(known, part, 0.0)), pa.array(covered), pa.array(totals)], ["lang", "score", "coverage", "grams"])
 
     return named(text, text.rlike(r"\p{L}"))

@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +36,14 @@ LISTS = 12
 #: Neighbours in a list that a document is compared with at once, on either
 #: side; lists of more than REACH + 1 documents are then compared in blocks.
 REACH = 8
-#: Estimated similarity from which two documents belong to one family: far
-#: below any that counts, for a sketch is a sample.
-FAMILY = 0.35
+#: Estimated similarity from which two documents belong to one family: far below any
+#: that counts, for a sketch is a sample. Two sets with similarity 0.75 fall below it
+#: with a probability of 4e-8 (at most 5 of 24 values in common, where 18 are expected).
+FAMILY = 0.25
 #: Documents of one family or long list in a block.
 BLOCK = 1024
+#: Tasks that the rows of one list are dealt to where they are looked up.
+SPREAD = 32
 #: Pairs whose sketches are merged at a time.
 PAIRS = 1 << 15
 #: Bits of the filter that spares the second pass most unlinked documents.
@@ -196,6 +200,13 @@ def vaguely_alike(marks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate((a, x[close])), np.concatenate((b, y[close]))
 
 
+def _spread_join(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """Inner join with a table of distinct keys, in which the rows of one key go to
+    SPREAD tasks: its row there is repeated for each."""
+    repeated = few.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int")).join(repeated, [key, "salt"]).drop("salt")
+
+
 def _in_blocks(members: DataFrame, group: str) -> DataFrame:
     """The members (``id``, ``group``, ``blocks`` of the group, and others) once
     for each block of their group, with the numbers ``i`` and ``j`` of the two
@@ -245,20 +256,21 @@ def near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5, key
     ``kept`` (whether that is its own).
 
     Null texts and texts without words have no shingles and no links. Repeated
-    keys count as one node of the graph. An empty table gives no rows. ``key``
-    must be an integer.
+    keys count as one node of the graph; a row without key has no links and no
+    component. An empty table gives no rows. ``key`` must be an integer.
     """
     rows = documents.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     sketches = materialize(_sketches(rows, words))
     classes = materialize(
-        sketches.where("set is not null").groupBy("set").agg(F.min(F.struct("id", "size", "sketch")).alias("x")).select("set", "x.id", "x.size", "x.sketch")
+        sketches.where("set is not null and id is not null").groupBy("set").agg(F.min(F.struct("id", "size", "sketch")).alias("x")).select("set", "x.id", "x.size", "x.sketch")
     )
     lists = classes.select("id", "size", "sketch").mapInArrow(_lists, "value bigint, id bigint, size bigint, sketch binary")
     ranges = lists.repartitionByRange("value", "sketch").sortWithinPartitions("value", "sketch", "id")
     near = materialize(ranges.mapInArrow(_neighbours, "a bigint, b bigint, open bigint"))
-    unfinished = materialize(lists.join(near.where("open is not null").select(F.col("open").alias("value")).distinct(), "value").select("value", "id", "sketch"))
+    unfinished = near.where("open is not null").select(F.col("open").alias("value")).distinct()
+    unfinished = materialize(_spread_join(lists, unfinished, "value").select("value", "id", "sketch"))
     lengths = unfinished.groupBy("value").agg(F.count("*").alias("length")).where("length > 1").select("value", F.ceil(F.col("length") / BLOCK).alias("blocks"))
-    met = _in_blocks(unfinished.join(lengths, "value"), "value").repartition("value", "i", "j").sortWithinPartitions("value", "i", "j")
+    met = _in_blocks(_spread_join(unfinished, lengths, "value"), "value").repartition("value", "i", "j").sortWithinPartitions("value", "i", "j")
     far = met.mapInArrow(_compare(vaguely_alike), "a bigint, b bigint")
     family = components(near.where("open is null").select("a", "b").union(far))
     sizes = family.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -274,13 +286,13 @@ def near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5, key
             yield pa.RecordBatch.from_arrays([part.column(0), sets], names=["id", "shingles"])
 
     grouped = _in_blocks(members, "family")
-    sets = rows.mapInArrow(full_sets, "id bigint, shingles binary")
+    sets = rows.where("id is not null").mapInArrow(full_sets, "id bigint, shingles binary")
     compared = grouped.join(sets, "id").select("family", "i", "j", "id", "shingles").repartition("family", "i", "j").sortWithinPartitions("family", "i", "j")
     links = components(compared.mapInArrow(_compare(lambda sets: linked(sets, percent)), "a bigint, b bigint"))
     named = classes.select("set", "id").join(links.withColumnRenamed("node", "id"), "id", "left").select("set", F.coalesce("component", "id").alias("component"))
-    component = F.coalesce("component", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return sketches.select("id", "size", "set").join(named, "set", "left").select(
-        F.col("id").alias(key), F.col("size").alias("n_shingles"), component.alias("component_id"), (component == F.col("id")).alias("kept")
+        F.col("id").alias(key), F.col("size").alias("n_shingles"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
     )
 
 
@@ -288,17 +300,20 @@ def drop_duplicates(documents: DataFrame, percent: int = 75, words: int = 5, key
     """The documents, with their columns, without those that have a
     near-duplicate with a smaller key (see :func:`near_duplicates`).
 
-    Rows that a bit map of the dropped keys rules out are passed on as they
-    are; only the others' texts are shuffled, to be looked up.
+    Of rows that share key and text one stays. Rows that share only the key are one
+    document, and stay or go together. Rows without key stay. A bit map of the dropped and the repeated keys
+    rules out most others; only the remaining rows' texts are shuffled, to be looked up.
     """
-    dropped = materialize(near_duplicates(documents, percent, words, key, text).where("not kept").select(F.col(key).alias("id")))
-    seen = _filter_of(dropped)
+    judged = near_duplicates(documents, percent, words, key, text).groupBy(key).agg(F.count("*").alias("rows"), F.min("kept").alias("kept"))
+    marked = materialize(judged.where(F.col(key).isNotNull() & F.expr("not kept or rows > 1")).select(F.col(key).alias("id"), "kept"))
+    seen = _filter_of(marked)
 
     @F.arrow_udf("boolean")
     def suspected(ids: pa.Array) -> pa.Array:
-        bit = _bits(ids.to_numpy())
+        bit = _bits(pc.fill_null(ids, -1).to_numpy())
         return pa.array((seen[bit >> 5] >> (bit & 31).astype(np.uint32) & 1).astype(bool))
 
     suspect = suspected(F.col(key).cast("bigint"))
-    looked_up = documents.where(suspect).join(dropped, F.col(key).cast("bigint") == F.col("id"), "left_anti")
+    dropped = marked.where("not kept").select(F.col("id").cast(documents.schema[key].dataType).alias(key))
+    looked_up = documents.where(suspect).join(dropped, key, "left_anti").dropDuplicates([key, text])
     return documents.where(~suspect).unionByName(looked_up)

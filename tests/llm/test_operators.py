@@ -306,13 +306,41 @@ def test_texts_in_no_language_of_the_corpus_are_dropped(spark):
     assert kept.where("doc_id >= 0").count() >= 0.999 * documents.where(F.col("text").rlike(r"\p{L}")).count()
 
 
+def test_pipeline_without_languages_and_with_short_texts(spark):
+    from conftest import data_dir
+
+    import corpus_pipeline
+
+    documents = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").select("doc_id", "text", "lang")
+    unknown = documents.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unknown, "").count() == documents.count()
+    # The first words of real texts stay, down to a few; made-up gibberish of any length above goes.
+    words = [r.text.split() for r in documents.where("lang is not null and length(text) > 300").orderBy("doc_id").limit(60).collect()]
+    draw = random.Random(2)
+    short = [(-1 - i, " ".join(w[5 : 5 + n]), None) for i, (w, n) in enumerate(zip(words, [2, 3, 5, 9, 14, 25] * 10, strict=False))]
+    strange = [(-1001 - i, "".join(draw.choices("bcdfghjklmnpqrstvwxyz  ", k=n)), None) for i, n in enumerate([60, 90, 200, 500] * 10)]
+    added = spark.createDataFrame(short + strange, documents.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, documents.unionByName(added), "")
+    assert kept.where("doc_id between -1000 and -1").count() >= 0.95 * len(short)
+    assert kept.where("doc_id < -1000").count() <= 0.05 * len(strange)
+
+
+def test_one_of_repeated_rows_stays(spark):
+    a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(5, a, 1), (5, a, 1), (5, a, 1), (7, a + " end", 2), (3, b, 3), (None, c, 4), (9, c, 5), (None, None, 6), (8, None, 7), (8, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, id int").repartition(4)
+    kept = neardup.drop_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted((rows[i] for i in (0, 4, 5, 6, 7, 8)), key=str)
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     from conftest import data_dir
 
     import corpus_pipeline
 
     folder = data_dir("sf0.001")
-    documents = spark.read.parquet(f"{folder}/documents.parquet").withColumn("pieces", F.lit(1))
+    documents = spark.read.parquet(f"{folder}/documents.parquet").withColumns({"pieces": F.lit(1), "id": F.col("lang"), "value": F.lit("x")})
     docs = documents
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, folder)
