@@ -43,7 +43,7 @@ FAMILY = 0.25
 #: Documents of one family or long list in a block.
 BLOCK = 1024
 #: Tasks that the rows of one list are dealt to where they are looked up.
-SPREAD = 32
+SPREAD = 8
 #: Pairs whose sketches are merged at a time.
 PAIRS = 1 << 15
 #: Bits of the filter that spares the second pass most unlinked documents.
