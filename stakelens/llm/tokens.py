@@ -1,10 +1,13 @@
-"""Token ids and token counts of whole texts, one encoding per distinct piece.
+"""Token ids and token counts of whole texts, one encoding per distinct pre-token.
 
-Texts are cut before every white-space character that follows a solid
-character. A byte-level BPE tokenizer never joins anything across such a cut,
-so the pieces can be encoded apart. Most pieces repeat: each distinct one is
-encoded once per slice of a batch, and a document's count is the sum of its
-pieces' counts.
+Texts are cut before every white-space character that follows a solid character. A
+byte-level BPE tokenizer never joins anything across such a cut, so these pre-tokens
+can be encoded apart, and most of them repeat.
+
+Counting needs no ids: every distinct pre-token of the corpus is encoded once, and a
+document's count is the sum over its pre-token frequencies, joined to their sizes. The
+most frequent pre-tokens, a bounded number, are joined in place; only the rare ones of
+each document are shuffled, so no frequent word gathers all documents in one task.
 """
 
 from __future__ import annotations
@@ -20,6 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.llm.textarrays import slices, text_buffer
+from stakelens.session import materialize
+
+#: Pre-tokens that are sent to every task, and their greatest length in bytes.
+COMMON = 1 << 16
+COMMON_BYTES = 1 << 10
 
 #: Text per dictionary of distinct pieces.
 DICTIONARY_BYTES = 1 << 22
@@ -47,6 +55,17 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def coded_pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """Per slice: each occurring piece's code, where each text's codes begin, and the
+    distinct pieces."""
+    for _, _, data, offsets in slices(texts, DICTIONARY_BYTES):
+        cuts = _cuts(data, offsets)
+        places = np.append(cuts, len(data))
+        pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts), [None, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
+        coded = pieces.dictionary_encode()
+        yield coded.indices.to_numpy(), np.searchsorted(cuts, offsets), coded.dictionary
+
+
 class BytePieces:
     """Encodes Arrow text columns exactly as ``tokenizers`` does with a
     byte-level BPE file (no special tokens added; strings of special tokens
@@ -100,39 +119,26 @@ class BytePieces:
         out[~owner] = np.fromiter((i for e in odd for i in e), np.uint32)
         return out, starts
 
-    def _slices(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per slice: each occurring piece's code, where each text's codes
-        begin, and the distinct pieces' ids with their starts."""
-        for _, _, data, offsets in slices(texts, DICTIONARY_BYTES):
-            cuts = _cuts(data, offsets)
-            places = np.append(cuts, len(data))
-            pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts), [None, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
-            coded = pieces.dictionary_encode()
-            ids, starts = self._encode_pieces(coded.dictionary) if len(cuts) else (np.zeros(0, np.uint32), np.zeros(1, np.int64))
-            yield coded.indices.to_numpy(), np.searchsorted(cuts, offsets), ids, starts
-
-    def _special(self, texts: pa.Array) -> np.ndarray:
+    def sizes_of(self, pieces: pa.Array) -> np.ndarray:
+        """Tokens of each piece."""
+        return np.diff(self._encode_pieces(pieces)[1]) if len(pieces) else np.zeros(0, np.int64)
+
+    def special(self, texts: pa.Array) -> np.ndarray:
         """Rows whose text holds the string of a special token."""
         found = np.zeros(len(texts), bool)
         for token in self.added:
             found |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
         return np.flatnonzero(found)
 
-    def counts(self, texts: pa.Array) -> np.ndarray:
-        """Tokens of each text; null and empty texts have none."""
-        out = []
-        for codes, firsts, _, starts in self._slices(texts):
-            sums = np.concatenate(([0], np.cumsum(np.diff(starts)[codes])))
-            out.append(np.diff(sums[firsts]))
-        counts = np.concatenate(out) if out else np.zeros(0, np.int64)
-        for i in self._special(texts).tolist():
-            counts[i] = len(self.whole.encode(texts[i].as_py(), add_special_tokens=False).ids)
-        return counts
+    def whole_count(self, text: str) -> int:
+        """Tokens of a text that may hold strings of special tokens."""
+        return len(self.whole.encode(text, add_special_tokens=False).ids)
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The token ids of each text, in row order."""
-        special, row = set(self._special(texts).tolist()), 0
-        for codes, firsts, ids, starts in self._slices(texts):
+        special, row = set(self.special(texts).tolist()), 0
+        for codes, firsts, pieces in coded_pieces(texts):
+            ids, starts = self._encode_pieces(pieces) if len(pieces) else (np.zeros(0, np.uint32), np.zeros(1, np.int64))
             sizes = np.diff(starts)[codes]
             ends = np.concatenate(([0], np.cumsum(sizes)))
             places = ends[firsts].tolist()
@@ -145,22 +151,70 @@ class BytePieces:
                 row += 1
 
 
-def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 1024, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Tokens of every whole text, without keeping any ids.
+def piece_sizes(texts: DataFrame, tokenizer: str) -> DataFrame:
+    """Every distinct pre-token of a table's only column: piece, n (its occurrences),
+    tokens."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for codes, _, pieces in coded_pieces(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pieces.cast(pa.binary()), pa.array(np.bincount(codes, minlength=len(pieces)))], names=["piece", "n"])
 
-    ``tokenizer`` is the path of a byte-level BPE file that every executor can
-    open. One pass over the texts, no shuffle. Returns ``key``, ``n_bytes``
-    (UTF-8), ``n_tokens`` and ``over_limit`` (more tokens than ``limit``), one
-    row per input row, repeated keys included. Null and empty texts have zero
-    bytes and tokens.
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = None
+        for batch in batches:
+            encoder = encoder or BytePieces(tokenizer)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(encoder.sizes_of(batch.column(0)))], names=["piece", "n", "tokens"])
+
+    found = texts.mapInArrow(distinct, "piece binary, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
+    return found.mapInArrow(encode, "piece binary, n bigint, tokens bigint")
+
+
+def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 1024, key: str = "doc_id", text: str = "text", common: int = COMMON) -> DataFrame:
+    """Tokens of every whole text, without making any ids.
+
+    ``tokenizer`` is the path of a byte-level BPE file that every executor can open.
+    Returns ``key``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more tokens
+    than ``limit``), one row per input row, repeated keys included. Null and empty texts
+    have zero bytes and tokens. A text that holds the string of a special token is
+    encoded whole. ``common`` is the number of pre-tokens joined in place.
     """
+    sizes = materialize(piece_sizes(documents.select(text), tokenizer))
+    most = sizes.where(F.length("piece") <= COMMON_BYTES).orderBy(F.desc("n"), "piece").limit(common).select("piece", "tokens").collect()
+    known, known_sizes = [bytes(r.piece) for r in most], np.array([0, *(r.tokens for r in most)], np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = BytePieces(tokenizer)
+        encoder, lookup = BytePieces(tokenizer), pa.array(known, pa.large_binary())
         for batch in batches:
-            texts = batch.column(1)
-            n = pieces.counts(texts)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(text_buffer(texts)[1])), pa.array(n), pa.array(n > limit)], names=[key, "n_bytes", "n_tokens", "over_limit"])
-
+            texts, first = batch.column(2), 0
+            tokens, whole = np.zeros(len(texts), np.int64), encoder.special(texts)
+            rare = []
+            for codes, firsts, pieces in coded_pieces(texts):
+                # 0 stands for a piece that isn't common.
+                place = pc.fill_null(pc.index_in(pieces, lookup), -1).to_numpy() + 1
+                sums = np.concatenate(([0], np.cumsum(known_sizes[place][codes])))
+                tokens[first : first + len(firsts) - 1] = np.diff(sums[firsts])
+                at = np.flatnonzero(place[codes] == 0)
+                owner = np.searchsorted(firsts, at, "right") - 1
+                pairs, n = np.unique(owner * len(pieces) + codes[at], return_counts=True)
+                owner, code = np.divmod(pairs, max(len(pieces), 1))
+                mine = ~np.isin(owner + first, whole)
+                rare.append((owner[mine] + first, pieces.take(pa.array(code[mine])).cast(pa.binary()), n[mine]))
+                first += len(firsts) - 1
+            for i in whole.tolist():
+                tokens[i] = encoder.whole_count(texts[i].as_py())
+            none = pa.nulls(len(texts), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.diff(text_buffer(texts)[1])), none, pa.array(tokens)], names=names)
+            for owner, piece, n in rare:
+                rows = pa.array(owner)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.nulls(len(rows), batch.column(1).type), pa.nulls(len(rows), pa.int64()), piece, pa.array(n)], names=names)
+
+    names = ["row", key, "n_bytes", "piece", "n"]
     kind = documents.schema[key].dataType.simpleString()
-    return documents.select(F.col(key), F.col(text)).mapInArrow(count, f"`{key}` {kind}, n_bytes bigint, n_tokens bigint, over_limit boolean")
+    numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key), F.col(text))
+    parts = materialize(numbered.mapInArrow(count, f"row bigint, `{key}` {kind}, n_bytes bigint, piece binary, n bigint"))
+    rare = parts.where("piece is not null").select("row", "piece", "n").join(sizes.select("piece", "tokens"), "piece")
+    rare = rare.groupBy("row").agg(F.sum(F.col("n") * F.col("tokens")).alias("more"))
+    n_tokens = F.col("n") + F.coalesce("more", F.lit(0))
+    counted = parts.where("piece is null").join(rare, "row", "left")
+    return counted.select(key, "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))

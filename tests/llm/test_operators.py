@@ -36,11 +36,12 @@ def texts_of(documents) -> dict:
     return {r.doc_id: r.text for r in documents.collect()}
 
 
-def test_token_counts_match_the_library(odd_documents):
+@pytest.mark.parametrize("common", [tokens.COMMON, 40, 1])
+def test_token_counts_match_the_library(odd_documents, common):
     from tokenizers import Tokenizer
 
     library, texts = Tokenizer.from_file(TOKENIZER), texts_of(odd_documents)
-    for r in tokens.count_tokens(odd_documents, TOKENIZER).collect():
+    for r in tokens.count_tokens(odd_documents, TOKENIZER, common=common).collect():
         text = texts[r.doc_id] or ""
         assert r.n_tokens == len(library.encode(text, add_special_tokens=False).ids)
         assert (r.n_bytes, r.over_limit) == (len(text.encode()), r.n_tokens > 1024)
@@ -52,7 +53,6 @@ def test_pieces_of_random_texts_match_the_library():
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(4000)]
     expected = [e.ids for e in encoder.whole.encode_batch(texts, add_special_tokens=False)]
     assert [i.tolist() for i in encoder.ids(pa.array(texts))] == expected
-    assert encoder.counts(pa.array(texts)).tolist() == [len(e) for e in expected]
 
 
 def best_fit(lengths: list[int], capacity: int) -> int:
