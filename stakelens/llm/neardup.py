@@ -173,12 +173,25 @@ def _common(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return sizes, common.astype(np.float64)
 
 
+def tied(close: np.ndarray) -> np.ndarray:
+    """The least position that each can reach, from a symmetric table of links. Needs
+    no list of the links, of which a block of copies has a million."""
+    root = np.arange(len(close))
+    while True:
+        new = np.array([min(root[row].min(initial=i), root[i]) for i, row in enumerate(close)])
+        while (new != new[new]).any():
+            new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
 def linked(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of sets whose intersection is at least ``percent`` of their
-    union, as two arrays of positions."""
+    """Links that tie together all sets with an intersection of at least ``percent``
+    of their union, as two arrays of positions."""
     sizes, common = _common(sets)
-    close = 100 * common >= percent * (sizes[:, None] + sizes[None] - common)
-    return np.nonzero(np.triu(close, 1))
+    root = tied(100 * common >= percent * (sizes[:, None] + sizes[None] - common))
+    return np.arange(len(sets)), root
 
 
 def vaguely_alike(marks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -189,15 +202,11 @@ def vaguely_alike(marks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     union = sizes[:, None] + sizes[None] - common
     least = FAMILY * np.minimum(union, SKETCH)
     # So many common values are surely among the least ones of the union.
-    sure = np.triu(common - np.maximum(union - SKETCH, 0) >= least, 1)
-    a, b = np.nonzero(sure)
-    root = np.arange(len(marks))
-    node, least_node = local_roots(a, b)
-    root[node] = least_node
+    root = tied(common - np.maximum(union - SKETCH, 0) >= least)
     x, y = np.nonzero(np.triu((common >= least) & (root[:, None] != root[None]), 1))
     close = [union_similarity(sketch[x[i : i + PAIRS]], sketch[y[i : i + PAIRS]]) >= FAMILY for i in range(0, len(x), PAIRS)]
     close = np.concatenate([np.zeros(0, bool), *close])
-    return np.concatenate((a, x[close])), np.concatenate((b, y[close]))
+    return np.concatenate((np.arange(len(marks)), x[close])), np.concatenate((root, y[close]))
 
 
 def _spread_join(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:

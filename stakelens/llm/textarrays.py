@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are worked on at a time.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, return.
 _SPACE = np.zeros(256, bool)
