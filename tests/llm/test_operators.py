@@ -160,6 +160,29 @@ def test_quality_is_learnt_from_pairs(spark):
     assert quality.fit(documents, labels.limit(0), F.lit(True)).score(np.zeros((1, quality.FEATURES)))[0] >= 0.5
 
 
+def test_quality_is_learnt_from_every_labelled_document(spark):
+    draw = random.Random(5)
+    rows = []
+    for i in range(13_000):
+        good = draw.random() < 0.6
+        rows.append((i, " ".join(draw.choices("ab cde FG h1 i, jk.".split(), [3, 3, 1 + (not good), 1, 1, 1], k=12)), int(good)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    model = quality.fit(table.select("doc_id", "text"), table.select("doc_id", "quality"), F.lit(True))
+    x, good = quality.features(pa.array([t for _, t, _ in rows])), np.array([q == 1 for _, _, q in rows])
+    assert np.allclose(model.mean, x.mean(axis=0), rtol=1e-9, atol=1e-12)
+    z = (x - x.mean(axis=0)) / model.spread
+    scores = z @ model.weights
+    assert abs(model.threshold - np.quantile(scores, 1 - good.mean())) < 1e-6
+    # At the best weights the pull of all pairs and the penalty cancel out.
+    loses = np.zeros(len(rows))
+    for i in np.flatnonzero(good):
+        chance = 1 / (1 + np.exp(scores[i] - scores[~good]))
+        loses[i] = chance.sum()
+        loses[~good] -= chance
+    slope = loses @ z / good.sum() / (~good).sum() - 1e-3 * model.weights
+    assert np.abs(model.weights).max() > 0.1 and np.abs(slope).max() < 1e-4
+
+
 def test_languages_are_told_apart(spark):
     words = {"aa": "kalo mire tona sevi laku".split(), "bb": "schtum grenz pfahl zwerg kraus".split()}
     draw = random.Random(1)
