@@ -82,6 +82,17 @@ def test_stored_days_equal_the_state_at_their_end(spark, tmp_path, data_set):
     assert same(days.where(F.col("day") == brute.log_days(root)[-1][0]).select(columns)) == same(A.account_snapshot(spark, root))
 
 
+def test_stored_days_are_compressed_well(spark, tmp_path):
+    draw = random.Random(4)
+    version = lambda day: (401_000_000 + day * 216_000, draw.randbytes(32), draw.randbytes(32), Decimal(5), b"", None, dt.datetime(2026, 3, 1))
+    log = spark.createDataFrame([version(i % 2) for i in range(3000)], ACCOUNT_SCHEMA)
+    log.write.parquet(str(tmp_path / "account_states.parquet"))
+    days = A.account_snapshot_by_day(spark, str(tmp_path), str(tmp_path / "days"))
+    assert days.count() == 1500 + 3000
+    # Two keys a row: 32 bytes each, or 44 characters of base58.
+    assert sum(f.stat().st_size for f in (tmp_path / "days").rglob("*.parquet")) < 4500 * 80
+
+
 # Made-up program ids.
 PROGRAMS = Programs({"pool": bytes([7]) * 32, "stake": bytes([8]) * 32}, {"pool": "sol_vault"})
 
