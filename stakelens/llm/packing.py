@@ -142,11 +142,13 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 1024, end: int =
     ranks = by_task.select("length", "task", F.coalesce(F.sum("number").over(earlier), F.lit(0)).alias("earlier"))
 
     # At most one row per length and a few runs each, whatever the number of
-    # pieces, so both tables can be sent to every task.
+    # pieces, so both tables can be sent to every task. As Arrow tables they reach
+    # Spark without Python workers of their own.
     starts = np.append(runs[:, 0], sum(totals.values()))
-    rows = [(int(n), int(a), int(b), int(q), int(e), int(o)) for (a, q, e, o, n), b in zip(runs, starts[1:], strict=True)]
-    table = documents.sparkSession.createDataFrame(rows, "length bigint, first bigint, next bigint, sequence bigint, each bigint, room_before bigint")
-    numbers = documents.sparkSession.createDataFrame([*before.items()], "length bigint, before bigint")
+    first, sequence, each, room_before, length = runs.T
+    spark = documents.sparkSession
+    table = spark.createDataFrame(pa.table({"length": length, "first": first, "next": starts[1:], "sequence": sequence, "each": each, "room_before": room_before}))
+    numbers = spark.createDataFrame(pa.table({"length": pa.array(before.keys(), pa.int64()), "before": pa.array(before.values(), pa.int64())}))
     number = F.col("nth") + F.col("earlier") + F.col("before")
     numbered = pieces.join(ranks.join(F.broadcast(numbers), "length"), ["length", "task"]).withColumn("number", number)
     place = F.col("number") - F.col("first")

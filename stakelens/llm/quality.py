@@ -214,9 +214,11 @@ def fit(documents: DataFrame, labels: DataFrame, usable: Column, key: str = "doc
             good = np.array(batch.column(0).to_pylist(), bool).tobytes()
             yield pa.RecordBatch.from_arrays([pa.array([good]), pa.array([b"".join(batch.column(1).to_pylist())])], names=["good", "x"])
 
-    # Features are far smaller than texts, so they are what is joined.
+    # Features are far smaller than texts, so they are what is joined. They are stored
+    # first: a task that also built the blocks would keep a second Python worker busy,
+    # and executors hold on to the memory of every worker they ever needed at once.
     kind = documents.schema[key].dataType.simpleString()
-    measured = documents.select(F.col(key), F.col(text)).mapInArrow(measure, f"`{key}` {kind}, x binary")
+    measured = materialize(documents.select(F.col(key), F.col(text)).mapInArrow(measure, f"`{key}` {kind}, x binary"))
     return fit_pairs(materialize(measured.join(known, key).select("is_good", "x").mapInArrow(block, "good binary, x binary")))
 
 

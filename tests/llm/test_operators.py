@@ -183,6 +183,26 @@ def test_quality_is_learnt_from_every_labelled_document(spark):
     assert np.abs(model.weights).max() > 0.1 and np.abs(slope).max() < 1e-4
 
 
+def test_no_task_of_the_quality_fit_needs_two_python_workers(spark, monkeypatch):
+    plans, store = [], quality.materialize
+
+    def stored(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(quality, "materialize", stored)
+    documents = spark.createDataFrame([(i, prose(i, 20)) for i in range(8)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id bigint, quality int")
+    quality.fit(documents, F.broadcast(labels), F.lit(True))
+    assert plans and all(plan.count("MapInArrow") == 1 for plan in plans)
+
+
+def test_sequences_are_laid_out_without_python_workers(spark):
+    documents = spark.createDataFrame([(1, "one"), (2, "two words")], "doc_id bigint, text string")
+    plan = packing.pack(documents, TOKENIZER)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("LocalTableScan") == 2
+
+
 def test_languages_are_told_apart(spark):
     words = {"aa": "kalo mire tona sevi laku".split(), "bb": "schtum grenz pfahl zwerg kraus".split()}
     draw = random.Random(1)
