publish_snapshot: value the pools once for both published versions

Symptom: publish_snapshot read the account log seven times and valued every pool twice, once for each version it publishes.
Evidence: on 0.11 GB it read 3,978,349 rows, shuffled 311 MB and took 958 CPU seconds a GB; the second valuation repeated the stages of the first.
Fix: the stored histories, the usable observations and the current prices are computed once, stored, and merged into both histories.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1693 -> 1172 s, shuffle 3.15 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 3.42 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 185 -> 218 MB; at 6 GB of input CPU 5820 -> 4511 s, shuffle 19.34 -> 12.45 GB, spill 0.00 -> 0.00 GB, read 34.97 -> 20.49 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 306 -> 306 MB; with hot keys, at 1 GB of input CPU 1441 -> 1199 s, shuffle 3.15 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 3.42 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 185 -> 218 MB.

@@ -4,6 +4,7 @@ the refresh that computes and publishes all four datasets together."""
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,31 +48,45 @@ def default_as_of(led: Ledger) -> dt.datetime:
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=newest)
 
 
-def history_at(led: Ledger, stored: DataFrame, as_of: dt.datetime) -> DataFrame:
+class PriceSources(NamedTuple):
+    """What a price history is merged from, each part computed once and stored."""
+
+    stored: DataFrame
+    observed: DataFrame
+    valued: DataFrame
+
+
+def price_sources(led: Ledger) -> PriceSources:
+    """Stored histories, usable price observations and the current valuation's prices.
+
+    The histories come first: an unreadable document fails the run here.
+    """
+    stored = materialize(H.read_price_history(led.history_docs))
+    observed = materialize(H.observations_by_day(H.read_price_ticks(led.price_ticks)[0]))
+    valuation = keys_to_text(V.pool_valuation(led.account_log, led.programs), "pool")
+    return PriceSources(stored, observed, materialize(valuation.select("pool", "price")))
+
+
+def history_at(sources: PriceSources, as_of: dt.datetime) -> DataFrame:
     """The stored history, merged with all price observations and with the
     current valuation's prices as observations at ``as_of`` (naive: UTC)."""
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
-    ticks = H.observations_by_day(H.read_price_ticks(led.price_ticks)[0])
-    valuation = keys_to_text(V.pool_valuation(led.account_log, led.programs), "pool")
     at = F.lit(as_of).cast("timestamp")
-    run = valuation.select("pool", H.utc_day(at).alias("day"), "price", at.alias("observed_at"))
-    return H.upsert_daily_price(stored, ticks.unionByName(run))
+    run = sources.valued.select("pool", H.utc_day(at).alias("day"), "price", at.alias("observed_at"))
+    return H.upsert_daily_price(sources.stored, sources.observed.unionByName(run))
 
 
-def refresh(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime) -> DataFrame:
+def refresh(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime, sources: PriceSources | None = None) -> DataFrame:
     """Computes the four datasets and publishes them as one version.
 
     The stored histories are read and checked first: an unreadable document
     fails the run before anything is written.  The current valuation's
     prices become observations at ``as_of`` and are merged with the stored
-    history and ticks.  Resolved metadata is persisted once and shared by
-    both registries.
+    history and ticks (``sources``, if the caller has them already).  Resolved
+    metadata is persisted once and shared by both registries.
     """
-    led = Ledger(spark, root)
-    stored = H.read_price_history(led.history_docs).persist()
-    stored.count()
-    history = history_at(led, stored, as_of)
+    history = history_at(sources or price_sources(Ledger(spark, root)), as_of)
     t = TokenJobs(spark, root)
     lines = registry_json_lines(t).persist()
     datasets = {"price_history": history}
@@ -83,7 +98,6 @@ def refresh(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime) -
         return P.publish_snapshot(spark, datasets, out_root, as_of, formats)
     finally:
         lines.unpersist()
-        stored.unpersist()
 
 
 def refresh_all(spark: SparkSession, root: str, out_root: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
@@ -103,15 +117,16 @@ def publish_snapshot(spark: SparkSession, root: str, out_root: str | None = None
     day before.
 
     All four datasets are first published as of the day before; the new
-    version's manifest then lists the three registries as carried over.
+    version's manifest then lists the three registries as carried over.  Both
+    histories are merged from the same stored sources.
     Output: that manifest (dataset, version, row_count, carried).
     """
     led = Ledger(spark, root)
     as_of = as_of or default_as_of(led)
     out_root = out_root or fresh_dir(spark, "publication")
-    refresh(spark, root, out_root, as_of - dt.timedelta(days=1))
-    history = history_at(led, H.read_price_history(led.history_docs), as_of)
-    return P.publish_snapshot(spark, {"price_history": history}, out_root, as_of)
+    sources = price_sources(led)
+    refresh(spark, root, out_root, as_of - dt.timedelta(days=1), sources)
+    return P.publish_snapshot(spark, {"price_history": history_at(sources, as_of)}, out_root, as_of)
 
 
 __all__ = ["refresh_all", "publish_snapshot", "write_registry_json", "refresh"]

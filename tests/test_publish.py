@@ -8,8 +8,11 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from stakelens.operators import history as H
 from stakelens.operators import publish as P
-from stakelens.plans.publish import write_registry_json
+from stakelens.operators import valuation as V
+from stakelens.plans.publish import publish_snapshot, write_registry_json
+from stakelens.sources.tables import Ledger
 
 
 def test_versions_carry_and_fail_cleanly(spark, tmp_path):
@@ -74,3 +77,22 @@ def test_registry_lines_match_a_plain_version(spark, tmp_path, data_set):
     assert {(r.dataset, r.id): json.loads(r.json) for r in lines} == brute.registry_lines(root)
     written = spark.read.text(out).select("dataset", "value").collect()
     assert sorted(map(tuple, written)) == sorted((r.dataset, r.json) for r in lines)
+
+
+def test_two_published_histories_share_one_valuation(spark, tmp_path, monkeypatch):
+    root, out, as_of = data_dir("odd"), str(tmp_path / "pub"), dt.datetime(2026, 4, 2, 12)
+    valued, value = [], V.pool_valuation
+    monkeypatch.setattr(V, "pool_valuation", lambda *a, **b: valued.append(a) or value(*a, **b))
+    manifest = {r.dataset: r for r in publish_snapshot(spark, root, out, as_of).collect()}
+    assert len(valued) == 1
+    assert [k for k, r in manifest.items() if not r.carried] == ["price_history"]
+
+    led = Ledger(spark, root)
+    known = H.upsert_daily_price(H.read_price_history(led.history_docs), H.observations_by_day(H.read_price_ticks(led.price_ticks)[0]))
+    known = {(r.pool, r.day): (r.price, r.observed_at) for r in known.collect()}
+    prices = {pool: row[-1] for pool, row in brute.pool_valuation(root).items()}
+    for at in (as_of - dt.timedelta(days=1), as_of):
+        published = P.current_manifest(spark, out, below=P.version_of(at) + 1).where("dataset = 'price_history'").first()
+        rows = spark.read.parquet(published.location).collect()
+        assert len(rows) == published.row_count
+        assert {(r.pool, r.day): (r.price, r.observed_at) for r in rows} == known | {(p, at.date()): (v, at) for p, v in prices.items()}
