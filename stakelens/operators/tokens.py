@@ -20,19 +20,30 @@ from stakelens.sources.accounts import latest_state
 from stakelens.sources.programs import STAKE_POOL_ROLES, Programs
 
 
+def token_owners(programs: Programs, roles: list[str] | None = None) -> list[bytes]:
+    """Ids of the programs in ``roles``; by default of all on the token side."""
+    if roles is None:
+        roles = ["dst", "director", "metadata", *[r for r in STAKE_POOL_ROLES if r in programs.ids]]
+    return list(dict.fromkeys(programs.id(r) for r in roles))
+
 
-def token_state(log: DataFrame, programs: Programs, roles: list[str] | None = None) -> DataFrame:
+def token_state(
+    log: DataFrame, programs: Programs, roles: list[str] | None = None, state: DataFrame | None = None
+) -> DataFrame:
     """The live state every token-side job starts from, in one aggregation.
 
     Per live account of the DST, director, metadata and stake-pool
     programs: slot, owner, lamports, payload and parsed JSON.  Versions of
     other owners are shuffled without payload and JSON.  Jobs
     share this one DataFrame (stored once per plan by the caller).  A job
-    about fewer kinds of account passes just their ``roles``.
+    about fewer kinds of account passes just their ``roles``.  A stored
+    ``state`` that holds these accounts with their payload is read instead of
+    the log.
     """
-    if roles is None:
-        roles = ["dst", "director", "metadata", *[r for r in STAKE_POOL_ROLES if r in programs.ids]]
-    owners = list(dict.fromkeys(programs.id(r) for r in roles))
+    owners = token_owners(programs, roles)
+    if state is not None:
+        owned = state.where(F.col("owner").isin([F.lit(bytearray(o)) for o in owners]))
+        return owned.select("address", "slot", "owner", "lamports", "data", "parsed")
     values = {"data": F.col("data"), "parsed": F.col("parsed")}
     return latest_state(log, values, owners=owners)
 

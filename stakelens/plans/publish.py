@@ -13,6 +13,7 @@ from stakelens.operators import history as H
 from stakelens.operators import publish as P
 from stakelens.operators import valuation as V
 from stakelens.operators.keys import keys_to_text
+from stakelens.operators.tokens import token_owners
 from stakelens.plans.tokens import TokenJobs, dst_registry_rows, stake_pool_registry_rows
 from stakelens.session import fresh_dir, materialize
 from stakelens.sources.programs import STAKE_POOL_DATASETS
@@ -48,26 +49,31 @@ def default_as_of(led: Ledger) -> dt.datetime:
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=newest)
 
 
-class PriceSources(NamedTuple):
-    """What a price history is merged from, each part computed once and stored."""
+class Sources(NamedTuple):
+    """What the published datasets are built from, each part computed once and stored."""
 
     stored: DataFrame
     observed: DataFrame
     valued: DataFrame
+    tokens: TokenJobs
 
 
-def price_sources(led: Ledger) -> PriceSources:
-    """Stored histories, usable price observations and the current valuation's prices.
+def read_sources(spark: SparkSession, root: str) -> Sources:
+    """Stored histories, usable price observations, the current valuation's prices
+    and the token tables.
 
-    The histories come first: an unreadable document fails the run here.
+    The histories come first: an unreadable document fails the run here.  The
+    valuation and the token tables start from one state of all their accounts.
     """
+    led = Ledger(spark, root)
     stored = materialize(H.read_price_history(led.history_docs))
     observed = materialize(H.observations_by_day(H.read_price_ticks(led.price_ticks)[0]))
-    valuation = keys_to_text(V.pool_valuation(led.account_log, led.programs), "pool")
-    return PriceSources(stored, observed, materialize(valuation.select("pool", "price")))
+    accounts = materialize(V.valuation_state(led.account_log, led.programs, payload_of=token_owners(led.programs)))
+    valuation = keys_to_text(V.pool_valuation(led.account_log, led.programs, state=accounts), "pool")
+    return Sources(stored, observed, materialize(valuation.select("pool", "price")), TokenJobs(spark, root, accounts=accounts))
 
 
-def history_at(sources: PriceSources, as_of: dt.datetime) -> DataFrame:
+def history_at(sources: Sources, as_of: dt.datetime) -> DataFrame:
     """The stored history, merged with all price observations and with the
     current valuation's prices as observations at ``as_of`` (naive: UTC)."""
     if as_of.tzinfo is None:
@@ -77,19 +83,17 @@ def history_at(sources: PriceSources, as_of: dt.datetime) -> DataFrame:
     return H.upsert_daily_price(sources.stored, sources.observed.unionByName(run))
 
 
-def refresh(spark: SparkSession, root: str, out_root: str, as_of: dt.datetime, sources: PriceSources | None = None) -> DataFrame:
+def refresh(spark: SparkSession, out_root: str, as_of: dt.datetime, sources: Sources) -> DataFrame:
     """Computes the four datasets and publishes them as one version.
 
-    The stored histories are read and checked first: an unreadable document
+    ``sources`` have been read and checked before, so an unreadable document
     fails the run before anything is written.  The current valuation's
     prices become observations at ``as_of`` and are merged with the stored
-    history and ticks (``sources``, if the caller has them already).  Resolved
-    metadata is persisted once and shared by both registries.
+    history and ticks.  Resolved metadata is persisted once and shared by
+    both registries.
     """
-    history = history_at(sources or price_sources(Ledger(spark, root)), as_of)
-    t = TokenJobs(spark, root)
-    lines = registry_json_lines(t).persist()
-    datasets = {"price_history": history}
+    lines = registry_json_lines(sources.tokens).persist()
+    datasets = {"price_history": history_at(sources, as_of)}
     formats = {}
     for dataset in ["dst_registry", *STAKE_POOL_DATASETS.values()]:
         datasets[dataset] = lines.where(F.col("dataset") == dataset).select(F.col("json").alias("value"))
@@ -109,7 +113,7 @@ def refresh_all(spark: SparkSession, root: str, out_root: str | None = None, as_
     led = Ledger(spark, root)
     as_of = as_of or default_as_of(led)
     out_root = out_root or fresh_dir(spark, "publication")
-    return refresh(spark, root, out_root, as_of).select("dataset", "version", "row_count")
+    return refresh(spark, out_root, as_of, read_sources(spark, root)).select("dataset", "version", "row_count")
 
 
 def publish_snapshot(spark: SparkSession, root: str, out_root: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
@@ -124,8 +128,8 @@ def publish_snapshot(spark: SparkSession, root: str, out_root: str | None = None
     led = Ledger(spark, root)
     as_of = as_of or default_as_of(led)
     out_root = out_root or fresh_dir(spark, "publication")
-    sources = price_sources(led)
-    refresh(spark, root, out_root, as_of - dt.timedelta(days=1), sources)
+    sources = read_sources(spark, root)
+    refresh(spark, out_root, as_of - dt.timedelta(days=1), sources)
     return P.publish_snapshot(spark, {"price_history": history_at(sources, as_of)}, out_root, as_of)
 
 

@@ -42,12 +42,16 @@ class TokenJobs:
     ``roles`` narrows the live state to the accounts of those programs (for
     jobs about one or two kinds of account); ``store`` keeps that state in
     the checkpoint folder, which pays off when several branches read it.
+    ``accounts`` is a stored state to take these accounts from, if there is one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, roles: list[str] | None = None, store: bool = True):
+    def __init__(
+        self, spark: SparkSession, root: str, roles: list[str] | None = None, store: bool = True, accounts: DataFrame | None = None
+    ):
         self.led = Ledger(spark, root)
         self.roles = None if roles is None else [r for r in roles if r in self.led.programs.ids]
         self.store = store
+        self.accounts = accounts
 
     @property
     def log(self) -> DataFrame:
@@ -59,7 +63,7 @@ class TokenJobs:
 
     @cached_property
     def state(self) -> DataFrame:
-        state = TK.token_state(self.log, self.programs, self.roles)
+        state = TK.token_state(self.log, self.programs, self.roles, self.accounts)
         return materialize(state) if self.store else state
 
     @cached_property

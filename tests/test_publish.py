@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from stakelens.operators import history as H
 from stakelens.operators import publish as P
+from stakelens.operators import tokens as TK
 from stakelens.operators import valuation as V
-from stakelens.plans.publish import publish_snapshot, write_registry_json
+from stakelens.plans.publish import publish_snapshot, refresh_all, write_registry_json
+from stakelens.sources import accounts
 from stakelens.sources.tables import Ledger
 
 
@@ -96,3 +98,24 @@ def test_two_published_histories_share_one_valuation(spark, tmp_path, monkeypatc
         rows = spark.read.parquet(published.location).collect()
         assert len(rows) == published.row_count
         assert {(r.pool, r.day): (r.price, r.observed_at) for r in rows} == known | {(p, at.date()): (v, at) for p, v in prices.items()}
+
+
+@pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
+def test_token_accounts_come_whole_from_the_state_that_valuation_uses(spark, data_set):
+    led = Ledger(spark, data_dir(data_set))
+    shared = V.valuation_state(led.account_log, led.programs, payload_of=TK.token_owners(led.programs)).persist()
+    same = lambda df: sorted(repr([bytes(v) if isinstance(v, bytearray) else v for v in r]) for r in df.collect())
+    assert same(TK.token_state(led.account_log, led.programs, state=shared)) == same(TK.token_state(led.account_log, led.programs))
+    valued = [V.pool_valuation(led.account_log, led.programs, state=state) for state in (shared, None)]
+    assert same(valued[0]) == same(valued[1])
+    shared.unpersist()
+
+
+def test_refresh_builds_one_state_of_the_log(spark, tmp_path, monkeypatch):
+    built, build = [], accounts.latest_state
+    for module in (V, TK):
+        monkeypatch.setattr(module, "latest_state", lambda log, *a, **b: built.append(b.get("owners")) or build(log, *a, **b))
+    manifest = refresh_all(spark, data_dir("sf0.001"), str(tmp_path / "pub"))
+    assert {r.dataset for r in manifest.collect()} == {"price_history", "dst_registry", "stake_pools_standard", "stake_pools_second"}
+    # Lookups of single addresses (vaults, mints) name no owners.
+    assert len([owners for owners in built if owners]) == 1
