@@ -122,6 +122,30 @@ def test_prices_at_every_slot_of_a_busy_log(spark):
         assert {p: got[p, slot] for p in [*pools, bytes(32)]} == {p: valued.get(p) for p in [*pools, bytes(32)]}
 
 
+def test_restatements_work_out_punctual_accounts_once(spark, monkeypatch):
+    draw, pools = random.Random(5), [bytes([i]) * 32 for i in (1, 2)]
+    arriving = lambda version, day: (*version[:-1], dt.datetime(2026, 3, 1 + day))
+    punctual, late = [bytes([20 + i]) * 32 for i in range(12)], [bytes([60 + i]) * 32 for i in range(3)]
+    log = [arriving(pool_version(p, 5 + i, 100), 0) for i, p in enumerate(pools)]
+    log += [arriving(stake_version(a, 100 * day + 10 + i, draw.choice(pools), draw.randrange(1000), draw.randrange(4)), day) for i, a in enumerate(punctual) for day in (0, 2)]
+    log += [arriving(stake_version(a, 100 * day + 50 + i, draw.choice(pools), 100 + draw.randrange(1000)), min(day + i, 3)) for i, a in enumerate(late, 1) for day in (0, 1)]
+    log += log[:9]  # repeated deliveries
+    log += [(*stake_version(bytes([90]) * 32, 120, pools[0], 7)[:5], None, dt.datetime(2026, 3, 2))]  # no parsed stake
+    log = spark.createDataFrame(log, ACCOUNT_SCHEMA)
+    happened, arrived = F.floor(F.col("slot") / 100).cast("int"), F.dayofmonth("written_at") - 1
+
+    given, work_out = [], TL.pool_changes
+    monkeypatch.setattr(TL, "pool_changes", lambda versions, *a: given.extend(bytes(r.address) for r in versions.select("address").distinct().collect()) or work_out(versions, *a))
+    got = tuples(TL.price_restatements(log, PROGRAMS, happened, arrived, 4).select("day", F.hex("pool"), "price_then", "price_now"))
+    assert [given.count(a) for a in (*punctual, *pools)] == [1] * 14
+
+    expected = set()
+    for day in range(4):
+        then, now = ({r.pool.hex().upper(): r.price for r in pool_valuation(rows, PROGRAMS, 100 * day + 99).collect()} for rows in (log.where(arrived <= day), log))
+        expected |= {(day, p, then.get(p), now.get(p)) for p in then.keys() | now.keys() if then.get(p) != now.get(p)}
+    assert expected and got == expected
+
+
 def test_flows_go_on_from_the_stored_state_with_late_rows(spark, tmp_path):
     root = data_dir("sf0.001")
     log = spark.read.parquet(f"{root}/account_states.parquet")
